@@ -86,12 +86,12 @@ def ingest_realtime(raw: DataFrame, out_path: str, quarantine_path: str,
     """Land valid real-time rows partitioned by market-local day and the
     rest in a quarantine table. Returns the number of quarantined rows.
 
-    Rows are clustered by day before the write, so each task writes a few day
-    folders rather than one file per day.
+    There is no shuffle before the write: landed files arrive roughly in time
+    order, so each input split already covers few days, and a day is never
+    funnelled into one task however large it is.
     """
     rows = realtime_rows(raw).withColumn("market_day", local_date("interval_start", tz))
-    (rows.repartition("market_day").write.mode("overwrite")
-         .partitionBy("market_day").parquet(out_path))
+    rows.write.mode("overwrite").partitionBy("market_day").parquet(out_path)
     quarantine = realtime_quarantine(raw)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
