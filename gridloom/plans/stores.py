@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridloom.operators.dedup import one_per_key
+from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.plans.features import build_feeds, feature_table_forecast, feature_table_past
 from gridloom.session import has_data_files, remove_partition_dirs
 from gridloom.sources.tables import Tables
@@ -184,6 +184,30 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
                 total_rows=total, first_date=lo, last_date=hi)
 
 
+def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys: Sequence[str],
+                  order: Sequence[str], t: str, staging: str) -> int:
+    """Keyed upsert: per key the row with the greatest ``order`` wins, among
+    the stored row and the batch rows. Idempotent, so a replayed batch
+    changes nothing; an older row arriving late never replaces a newer one.
+
+    Only the day partitions of the batch's rows are read and rewritten.
+    Returns the number of batch rows.
+    """
+    staged = stage(batch, f"{staging}/batch")
+    days = [r[PARTITION] for r in _with_day(staged, t).select(PARTITION).distinct().collect()]
+    if not days:
+        return 0
+    old = read_store(spark, store_path, staged.schema)
+    merged = staged
+    if old is not None:
+        in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))
+                   .drop(PARTITION))
+        merged = in_days.unionByName(staged)
+    rewrite = stage(keep_last(merged, keys, order), f"{staging}/rewrite")
+    _write_partitioned(rewrite, store_path, t, "overwrite")
+    return staged.count()
+
+
 def audit_row(spark: SparkSession, as_of: dt.datetime, store: str, fields: dict) -> DataFrame:
     """One audit row describing one merge."""
     return spark.createDataFrame([(as_of, store, fields["action"], fields["batch_rows"],
