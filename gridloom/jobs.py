@@ -302,7 +302,8 @@ def split_at_as_of(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _hourly_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = prices.realtime_rows(_tables(spark, folder).rt_prices())
+    rows = prices.realtime_market_rows(
+        prices.with_interval_start(_tables(spark, folder).rt_prices()))
     return (series_hourly_mean(rows, ["spp"], ["location"], "interval_start", hour="hour",
                                count_as="n_rows")
             .withColumnRenamed("spp", "spp_mean"))
@@ -607,9 +608,12 @@ def predict_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     sequences, scored by a last-step linear model learned on the past table;
     the predictions are written as a table."""
     from gridloom.plans.model import predict_load as predict
-    predicted = predict(build_feeds(_tables(spark, folder), as_of))
-    path = f"{new_run_dir(spark, 'predict-load')}/coast"
-    predicted.write.mode("overwrite").parquet(path)
+    feeds = build_feeds(_tables(spark, folder), as_of).persist()
+    try:
+        path = f"{new_run_dir(spark, 'predict-load')}/coast"
+        predict(feeds).write.mode("overwrite").parquet(path)
+    finally:
+        feeds.unpersist()
     return spark.read.parquet(path)
 
 

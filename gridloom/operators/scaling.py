@@ -72,7 +72,10 @@ def _stats_map(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scale(x: Column, lo: Column, hi: Column) -> Column:
-    return F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
+    missing = x.isNull() | lo.isNull() | hi.isNull()
+    return (F.when(missing, F.lit(None).cast("double"))
+             .when(hi == lo, F.lit(0.0))
+             .otherwise((x - lo) / (hi - lo)))
 
 
 def apply_min_max(df: DataFrame, vector: str, stats: DataFrame, features: Sequence[str],

@@ -29,9 +29,11 @@ def hourly_mean(df: DataFrame, values: Sequence[str], keys: Sequence[str], t: st
     aggs = [F.avg(nan_to_null(v)).alias(v) for v in values]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    return (df.where(F.col(t).isNotNull())
-              .groupBy(*keys, floor_hour(t).alias(hour))
-              .agg(*aggs))
+    # Rows without a time form one group per series, dropped after the
+    # aggregate, so a computed time column is evaluated once per row.
+    return (df.groupBy(*keys, floor_hour(t).alias(hour))
+              .agg(*aggs)
+              .where(F.col(hour).isNotNull()))
 
 
 def label_past(df: DataFrame, as_of, t: str = "date", name: str = "is_past") -> DataFrame:

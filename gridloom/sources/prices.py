@@ -55,9 +55,15 @@ def realtime_rows(raw: DataFrame) -> DataFrame:
 
 def valid_realtime(parsed: DataFrame) -> DataFrame:
     """:func:`realtime_rows` over rows that already carry ``interval_start``."""
+    return realtime_market_rows(parsed).where(F.col("interval_start").isNotNull())
+
+
+def realtime_market_rows(parsed: DataFrame) -> DataFrame:
+    """Real-time market rows, normalized, keeping rows whose time did not
+    parse (``interval_start`` null) for consumers that drop them after an
+    aggregate and so parse each row once."""
     return (parsed
-            .where(F.col("interval_start").isNotNull()
-                   & (_folded("market") == REALTIME_MARKET))
+            .where(_folded("market") == REALTIME_MARKET)
             .select("interval_start", "location",
                     _folded("location_type").alias("location_type"),
                     "hub", nan_to_null("spp").alias("spp")))
