@@ -1,14 +1,17 @@
 """DuckDB statements for the weather, feature-table and report jobs.
 
 They share common table expressions, so each statement is assembled from
-the fragments below; every fragment states one feed at as_of
-2024-11-12 20:30Z on its own.
+the fragments below; every fragment states one feed at one ``as_of``, whose
+clock values :func:`bind` fills in (``@as_of@`` and the local day bounds).
 """
 
 from __future__ import annotations
 
-AS_OF = "TIMESTAMPTZ '2024-11-12 20:30:00+00'"
-AS_OF_NAIVE = "TIMESTAMP '2024-11-12 20:30:00'"
+import datetime as dt
+from zoneinfo import ZoneInfo
+
+AS_OF = "TIMESTAMPTZ '@as_of@+00'"
+AS_OF_NAIVE = "TIMESTAMP '@as_of@'"
 ISO = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})'"
 
 # Hour entries of every valid payload, with the wall time and its instant in
@@ -80,8 +83,8 @@ load AS (
                  CASE WHEN isnan(system_total) THEN NULL ELSE system_total END AS system_total
           FROM load_forecast
           WHERE publish_time_utc <= """ + AS_OF + """
-            AND interval_start_utc >= TIMESTAMPTZ '2024-11-11 06:00:00+00'
-            AND interval_start_utc < TIMESTAMPTZ '2024-11-17 06:00:00+00'
+            AND interval_start_utc >= TIMESTAMPTZ '@chicago_d1@+00'
+            AND interval_start_utc < TIMESTAMPTZ '@chicago_d6@+00'
           QUALIFY publish_time_utc = max(publish_time_utc)
               OVER (PARTITION BY area, interval_start_utc))
     WHERE coast IS NOT NULL AND system_total IS NOT NULL
@@ -96,7 +99,7 @@ rt AS (
                  CASE WHEN isnan(spp) THEN NULL ELSE spp END AS spp
           FROM rt_prices WHERE lower(trim(market)) = 'real_time_15_min')
     WHERE ts IS NOT NULL AND ts <= """ + AS_OF + """
-      AND ts >= TIMESTAMPTZ '2024-11-11 06:00:00+00' AND ts < TIMESTAMPTZ '2024-11-13 06:00:00+00'
+      AND ts >= TIMESTAMPTZ '@chicago_d1@+00' AND ts < TIMESTAMPTZ '@chicago_d_next@+00'
     GROUP BY 1, 2
 ), da AS (
     SELECT DISTINCT location, ts, delivery_date, spp
@@ -111,7 +114,7 @@ rt AS (
 ), ranked AS (
     SELECT location, date, lmp, 1 AS r FROM rt
     UNION ALL SELECT location, date_trunc('hour', timezone('UTC', ts)), spp, 2 FROM da
-        WHERE delivery_date = DATE '2024-11-12'
+        WHERE delivery_date = DATE '@chicago_day@'
     UNION ALL SELECT location, date_trunc('hour', timezone('UTC', ts)), spp, 3 FROM da
         QUALIFY delivery_date = max(delivery_date) OVER (PARTITION BY location)
 ), price AS (
@@ -126,8 +129,8 @@ act AS (
            CASE WHEN isnan(actual_solar_mw) THEN NULL ELSE actual_solar_mw END AS solar
     FROM renew_actuals
     WHERE publish_time_utc <= """ + AS_OF + """
-      AND interval_start_utc >= TIMESTAMPTZ '2024-11-11 05:00:00+00'
-      AND interval_start_utc < TIMESTAMPTZ '2024-11-13 05:00:00+00'
+      AND interval_start_utc >= TIMESTAMPTZ '@fixed_d1@+00'
+      AND interval_start_utc < TIMESTAMPTZ '@fixed_d_next@+00'
     QUALIFY publish_time_utc = max(publish_time_utc) OVER (PARTITION BY region, interval_start_utc)
 ), renew_actual AS (
     SELECT * FROM (SELECT region, date_trunc('hour', timezone('UTC', interval_start_utc)) AS date,
@@ -143,8 +146,8 @@ fc AS (
            CASE WHEN isnan(solar_forecast_mw) THEN NULL ELSE solar_forecast_mw END AS solar
     FROM renew_forecast
     WHERE publish_time_utc <= """ + AS_OF + """
-      AND interval_start_utc >= TIMESTAMPTZ '2024-11-12 05:00:00+00'
-      AND interval_start_utc < TIMESTAMPTZ '2024-11-20 05:00:00+00'
+      AND interval_start_utc >= TIMESTAMPTZ '@fixed_d0@+00'
+      AND interval_start_utc < TIMESTAMPTZ '@fixed_d8@+00'
     QUALIFY publish_time_utc = max(publish_time_utc) OVER (PARTITION BY region, interval_start_utc)
 ), renew_forecast_hourly AS (
     SELECT * FROM (
@@ -195,8 +198,47 @@ SELECT site_id, date, coast, system_total, lmp, location, """ + renew_cols + """
 FROM features j""")
 
 
-FEATURE_TABLE_PAST = _feature_table(True)
-FEATURE_TABLE_FORECAST = _feature_table(False)
+def bind(template: str, as_of: dt.datetime) -> str:
+    """Fill a template's clock placeholders for one ``as_of`` (UTC)."""
+    as_of = as_of.astimezone(dt.timezone.utc)
+    chicago = as_of.astimezone(ZoneInfo("America/Chicago")).date()
+    fixed = (as_of - dt.timedelta(hours=5)).date()
+
+    def midnight(day: dt.date, zone) -> str:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=zone)
+        return start.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+    chi = ZoneInfo("America/Chicago")
+    five = dt.timezone(dt.timedelta(hours=-5))
+    values = {
+        "as_of": as_of.strftime("%Y-%m-%d %H:%M:%S"),
+        "chicago_day": chicago.isoformat(),
+        "chicago_d1": midnight(chicago - dt.timedelta(days=1), chi),
+        "chicago_d6": midnight(chicago + dt.timedelta(days=5), chi),
+        "chicago_d_next": midnight(chicago + dt.timedelta(days=1), chi),
+        "fixed_d1": midnight(fixed - dt.timedelta(days=1), five),
+        "fixed_d0": midnight(fixed, five),
+        "fixed_d_next": midnight(fixed + dt.timedelta(days=1), five),
+        "fixed_d8": midnight(fixed + dt.timedelta(days=8), five),
+    }
+    for key, value in values.items():
+        template = template.replace(f"@{key}@", value)
+    return template
+
+
+NOW = dt.datetime(2024, 11, 12, 20, 30, tzinfo=dt.timezone.utc)
+BEFORE = dt.datetime(2024, 11, 11, 20, 30, tzinfo=dt.timezone.utc)
+PAST_TEMPLATE = _feature_table(True)
+FORECAST_TEMPLATE = _feature_table(False)
+
+
+def past_table(as_of: dt.datetime = NOW) -> str:
+    return bind(PAST_TEMPLATE, as_of)
+
+
+def forecast_table(as_of: dt.datetime = NOW) -> str:
+    return bind(FORECAST_TEMPLATE, as_of)
+
 
 FLATTEN_WEATHER_HOURS = "WITH " + WEATHER_HOURS + """
 SELECT doc_id, station, request_kind, day_text, hour_text, epoch, timezone,
@@ -212,13 +254,13 @@ SELECT doc_id, day_text, hour_text, wall FROM weather_hours"""
 UNION_WEATHER_REQUESTS = "WITH " + WEATHER_HOURS + """
 SELECT doc_id, request_kind, day_text, hour_text, epoch, temp FROM weather_hours"""
 
-SPLIT_AT_AS_OF = "WITH " + WEATHER_HOURS + """
+SPLIT_AT_AS_OF = bind("WITH " + WEATHER_HOURS + """
 SELECT doc_id, station, date_trunc('hour', instant) AS date,
        CASE WHEN date_trunc('hour', instant) <= """ + AS_OF_NAIVE + """ THEN 'past' ELSE 'future' END AS half
-FROM weather_hours WHERE instant IS NOT NULL"""
+FROM weather_hours WHERE instant IS NOT NULL""", NOW)
 
-WEATHER_FEED_QUERY = "WITH " + WEATHER_FEED + """
-SELECT station, date, """ + MEASURES + """, is_past FROM weather"""
+WEATHER_FEED_QUERY = bind("WITH " + WEATHER_FEED + """
+SELECT station, date, """ + MEASURES + """, is_past FROM weather""", NOW)
 
 INGEST_WEATHER_DOCS = """
 SELECT doc_id, station, request_kind,
@@ -236,9 +278,78 @@ SELECT doc_id, station, request_kind,
             THEN CAST(payload AS JSON) ->> '$.timezone' END AS timezone
 FROM weather_docs"""
 
+# Per site, the first 24 forecast hours and the last 48 past hours.
+FIRST_N_PER_SERIES = "SELECT site_id, date, coast FROM (" + forecast_table() + """)
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY date) <= 24"""
+LAST_N_PER_SERIES = "SELECT site_id, date, coast FROM (" + past_table() + """)
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY date DESC) <= 48"""
+SORT_BY_TIME = "SELECT site_id, date, coast FROM (" + past_table() + ") ORDER BY date NULLS LAST, site_id"
+
+# Per site and model feature, the past minimum and maximum.
+_FEATURES = ["temp", "dew", "humidity", "precip", "snow", "windspeed", "pressure", "cloudcover",
+             "visibility", "solarradiation", "solarenergy", "lmp", "actual_wind_mw",
+             "actual_solar_mw", "year", "month", "day", "dayofweek", "hour", "is_weekend",
+             "is_hurricane", "hour_sin", "coast"]
+FIT_MIN_MAX = " UNION ALL ".join(
+    "SELECT site_id, '{name}' AS feature, min(CAST({col} AS DOUBLE)) AS min, "
+    "max(CAST({col} AS DOUBLE)) AS max FROM past GROUP BY site_id".format(
+        name="sealevelpressure" if f == "pressure" else f,
+        col="0" if f == "is_hurricane" else f)
+    for f in _FEATURES)
+FIT_MIN_MAX = "WITH past AS (" + past_table() + ") " + FIT_MIN_MAX
+
+# Stored forecast rows (2024-11-11 batch) before the 2024-11-12 batch's first hour per site.
+ROWS_BEFORE_BATCH = ("WITH old AS (" + forecast_table(BEFORE) + "), new AS ("
+                     + forecast_table(NOW) + """), cut AS (
+    SELECT site_id, min(date) AS cutoff FROM new GROUP BY site_id)
+SELECT old.site_id, old.date FROM old LEFT JOIN cut ON old.site_id = cut.site_id
+WHERE cut.cutoff IS NULL OR old.date < cut.cutoff""")
+
+# Audit of merging the 2024-11-12 past batch into the store made from the 2024-11-11 batch.
+WRITE_AUDIT = ("WITH old AS (SELECT DISTINCT site_id, date FROM (" + past_table(BEFORE)
+               + ")), new AS (SELECT DISTINCT site_id, date FROM (" + past_table(NOW) + """))
+SELECT TIMESTAMP '2024-11-12 20:30:00' AS as_of, 'past' AS store, 'appended' AS action,
+       (SELECT count(*) FROM new) AS batch_rows,
+       (SELECT count(*) FROM new WHERE (site_id, date) NOT IN (SELECT (site_id, date) FROM old)) AS new_rows,
+       (SELECT count(*) FROM old) + (SELECT count(*) FROM new
+           WHERE (site_id, date) NOT IN (SELECT (site_id, date) FROM old)) AS total_rows,
+       (SELECT min(date) FROM new) AS first_date, (SELECT max(date) FROM new) AS last_date""")
+
+
+def _store_keys() -> str:
+    return ("WITH p1 AS (SELECT DISTINCT site_id, date FROM (" + past_table(BEFORE) + ")), "
+            "p2 AS (SELECT DISTINCT site_id, date FROM (" + past_table(NOW) + ")), "
+            "f1 AS (SELECT DISTINCT site_id, date FROM (" + forecast_table(BEFORE) + ")), "
+            "f2 AS (SELECT DISTINCT site_id, date FROM (" + forecast_table(NOW) + ")), "
+            """past AS (SELECT * FROM p1 UNION SELECT * FROM p2),
+cut AS (SELECT site_id, min(date) AS cutoff FROM f2 GROUP BY site_id),
+forecast AS (
+    SELECT f1.site_id, f1.date FROM f1 LEFT JOIN cut ON f1.site_id = cut.site_id
+    WHERE cut.cutoff IS NULL OR f1.date < cut.cutoff
+    UNION ALL SELECT site_id, date FROM f2)""")
+
+
+# Audit rows of refreshing empty stores at 2024-11-11 and then 2024-11-12, 20:30Z.
+REFRESH_STORES = _store_keys() + """
+SELECT TIMESTAMP '2024-11-11 20:30:00' AS as_of, 'past' AS store, 'created' AS action,
+       count(*) AS batch_rows, count(*) AS total_rows, min(date) AS first_date,
+       max(date) AS last_date FROM p1
+UNION ALL SELECT TIMESTAMP '2024-11-11 20:30:00', 'forecast', 'created', count(*), count(*),
+       min(date), max(date) FROM f1
+UNION ALL SELECT TIMESTAMP '2024-11-12 20:30:00', 'past', 'appended', (SELECT count(*) FROM p2),
+       (SELECT count(*) FROM past), (SELECT min(date) FROM p2), (SELECT max(date) FROM p2)
+UNION ALL SELECT TIMESTAMP '2024-11-12 20:30:00', 'forecast', 'replaced', (SELECT count(*) FROM f2),
+       (SELECT count(*) FROM forecast), (SELECT min(date) FROM f2), (SELECT max(date) FROM f2)"""
+
+# Stores after the two refreshes, per store and site.
+RESTART_STORE_REFRESH = _store_keys() + """
+SELECT 'past' AS store, site_id, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM past GROUP BY site_id
+UNION ALL SELECT 'forecast', site_id, count(*), min(date), max(date) FROM forecast GROUP BY site_id"""
+
 STATEMENTS = {
-    "feature_table_past": FEATURE_TABLE_PAST,
-    "feature_table_forecast": FEATURE_TABLE_FORECAST,
+    "feature_table_past": past_table(),
+    "feature_table_forecast": forecast_table(),
     "flatten_weather_hours": FLATTEN_WEATHER_HOURS,
     "localize_wall_time": LOCALIZE_WALL_TIME,
     "combine_date_time": COMBINE_DATE_TIME,
@@ -246,4 +357,12 @@ STATEMENTS = {
     "split_at_as_of": SPLIT_AT_AS_OF,
     "weather_feed": WEATHER_FEED_QUERY,
     "ingest_weather_docs": INGEST_WEATHER_DOCS,
+    "first_n_per_series": FIRST_N_PER_SERIES,
+    "last_n_per_series": LAST_N_PER_SERIES,
+    "sort_by_time": SORT_BY_TIME,
+    "fit_min_max": FIT_MIN_MAX,
+    "rows_before_batch": ROWS_BEFORE_BATCH,
+    "write_audit": WRITE_AUDIT,
+    "refresh_stores": REFRESH_STORES,
+    "restart_store_refresh": RESTART_STORE_REFRESH,
 }
