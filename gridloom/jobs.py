@@ -499,21 +499,23 @@ def feed_time_ranges(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     """Coverage of each feed half and of both feature tables."""
     from gridloom.plans.reports import feed_time_ranges as ranges
     t = _tables(spark, folder)
-    feeds = build_feeds(t, as_of)
-    renew = feed_plans.renewables_feed(t.renew_actuals(), t.renew_forecast(), as_of)
+    feeds = build_feeds(t, as_of).checkpoint()
+    renew = union_by_name([
+        feeds.renew_actual.select("region", "date", F.lit("actual").alias("kind")),
+        feeds.renew_forecast.select("region", "date", F.lit("forecast").alias("kind"))])
     return ranges(feeds, renew)
 
 
 def forecast_horizon_by_site(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """How far each site's forecast reaches per feed and after the join."""
     from gridloom.plans.reports import forecast_horizon_by_site as horizon
-    return horizon(build_feeds(_tables(spark, folder), as_of))
+    return horizon(build_feeds(_tables(spark, folder), as_of).checkpoint())
 
 
 def feature_coverage_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Past hours per feed and after the join, per site."""
     from gridloom.plans.reports import feature_coverage_report as coverage
-    return coverage(build_feeds(_tables(spark, folder), as_of))
+    return coverage(build_feeds(_tables(spark, folder), as_of).checkpoint())
 
 
 def first_n_per_series(spark: SparkSession, folder: str, as_of=AS_OF, n: int = 24
@@ -554,7 +556,7 @@ def fit_min_max_job(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 def _model_inputs(spark: SparkSession, folder: str, as_of):
     from gridloom.plans.model import scaling_stats
-    feeds = build_feeds(_tables(spark, folder), as_of)
+    feeds = build_feeds(_tables(spark, folder), as_of).checkpoint()
     stats = scaling_stats(feature_table_past(feeds))
     return feature_table_forecast(feeds), stats
 
@@ -620,7 +622,7 @@ def predict_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 def learn_coast_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Coast load learned from past features and predicted for every forecast hour."""
     from gridloom.plans.model import learn_coast_load as learn
-    return learn(build_feeds(_tables(spark, folder), as_of))
+    return learn(build_feeds(_tables(spark, folder), as_of).checkpoint())
 
 
 # ---------------------------------------------------------------------------

@@ -25,6 +25,7 @@ from gridloom.operators.series import align_feeds
 from gridloom.plans.feeds import (load_feed, price_curve, renewables_actuals,
                                   renewables_forecast, weather_feed)
 from gridloom.schemas import WEATHER_MEASURES
+from gridloom.session import shared_dir
 from gridloom.sources.tables import Tables
 
 PAST_COLUMNS = (["site_id", "date", "coast", "system_total", "lmp", "location",
@@ -54,6 +55,16 @@ class Feeds:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
+    def checkpoint(self) -> Feeds:
+        """Materialize every feed once in the shared checkpoint folder and
+        read it back from there, for jobs with several consumers of the same
+        feeds. Lineage is cut, so a lost executor re-reads the files instead
+        of recomputing the feeds."""
+        shared_dir(self.sites.sparkSession)
+        return Feeds(self.as_of, self.sites, *[
+            df.checkpoint(eager=True) for df in (self.load, self.price, self.renew_actual,
+                                                 self.renew_forecast, self.weather)])
+
     def unpersist(self) -> None:
         for df in (self.load, self.price, self.renew_actual, self.renew_forecast,
                    self.weather):

@@ -17,22 +17,39 @@ from gridloom.operators.profile import time_range
 from gridloom.plans.features import Feeds, feature_table_forecast, feature_table_past
 
 
+def _halves(df: DataFrame, flag, names: tuple[str, str]) -> DataFrame:
+    """Time range of both halves of one feed in a single aggregate."""
+    name = F.when(flag, F.lit(names[0])).otherwise(F.lit(names[1]))
+    return df.groupBy(name.alias("name")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("rows"))
+
+
 def feed_time_ranges(feeds: Feeds, renewables: DataFrame) -> DataFrame:
     """Earliest and latest date and row count of each feed half and both
-    feature tables."""
+    feature tables; an empty half gives null dates and zero rows."""
     past = F.col("is_past")
-    return time_range({
-        "load_past": (feeds.load.where(past), "date"),
-        "load_future": (feeds.load.where(~past), "date"),
-        "price_past": (feeds.price.where(past), "date"),
-        "price_future": (feeds.price.where(~past), "date"),
-        "renew_actual": (renewables.where(F.col("kind") == "actual"), "date"),
-        "renew_forecast": (renewables.where(F.col("kind") == "forecast"), "date"),
-        "weather_past": (feeds.weather.where(past), "date"),
-        "weather_future": (feeds.weather.where(~past), "date"),
-        "feature_past": (feature_table_past(feeds), "date"),
-        "feature_forecast": (feature_table_forecast(feeds), "date"),
-    })
+    parts = [
+        _halves(feeds.load, past, ("load_past", "load_future")),
+        _halves(feeds.price, past, ("price_past", "price_future")),
+        _halves(renewables, F.col("kind") == "actual", ("renew_actual", "renew_forecast")),
+        _halves(feeds.weather, past, ("weather_past", "weather_future")),
+        time_range({"feature_past": (feature_table_past(feeds), "date"),
+                    "feature_forecast": (feature_table_forecast(feeds), "date")}),
+    ]
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    spark = feeds.sites.sparkSession
+    names = spark.createDataFrame([(n,) for n in REPORT_NAMES], "name string")
+    return names.join(found, "name", "left").select(
+        "name", "first_date", "last_date",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+REPORT_NAMES = ["load_past", "load_future", "price_past", "price_future", "renew_actual",
+                "renew_forecast", "weather_past", "weather_future", "feature_past",
+                "feature_forecast"]
 
 
 def _per_site(sites: DataFrame, feed: DataFrame, site_col: str, feed_col: str,

@@ -23,6 +23,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,22 +191,26 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys:
     the stored row and the batch rows. Idempotent, so a replayed batch
     changes nothing; an older row arriving late never replaces a newer one.
 
-    Only the day partitions of the batch's rows are read and rewritten.
+    Only the day partitions of the batch's rows are read and rewritten; the
+    batch is persisted while it is used twice (a micro-batch, for instance).
     Returns the number of batch rows.
     """
-    staged = stage(batch, f"{staging}/batch")
-    days = [r[PARTITION] for r in _with_day(staged, t).select(PARTITION).distinct().collect()]
-    if not days:
-        return 0
-    old = read_store(spark, store_path, staged.schema)
-    merged = staged
-    if old is not None:
-        in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))
-                   .drop(PARTITION))
-        merged = in_days.unionByName(staged)
-    rewrite = stage(keep_last(merged, keys, order), f"{staging}/rewrite")
-    _write_partitioned(rewrite, store_path, t, "overwrite")
-    return staged.count()
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r[PARTITION] for r in _with_day(batch, t).select(PARTITION).distinct().collect()]
+        if not days:
+            return 0
+        old = read_store(spark, store_path, batch.schema)
+        merged = batch
+        if old is not None:
+            in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))
+                       .drop(PARTITION))
+            merged = in_days.unionByName(batch)
+        rewrite = stage(keep_last(merged, keys, order), f"{staging}/rewrite")
+        _write_partitioned(rewrite, store_path, t, "overwrite")
+        return batch.count()
+    finally:
+        batch.unpersist()
 
 
 def audit_row(spark: SparkSession, as_of: dt.datetime, store: str, fields: dict) -> DataFrame:

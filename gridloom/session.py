@@ -43,6 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = _configured_checkpoint_dir(spark)
     if value:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(value)
+        except Exception:
+            pass
         return value.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

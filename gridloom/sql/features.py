@@ -347,7 +347,55 @@ SELECT 'past' AS store, site_id, count(*) AS rows, min(date) AS first_date, max(
 FROM past GROUP BY site_id
 UNION ALL SELECT 'forecast', site_id, count(*), min(date), max(date) FROM forecast GROUP BY site_id"""
 
+_ALL_FEEDS = ("WITH " + WEATHER_FEED + "," + LOAD + "," + PRICE + "," + RENEW_ACTUAL + ","
+              + RENEW_FORECAST + ", fp AS (" + PAST_TEMPLATE + "), ff AS ("
+              + FORECAST_TEMPLATE + ")")
+
+# Time range and rows of each feed half and both feature tables.
+FEED_TIME_RANGES = bind(_ALL_FEEDS + """, found AS (
+    SELECT CASE WHEN is_past THEN 'load_past' ELSE 'load_future' END AS name,
+           min(date) AS first_date, max(date) AS last_date, count(*) AS rows FROM load GROUP BY 1
+    UNION ALL SELECT CASE WHEN is_past THEN 'price_past' ELSE 'price_future' END,
+           min(date), max(date), count(*) FROM price GROUP BY 1
+    UNION ALL SELECT CASE WHEN is_past THEN 'weather_past' ELSE 'weather_future' END,
+           min(date), max(date), count(*) FROM weather GROUP BY 1
+    UNION ALL SELECT 'renew_actual', min(date), max(date), count(*) FROM renew_actual
+    UNION ALL SELECT 'renew_forecast', min(date), max(date), count(*) FROM renew_forecast_hourly
+    UNION ALL SELECT 'feature_past', min(date), max(date), count(*) FROM fp
+    UNION ALL SELECT 'feature_forecast', min(date), max(date), count(*) FROM ff
+)
+SELECT n.name, f.first_date, f.last_date, coalesce(f.rows, 0) AS rows
+FROM (VALUES ('load_past'), ('load_future'), ('price_past'), ('price_future'), ('renew_actual'),
+             ('renew_forecast'), ('weather_past'), ('weather_future'), ('feature_past'),
+             ('feature_forecast')) AS n(name)
+LEFT JOIN found f ON f.name = n.name""", NOW)
+
+# Per site, the last future hour of each feed and of the forecast table.
+FORECAST_HORIZON_BY_SITE = bind(_ALL_FEEDS + """
+SELECT s.site_id,
+       (SELECT max(date) FROM load WHERE NOT is_past AND area = s.area) AS load_last,
+       (SELECT max(date) FROM price WHERE NOT is_past AND location = s.price_location) AS price_last,
+       (SELECT max(date) FROM renew_forecast_hourly WHERE region = s.region) AS renew_last,
+       (SELECT max(date) FROM weather WHERE NOT is_past AND station = s.station) AS weather_last,
+       (SELECT max(date) FROM ff WHERE ff.site_id = s.site_id) AS joint_last
+FROM sites s""", NOW)
+
+# Per site, distinct past hours of each feed and of the past table.
+FEATURE_COVERAGE_REPORT = bind(_ALL_FEEDS + """
+SELECT s.site_id,
+       (SELECT count(DISTINCT date) FROM load WHERE is_past AND area = s.area) AS load_hours,
+       (SELECT count(DISTINCT date) FROM price WHERE is_past AND location = s.price_location)
+           AS price_hours,
+       (SELECT count(DISTINCT date) FROM renew_actual WHERE region = s.region) AS renew_hours,
+       (SELECT count(DISTINCT date) FROM weather WHERE is_past AND station = s.station)
+           AS weather_hours,
+       (SELECT count(DISTINCT date) FROM fp WHERE fp.site_id = s.site_id) AS joined_hours
+FROM sites s""", NOW)
+
 STATEMENTS = {
+    "feed_time_ranges": FEED_TIME_RANGES,
+    "forecast_horizon_by_site": FORECAST_HORIZON_BY_SITE,
+    "feature_coverage_report": FEATURE_COVERAGE_REPORT,
     "feature_table_past": past_table(),
     "feature_table_forecast": forecast_table(),
     "flatten_weather_hours": FLATTEN_WEATHER_HOURS,
