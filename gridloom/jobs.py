@@ -19,13 +19,12 @@ from gridloom.functions.calendar import with_calendar
 from gridloom.functions.time import (MARKET_TZ, combine_date_time, floor_hour,
                                      format_timestamp, local_day, parse_lenient_timestamp,
                                      parse_offset_timestamp, strip_zone, to_wall_clock, utc)
-from gridloom.operators.dedup import keep_first, keep_last, latest_vintage
+from gridloom.operators.dedup import keep_first, keep_last
 from gridloom.operators.fill import (backward_fill, fill_forward_then_backward,
                                      forward_fill, hourly_spine)
 from gridloom.operators.ordering import first_n, last_n, sort_by_time
 from gridloom.operators.profile import null_counts as profile_null_counts
 from gridloom.operators.profile import row_counts as profile_row_counts
-from gridloom.operators.profile import time_range
 from gridloom.operators.series import (align_feeds, drop_incomplete, hourly_mean as
                                        series_hourly_mean, priority_union as
                                        series_priority_union, union_by_name)
@@ -34,7 +33,7 @@ from gridloom.plans.features import build_feeds, feature_table_forecast, feature
 from gridloom.session import new_run_dir, use_utc
 from gridloom.sources import prices
 from gridloom.sources.feeds import (equity_bars_in_range, latest_by_publication,
-                                    load_forecast_checked, nan_as_null)
+                                    load_forecast_checked)
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import flatten_hours, invalid_payloads, payload_summary
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridloom.session import ship_package
+
 PredictFn = Callable[[np.ndarray], np.ndarray]
 
 
@@ -46,6 +48,7 @@ def score_sequences(df: DataFrame, make_predict_fn: Callable[[], PredictFn],
     becomes null.
     """
     steps, width = shape
+    ship_package(df.sparkSession)
 
     @F.pandas_udf(T.DoubleType())
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -71,8 +71,7 @@ class Feeds:
             df.unpersist()
 
 
-def build_feeds(tables: Tables, as_of: dt.datetime, with_actuals: bool = True,
-                with_forecast: bool = True) -> Feeds:
+def build_feeds(tables: Tables, as_of: dt.datetime) -> Feeds:
     """All feeds at one ``as_of`` from the landed tables."""
     return Feeds(
         as_of=as_of,
