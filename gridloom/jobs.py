@@ -738,3 +738,21 @@ def backfill_stores_daily(spark: SparkSession, folder: str,
                                             tzinfo=dt.timezone.utc))
         day += dt.timedelta(days=1)
     return store_summary(spark, root, _store_schemas(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Forecast quality and price events
+# ---------------------------------------------------------------------------
+
+def forecast_error_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Coast load forecast error per area and lead time in days, against the
+    newest published value of each hour."""
+    from gridloom.plans.analytics import forecast_error_by_lead as errors
+    return errors(_tables(spark, folder).load_forecast())
+
+
+def price_spike_hours(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Real-time hours priced above ``factor`` times the location's previous
+    market-day median."""
+    from gridloom.plans.analytics import price_spike_hours as spikes
+    return spikes(_hourly_mean_rows(spark, folder), factor)
