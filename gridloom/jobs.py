@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import with_calendar
@@ -62,9 +62,13 @@ def load_feed(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def price_curve(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Best available hourly price per location, split at ``as_of``."""
+    """Best available hourly price per location, split at ``as_of``.
+
+    Real-time rows whose time does not parse are counted in the observation
+    ``realtime_parse`` (field ``unparseable``) once the result is computed."""
     t = _tables(spark, folder)
-    return feed_plans.price_curve(t.rt_prices(), t.da_prices(), as_of)
+    return feed_plans.price_curve(t.rt_prices(), t.da_prices(), as_of,
+                                  observation=Observation("realtime_parse"))
 
 
 def renewables_actuals(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

@@ -58,9 +58,23 @@ def realtime_hourly(rt_raw: DataFrame, as_of: dt.datetime, tz: str = MARKET_TZ,
                     observation: Observation | None = None) -> DataFrame:
     """Hourly mean real-time price per location for ``as_of``'s local day and
     the day before, up to ``as_of``. All rows count, repeats included; NaN and
-    null prices are skipped. ``observation`` receives the number of rows in the
-    window whose time did not parse."""
+    null prices are skipped.
+
+    ``rt_raw`` is either the landed text table, whose day window is applied as
+    a text range at the scan before parsing (``observation`` then receives the
+    number of rows in the window whose time did not parse), or the table
+    written by :func:`gridloom.sources.prices.ingest_realtime`, partitioned by
+    market day, of which only the two days' partitions are read."""
     start, end = day_window(as_of, tz, back=1, ahead=0)
+    if "market_day" in rt_raw.columns:
+        # Rows landed by ``ingest_realtime``: prune to the two market-day
+        # partitions; their times were parsed at ingestion.
+        today = local_day(as_of, tz)
+        rows = (rt_raw.where(F.col("market_day").between(
+                    F.lit(today - dt.timedelta(days=1)), F.lit(today)))
+                .where(F.col("interval_start") <= F.lit(as_of)))
+        return (hourly_mean(rows, ["spp"], ["location"], "interval_start", hour="date")
+                .withColumnRenamed("spp", "lmp"))
     parsed = with_interval_start(text_day_prefilter(rt_raw, "time", start, end))
     if observation is not None:
         parsed = parsed.observe(
