@@ -50,6 +50,13 @@ def parse_offset_timestamp(text) -> Column:
     return F.when(text.rlike(ISO_WITH_OFFSET), text.try_cast("timestamp"))
 
 
+def parse_timestamp(text, fmt: str) -> Column:
+    """Parse text with one explicit datetime pattern (Spark's datetime
+    patterns, e.g. ``yyyy-MM-dd HH:mm:ssXXX``); text that does not match
+    gives null."""
+    return F.try_to_timestamp(_col(text), F.lit(fmt))
+
+
 def parse_lenient_timestamp(text) -> Column:
     """Lenient per-row parse: an offset or Z keeps its instant, naive text is
     read as UTC, and text that does not parse gives null.
@@ -63,6 +70,22 @@ def parse_lenient_timestamp(text) -> Column:
         text.try_cast("timestamp_ntz").cast("timestamp"))
 
 
+def standardize_time(df, t: str = "date"):
+    """Standardize a feed's time column to an hourly instant in place: text
+    is parsed leniently per row (an offset or Z keeps its instant, naive text
+    is read as UTC), a zone-less timestamp is read as UTC, and the instant is
+    floored to the hour. No de-duplication."""
+    from pyspark.sql import types as T
+    kind = df.schema[t].dataType
+    if isinstance(kind, T.StringType):
+        value = parse_lenient_timestamp(t)
+    elif isinstance(kind, T.TimestampNTZType):
+        value = F.col(t).cast("timestamp")
+    else:
+        value = F.col(t)
+    return df.withColumn(t, floor_hour(value))
+
+
 def floor_hour(ts) -> Column:
     """Truncate an instant to its whole hour; xx:45 maps to xx:00."""
     return F.date_trunc("HOUR", _col(ts))

@@ -14,15 +14,21 @@ class Tables:
     samples files, and Catalyst prunes columns and pushes filters into the scan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, skip_corrupt_files: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.skip_corrupt_files = skip_corrupt_files
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        """Typed scan of one table. With ``skip_corrupt_files`` a landed file
+        that cannot be read is skipped instead of failing the job."""
+        reader = self.spark.read.schema(TABLES[name])
+        if self.skip_corrupt_files:
+            reader = reader.option("ignoreCorruptFiles", "true")
+        return reader.parquet(self.path(name))
 
     def rt_prices(self) -> DataFrame:
         return self.read("rt_prices")

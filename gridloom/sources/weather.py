@@ -34,6 +34,24 @@ def parse_payloads(docs: DataFrame) -> DataFrame:
                   .withColumn("timezone", F.when(F.col("valid"), F.col("doc.timezone"))))
 
 
+def read_payload_files(spark, path: str) -> DataFrame:
+    """Weather responses landed as JSON files (one document per file, pretty
+    printed or not), read with the declared payload schema into the shape
+    :func:`parse_payloads` produces: ``doc`` (the parsed payload), ``valid``,
+    ``timezone`` and ``source_file``. Unreadable text lands in the corrupt
+    record field and marks the document invalid."""
+    docs = (spark.read.schema(WEATHER_PAYLOAD)
+            .option("multiLine", "true")
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+            .json(path))
+    packed = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"),
+                         F.input_file_name().alias("source_file"))
+    valid = F.col(f"doc.{CORRUPT_RECORD}").isNull() & F.col("doc.days").isNotNull()
+    return (packed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+                  .withColumn("timezone", F.when(F.col("valid"), F.col("doc.timezone"))))
+
+
 def payload_summary(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, station, request_kind, valid, n_days,
     n_hours, timezone``. Days without hours add no hours."""
@@ -60,7 +78,9 @@ def invalid_payloads(docs: DataFrame) -> DataFrame:
 
 def flatten_hours(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "station",
                                                              "request_kind")) -> DataFrame:
-    """One row per hour entry of every valid payload.
+    """One row per hour entry of every valid payload; ``docs`` carries the
+    raw ``payload`` text or is already parsed (:func:`parse_payloads`,
+    :func:`read_payload_files`).
 
     Columns: ``keep``, ``day_text``, ``hour_text``, ``epoch`` (null where the
     request did not ask for it), ``timezone``, ``wall`` (day plus hour as a
@@ -68,8 +88,9 @@ def flatten_hours(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "station",
     floored to the hour; null when the wall time is ambiguous) and the eleven
     measures. A day without hours gives no rows; repeated entries stay.
     """
-    parsed = parse_payloads(docs).where(F.col("valid"))
-    days = parsed.select(*keep, "timezone", F.explode("doc.days").alias("d"))
+    parsed = docs if "doc" in docs.columns else parse_payloads(docs)
+    days = parsed.where(F.col("valid")).select(*keep, "timezone",
+                                               F.explode("doc.days").alias("d"))
     hours = days.select(*keep, "timezone", F.col("d.datetime").alias("day_text"),
                         F.explode("d.hours").alias("h"))
     wall = combine_date_time("day_text", F.col("h.datetime"))

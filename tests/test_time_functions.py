@@ -98,3 +98,16 @@ def test_day_window_bounds():
     assert (start, end) == (_utc(2024, 11, 11, 6), _utc(2024, 11, 13, 6))
     start, end = day_window(utc("2024-11-12T20:30:00Z"), "-05:00", back=0, ahead=7)
     assert (start, end) == (_utc(2024, 11, 12, 5), _utc(2024, 11, 20, 5))
+
+
+def test_explicit_format_and_standardize_time(spark):
+    from gridloom.functions.time import parse_timestamp, standardize_time
+    df = spark.createDataFrame([("2024-11-03 01:15:00-05:00",), ("2024-11-03T01:15",)], "t string")
+    got = _collect_utc(df.select(parse_timestamp("t", "yyyy-MM-dd HH:mm:ssXXX").alias("p")), "p")
+    assert got == [_utc(2024, 11, 3, 6, 15), None]
+    texts = spark.createDataFrame([("2024-01-15 18:59:59",), ("2024-11-03T01:15:00-05:00",),
+                                   ("x",)], "date string")
+    assert _collect_utc(standardize_time(texts), "date") == \
+        [_utc(2024, 1, 15, 18), _utc(2024, 11, 3, 6), None]
+    naive = spark.createDataFrame([(dt.datetime(2024, 1, 15, 18, 59),)], "date timestamp_ntz")
+    assert _collect_utc(standardize_time(naive), "date") == [_utc(2024, 1, 15, 18)]

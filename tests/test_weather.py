@@ -68,3 +68,18 @@ def test_weather_feed_takes_newest_request_and_drops_null_times(spark):
     feed = weather_feed(base.unionByName(earlier), dt.datetime(2024, 11, 5, tzinfo=UTC))
     rows = feed.where("station = 'w1'").collect()
     assert len(rows) == 3 and all(r.is_past for r in rows)
+
+
+def test_payload_files_read_with_declared_schema(spark):
+    from gridloom.session import new_run_dir
+    from gridloom.sources.weather import read_payload_files
+    folder = new_run_dir(spark, "test-weather-files")
+    good = payload([{"datetime": "2024-11-04", "hours": [hour("00:00:00", 40.0)]}])
+    # One made-up response per file: a good one and one cut off mid-text.
+    for i, text in enumerate([good, '{"queryCost": 1, "days": [']):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{folder}/{i}")
+    read = read_payload_files(spark, f"{folder}/*")
+    assert sorted(r.valid for r in read.collect()) == [False, True]
+    hours = flatten_hours(read.withColumn("doc_id", F.lit(1)).withColumn("station", F.lit("w"))
+                          .withColumn("request_kind", F.lit("next7days")))
+    assert hours.count() == 1
