@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,10 +107,37 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _batch_stats(batch: DataFrame, t: str) -> tuple[int, dt.datetime | None, dt.datetime | None]:
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"),
-                    F.max(t).alias("hi")).first()
-    return int(row["n"]), row["lo"], row["hi"]
+def _observed(df: DataFrame, t: str, days: bool = False) -> tuple[DataFrame, Observation]:
+    """``df`` with its row count and time range (and, with ``days``, the set
+    of day partitions it touches) observed by the action that writes it."""
+    seen = Observation()
+    metrics = [F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")]
+    if days:
+        metrics.append(F.collect_set(F.to_date(F.col(t))).alias("days"))
+    return df.observe(seen, *metrics), seen
+
+
+def _metrics(seen: Observation, written: DataFrame, t: str, days: bool = False) -> dict:
+    """The observed metrics, or, when adaptive execution replaced an empty
+    input by an empty relation and nothing was observed, the same aggregate
+    over the written rows."""
+    try:
+        return seen.get
+    except Exception:
+        metrics = [F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")]
+        if days:
+            metrics.append(F.collect_set(F.to_date(F.col(t))).alias("days"))
+        return written.agg(*metrics).first().asDict()
+
+
+def stage_observed(df: DataFrame, path: str, t: str, days: bool = False
+                   ) -> tuple[DataFrame, dict]:
+    """:func:`stage` that also returns the written rows' count and time range,
+    taken while writing rather than by another pass."""
+    observed, seen = _observed(df, t, days)
+    observed.write.mode("overwrite").parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    return staged, _metrics(seen, staged, t, days)
 
 
 def _write_partitioned(df: DataFrame, path: str, t: str, mode: str) -> None:
@@ -123,10 +150,13 @@ def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging
                  keys: Sequence[str] = KEYS, t: str = "date") -> dict:
     """Merge ``batch`` into the store at ``store_path`` with stored rows winning.
 
-    Creates the store if absent. Returns the audit fields.
+    Creates the store if absent. Rows with unseen keys are appended straight
+    into the store: appending never deletes, and a replay finds its keys
+    already stored. Counts come from observations of the writes. Returns the
+    audit fields.
     """
-    staged = stage(one_per_key(batch, keys), f"{staging}/batch")
-    batch_rows, lo, hi = _batch_stats(staged, t)
+    staged, stats = stage_observed(one_per_key(batch, keys), f"{staging}/batch", t)
+    batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
     old = read_store(spark, store_path, staged.schema)
     if old is None:
         if batch_rows:
@@ -134,10 +164,13 @@ def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     stored = old.count()
-    fresh = stage(staged.join(old.select(*keys), list(keys), "left_anti"), f"{staging}/fresh")
-    new_rows = fresh.count()
-    if new_rows:
-        _write_partitioned(fresh, store_path, t, "append")
+    unseen = staged.join(old.select(*keys), list(keys), "left_anti")
+    fresh, seen = _observed(unseen, t)
+    _write_partitioned(fresh, store_path, t, "append")
+    try:
+        new_rows = int(seen.get["n"])
+    except Exception:
+        new_rows = read_store(spark, store_path, staged.schema).count() - stored
     return dict(action="appended", batch_rows=batch_rows, new_rows=new_rows,
                 total_rows=stored + new_rows, first_date=lo, last_date=hi)
 
@@ -150,10 +183,12 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     Only the day partitions that hold a dropped stored row or a batch row are
     rewritten (dynamic partition overwrite, every surviving row of those days
     kept, other series included); affected days left empty are removed. An
-    empty batch is a no-op. Returns the audit fields.
+    empty batch is a no-op. The new content of the affected days is staged
+    first, so the store is never read while it is overwritten, and every count
+    is taken before the store changes. Returns the audit fields.
     """
-    staged = stage(one_per_key(batch, keys), f"{staging}/batch")
-    batch_rows, lo, hi = _batch_stats(staged, t)
+    staged, stats = stage_observed(one_per_key(batch, keys), f"{staging}/batch", t)
+    batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
     old = read_store(spark, store_path, staged.schema)
     if old is None:
         if batch_rows:
@@ -173,12 +208,12 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     affected_lit = [F.lit(d) for d in affected]
     kept_in_affected = (_with_day(flagged.where(~F.col("_drop")).drop("_drop"), t)
                         .where(F.col(PARTITION).isin(affected_lit)).drop(PARTITION))
-    rewrite = stage(kept_in_affected.unionByName(staged), f"{staging}/rewrite")
+    rewrite, written = stage_observed(kept_in_affected.unionByName(staged),
+                                      f"{staging}/rewrite", t, days=True)
     untouched = _with_day(old, t).where(~F.col(PARTITION).isin(affected_lit)).count()
-    rewritten_days = {r[PARTITION] for r in _with_day(rewrite, t).select(PARTITION)
-                      .distinct().collect()}
-    total = untouched + rewrite.count()
+    total = untouched + int(written["n"])
     _write_partitioned(rewrite, store_path, t, "overwrite")
+    rewritten_days = set(written["days"])
     emptied = [d.isoformat() for d in affected if d not in rewritten_days]
     remove_partition_dirs(spark, store_path, PARTITION, emptied)
     return dict(action="replaced", batch_rows=batch_rows, new_rows=batch_rows,
