@@ -81,7 +81,12 @@ def fit_last_step_linear(past_table: DataFrame, stats: DataFrame) -> PredictFn:
           for i in range(len(MODEL_FEATURES))], "y").where(F.col("y").isNotNull())
     vec = VectorAssembler(inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))],
                           outputCol="v").transform(assembled)
-    lr = LinearRegression(featuresCol="v", labelCol="y", regParam=1e-3).fit(vec)
+    # The fit passes over the training rows several times; keep them while it runs.
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = LinearRegression(featuresCol="v", labelCol="y", regParam=1e-3).fit(vec)
+    finally:
+        vec.unpersist()
     weights = np.asarray(lr.coefficients.toArray(), dtype=np.float64)
     bias = float(lr.intercept)
 
