@@ -35,7 +35,7 @@ from gridloom.sources.feeds import nan_as_null
 from gridloom.sources.prices import valid_realtime, with_interval_start
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import flatten_hours, invalid_payloads
-from gridloom.streaming.sources import landed_stream, run_available
+from gridloom.streaming.sources import landed_stream, observed, run_available
 
 PRICE_KEYS = ["location", "hour"]
 
@@ -57,8 +57,9 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
 
     The aggregation state lives in the checkpoint; each micro-batch upserts
     the updated groups' full aggregates into ``store``, so late rows and
-    corrections of any age are folded in. The query's ``observedMetrics``
-    under ``rt_parse`` give each batch's rows and unparseable rows.
+    corrections of any age are folded in. Each batch's row and unparseable
+    row counts (the query's ``rt_parse`` observation) are appended to
+    ``<store>_parse_counts``.
     """
     parsed = with_interval_start(landed_stream(spark, source, RT_PRICES, files_per_batch))
     parsed = parsed.observe(
@@ -73,7 +74,12 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
         upsert_latest(spark, store, batch.withColumn("batch_id", F.lit(batch_id)),
                       PRICE_KEYS, ["batch_id"], "hour", f"{store}_staging/{batch_id}")
 
-    return _foreach(sums, merge, checkpoint, mode="update")
+    query = _foreach(sums, merge, checkpoint, mode="update")
+    counts = observed(query, "rt_parse")
+    if counts:
+        (spark.createDataFrame(counts, "batch_id bigint, rows bigint, unparseable bigint")
+         .coalesce(1).write.mode("append").parquet(f"{store}_parse_counts"))
+    return query
 
 
 def read_hourly_prices(spark: SparkSession, store: str) -> DataFrame:
