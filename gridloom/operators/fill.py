@@ -80,9 +80,14 @@ def hourly_spine(series: DataFrame, start: dt.datetime, end: dt.datetime,
                 .drop("_day"))
 
 
-def reindex_to_spine(df: DataFrame, spine: DataFrame, on: Sequence[str]) -> DataFrame:
+def reindex_to_spine(df: DataFrame, spine: DataFrame, on: Sequence[str],
+                     check_unique: bool = False) -> DataFrame:
     """One row per spine row with the matching values, null where absent.
 
-    Rows of ``df`` off the spine are dropped. ``df`` must be unique on ``on``.
+    Rows of ``df`` off the spine are dropped. ``df`` must be unique on ``on``;
+    ``check_unique`` verifies that first and raises on a repeated key.
     """
+    if check_unique:
+        from gridloom.operators.series import assert_unique
+        assert_unique(df, on, "reindexed frame")
     return spine.join(df, list(on), "left")

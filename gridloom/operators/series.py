@@ -69,10 +69,25 @@ def priority_union(frames: Sequence[tuple[int, DataFrame]], keys: Sequence[str],
     return keep_first(union_by_name(tagged), keys, [rank])
 
 
-def align_feeds(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+def assert_unique(df: DataFrame, keys: Sequence[str], name: str = "frame") -> DataFrame:
+    """Raise ``ValueError`` if two rows of ``df`` share ``keys``; returns
+    ``df``. One aggregate over the keys, run eagerly."""
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).limit(1).collect())
+    if repeated:
+        sample = {k: repeated[0][k] for k in keys}
+        raise ValueError(f"{name} repeats key {sample}")
+    return df
+
+
+def align_feeds(frames: Sequence[DataFrame], on: Sequence[str],
+                check_unique: bool = False) -> DataFrame:
     """Inner-join hourly feeds on ``on``: a key missing from any feed is lost
-    and repeated keys multiply. Every join is on the same keys, so the
-    exchanges line up and each feed is shuffled once."""
+    and repeated keys multiply, unless ``check_unique`` asks to fail on them
+    first. Every join is on the same keys, so the exchanges line up and each
+    feed is shuffled once."""
+    if check_unique:
+        frames = [assert_unique(f, on, f"feed {i}") for i, f in enumerate(frames)]
     return reduce(lambda a, b: a.join(b, list(on), "inner"), frames)
 
 

@@ -88,6 +88,16 @@ def test_align_feeds_drops_missing_hours_and_multiplies_repeats(spark):
     assert [r.date for r in out.collect()] == [h(2).replace(tzinfo=None)] * 2
 
 
+def test_uniqueness_checks_raise_on_repeated_keys(spark):
+    df = spark.createDataFrame([("s", h(1), 1.0), ("s", h(1), 2.0)],
+                               "site string, date timestamp, a double")
+    with pytest.raises(ValueError, match="repeats key"):
+        align_feeds([df, df], ["site", "date"], check_unique=True)
+    with pytest.raises(ValueError, match="repeats key"):
+        reindex_to_spine(df, df.select("site", "date"), ["site", "date"], check_unique=True)
+    assert align_feeds([df.limit(1), df.limit(1)], ["site", "date"], check_unique=True).count() == 1
+
+
 def test_spine_both_ends_and_reversed_bounds(spark):
     series = spark.createDataFrame([("T",), ("U",)], "ticker string")
     spine = hourly_spine(series, dt.datetime(2025, 6, 12), dt.datetime(2025, 6, 20), wall_clock=True)
