@@ -30,7 +30,7 @@ from gridloom.operators.series import (align_feeds, drop_incomplete, hourly_mean
                                        series_priority_union, union_by_name)
 from gridloom.plans import feeds as feed_plans
 from gridloom.plans.features import build_feeds, feature_table_forecast, feature_table_past
-from gridloom.session import new_run_dir, use_utc
+from gridloom.session import new_run_dir, shared_dir, use_utc
 from gridloom.sources import prices
 from gridloom.sources.feeds import (equity_bars_in_range, latest_by_publication,
                                     load_forecast_checked)
@@ -345,12 +345,15 @@ def gap_filled_hourly_prices(spark: SparkSession, folder: str, start=SPINE_START
     """Hourly real-time price per location on a complete spine, filled
     forward then backward.
 
-    The hourly means are clustered by location once; the spine, the join and
-    both fill windows then run on that partitioning without further shuffles.
+    The hourly means are clustered by location and checkpointed once (both
+    the spine and the values read them); the spine, the join and both fill
+    windows then run on that partitioning without further shuffles.
     """
+    shared_dir(spark)
     means = (_hourly_mean_rows(spark, folder)
              .select("location", F.col("hour").alias("date"), "spp_mean")
-             .repartition("location"))
+             .repartition("location")
+             .checkpoint(eager=True))
     spine = hourly_spine(means.select("location").distinct(), start, end, "date")
     placed = spine.join(means, ["location", "date"], "left")
     filled = fill_forward_then_backward(placed.withColumn("price", F.col("spp_mean")),
@@ -759,4 +762,6 @@ def price_spike_hours(spark: SparkSession, folder: str, factor: float = 3.0) ->
     """Real-time hours priced above ``factor`` times the location's previous
     market-day median."""
     from gridloom.plans.analytics import price_spike_hours as spikes
-    return spikes(_hourly_mean_rows(spark, folder), factor)
+    shared_dir(spark)
+    hourly = _hourly_mean_rows(spark, folder).checkpoint(eager=True)
+    return spikes(hourly, factor)

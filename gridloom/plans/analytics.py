@@ -48,9 +48,10 @@ def price_spike_hours(hourly: DataFrame, factor: float = 3.0, tz: str = MARKET_T
     """Hours whose real-time mean exceeds ``factor`` times the location's
     median hourly mean of the previous market day.
 
-    ``hourly`` is ``location, hour, spp_mean``. The daily medians are one
-    small exact aggregate per location and day (at most 25 hourly values
-    each), joined back on ``(location, day)``. Output: ``location, hour,
+    ``hourly`` is ``location, hour, spp_mean``, read twice (hours and daily
+    medians), so callers should pass a materialized table. The daily medians
+    are one small exact aggregate per location and day (at most 25 hourly
+    values each), joined back on ``(location, day)``. Output: ``location, hour,
     spp_mean, prior_day_median, ratio``; a non-positive or missing median
     flags nothing.
     """
