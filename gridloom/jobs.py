@@ -3,7 +3,7 @@
 Every job reads the whole landed tables below ``folder`` (``<name>.parquet``),
 pins the session to UTC and returns a lazy ``DataFrame``; jobs that maintain
 stores write them below the session's shared checkpoint folder and return the
-stored result. Parameters default to the reference run of the feeds
+stored result. Parameters default to one fixed run clock of the landed feeds
 (``as_of`` 2024-11-12 20:30Z); pass others to run any other clock.
 """
 
