@@ -765,3 +765,9 @@ def price_spike_hours(spark: SparkSession, folder: str, factor: float = 3.0) ->
     shared_dir(spark)
     hourly = _hourly_mean_rows(spark, folder).checkpoint(eager=True)
     return spikes(hourly, factor)
+
+
+def price_volatility_by_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily standard deviation and range of real-time prices per hub."""
+    from gridloom.plans.analytics import price_volatility_by_hub as volatility
+    return volatility(prices.realtime_rows(_tables(spark, folder).rt_prices()))

@@ -65,3 +65,15 @@ def price_spike_hours(hourly: DataFrame, factor: float = 3.0, tz: str = MARKET_T
                          & (F.col("spp_mean") > F.lit(factor) * F.col("prior_day_median")))
                   .select("location", "hour", "spp_mean", "prior_day_median",
                           (F.col("spp_mean") / F.col("prior_day_median")).alias("ratio")))
+
+
+def price_volatility_by_hub(rows: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Daily spread of real-time prices per trading hub and market day: sample
+    standard deviation, minimum, maximum and count of the non-null prices of
+    the hub's settlement points (repeats count). One grouped aggregate with
+    partial aggregation, so a hub holding a large share of rows costs one
+    partial row per task."""
+    priced = rows.where(F.col("spp").isNotNull() & F.col("hub").isNotNull())
+    return (priced.groupBy("hub", local_date("interval_start", tz).alias("day"))
+                  .agg(F.stddev_samp("spp").alias("spp_stddev"), F.min("spp").alias("spp_min"),
+                       F.max("spp").alias("spp_max"), F.count(F.lit(1)).alias("n_prices")))
