@@ -771,3 +771,9 @@ def price_volatility_by_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Daily standard deviation and range of real-time prices per hub."""
     from gridloom.plans.analytics import price_volatility_by_hub as volatility
     return volatility(prices.realtime_rows(_tables(spark, folder).rt_prices()))
+
+
+def congestion_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly real-time price of each node minus its trading hub's."""
+    from gridloom.plans.analytics import congestion_spread as spread
+    return spread(prices.realtime_rows(_tables(spark, folder).rt_prices()))

@@ -77,3 +77,25 @@ def price_volatility_by_hub(rows: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     return (priced.groupBy("hub", local_date("interval_start", tz).alias("day"))
                   .agg(F.stddev_samp("spp").alias("spp_stddev"), F.min("spp").alias("spp_min"),
                        F.max("spp").alias("spp_max"), F.count(F.lit(1)).alias("n_prices")))
+
+
+def congestion_spread(rows: DataFrame) -> DataFrame:
+    """Hourly real-time price of each settlement point minus that of its
+    trading hub, where congestion separates a node from its hub.
+
+    ``rows`` are parsed real-time rows (``interval_start, location, hub,
+    spp``). Hourly means are taken per ``(location, hub)``, and each is joined
+    on ``(hub, hour)`` to the hub's own series (the rows whose location is the
+    hub). The hub side holds one row per hub and hour, so the join stays
+    balanced however many nodes a hot hub has. Rows without a hub are left
+    out. Output: ``location, hub, hour, node_mean, hub_mean, spread``.
+    """
+    hourly = (rows.where(F.col("hub").isNotNull() & F.col("interval_start").isNotNull())
+              .groupBy("location", "hub", F.date_trunc("HOUR", "interval_start").alias("hour"))
+              .agg(F.avg("spp").alias("node_mean")))
+    hubs = (hourly.where(F.col("location") == F.col("hub"))
+            .select("hub", "hour", F.col("node_mean").alias("hub_mean")))
+    nodes = hourly.where(F.col("location") != F.col("hub"))
+    return (nodes.join(hubs, ["hub", "hour"])
+                 .select("location", "hub", "hour", "node_mean", "hub_mean",
+                         (F.col("node_mean") - F.col("hub_mean")).alias("spread")))
