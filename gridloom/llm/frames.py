@@ -80,24 +80,46 @@ def add_columns(frame: DataFrame, text: str, fields: str,
                 compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """Add columns computed from each slice of rows, without a shuffle.
 
-    ``compute`` gets a batch whose column ``text_`` is the text and returns the
-    new columns by name; all columns of ``frame`` are kept, but for those that
+    ``compute`` gets a batch whose column ``text_`` is the text (or the bytes of
+    a binary column) and returns the new columns by name; all columns of ``frame`` are kept, but for those that
     the new ones replace.
     """
     ship_package(frame.sparkSession)
     new = schema_of(fields)
-    kept = without(frame, new.names)
-    source = frame.select(quoted(text).cast("string").alias("text_"),
-                          F.struct(F.lit(0).alias("none_"), *[quoted(c) for c in kept.columns]).alias("row_"))
-    row_type = source.schema["row_"].dataType
-    result = StructType([source.schema["row_"], *new.fields])
+    kept = without(frame, new.names).columns
+    kind = "binary" if frame.select(quoted(text)).dtypes[0][1] == "binary" else "string"
+    source = frame.select(quoted(text).cast(kind).alias("text_"),
+                          F.struct(F.lit(0).alias("none_"), *[quoted(c) for c in kept if c != text]).alias("row_"))
+    result = StructType([*source.schema, *new])
 
     def run(batches):
         schema = arrow_schema(result)
         for batch in batches:
             for part in slices(batch, "text_"):
-                yield arrow_table({"row_": part.column("row_"), **compute(part)}, schema)
+                yield arrow_table({"text_": part.column("text_"), "row_": part.column("row_"), **compute(part)}, schema)
 
     made = source.mapInArrow(run, result)
-    return made.select(*[F.col("row_")[field.name].alias(field.name) for field in row_type.fields[1:]],
-                       *[F.col(name) for name in new.names])
+    return made.select(*[F.col("text_").alias(c) if c == text else F.col("row_").getField(c).alias(c) for c in kept], *new.names)
+
+
+def summed(frame: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all tasks of an array of ``size`` float64 numbers that
+    ``total`` makes of a task's batches. Spark adds the arrays up in pieces, so
+    the driver gets one array, however many tasks there are."""
+    ship_package(frame.sparkSession)
+    step = 1 << 12
+
+    def parts(batches):
+        made = np.asarray(total(batches), np.float64)
+        at = range(0, size, step)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array([made[i:i + step].tobytes() for i in at], pa.binary())], names=["at", "numbers"])
+
+    def add(table: pa.Table) -> pa.Table:
+        numbers = sum(np.frombuffer(x.as_py()) for x in table.column("numbers"))
+        return pa.table({"at": table.column("at")[:1], "numbers": pa.array([numbers.tobytes()], pa.binary())})
+
+    fields = "at long, numbers binary"
+    out = np.zeros(size)
+    for row in frame.mapInArrow(parts, fields).groupBy("at").applyInArrow(add, fields).collect():
+        out[row["at"]:row["at"] + step] = np.frombuffer(row["numbers"])
+    return out

@@ -15,21 +15,54 @@ NONE = np.uint64(2**64 - 1)
 LOW = np.uint64(2**32 - 1)
 
 
+class Table:
+    """A set of distinct 64-bit keys that looks up whole arrays at once.
+
+    A cuckoo hash table: a key lies in one of two slots.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = np.uint64(62 - len(keys).bit_length())
+        rows = [-1] * (1 << (64 - int(self.shift)))
+        slots = [slot.tolist() for slot in self._slots(keys)]
+        for row in range(len(keys)):
+            at = slots[0][row]
+            for _ in range(500):
+                rows[at], row = row, rows[at]
+                if row < 0:
+                    break
+                at = slots[0][row] + slots[1][row] - at
+            else:
+                raise ValueError("keys must be distinct")
+        self.row = np.array(rows, dtype=np.int32)
+        self.key = np.append(keys, NONE)[self.row]
+
+    def _slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = keys ^ (keys >> np.uint64(29))
+        return tuple(((keys * np.uint64(m)) >> self.shift).astype(np.int64) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each key: whether the table has it, and its index."""
+        one, other = self._slots(keys)
+        at = np.where(self.key[one] == keys, one, other)
+        return self.key[at] == keys, self.row[at]
+
+
 class Merges:
     """The merge table: which pairs of symbols merge, into what, in what order."""
 
     def __init__(self, left, right, rank, into):
-        keys = (np.asarray(left, np.uint64) << np.uint64(32)) | np.asarray(right, np.uint64)
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.rank = np.asarray(rank, np.uint64)[order]
-        self.into = np.asarray(into, np.int32)[order]
+        self.table = Table(self._keys(np.asarray(left), np.asarray(right)))
+        self.rank = np.asarray(rank, np.uint64)
+        self.into = np.asarray(into, np.int32)
+
+    @staticmethod
+    def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pair: whether it merges, and its row in the table."""
-        keys = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
-        row = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.keys[row] == keys, row
+        return self.table.find(self._keys(left, right))
 
 
 def merge_all(symbols: np.ndarray, starts: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
