@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from gridloom.llm.frames import arrow_schema, arrow_table, schema_of
 from gridloom.session import ship_package
 
-BLOCK_BYTES = 16 << 20
-BUCKET_KEYS = 4 << 20
+BLOCK_BYTES = 12 << 20
+BUCKET_KEYS = 2 << 20
 LEAST = 16
 SENT = "kind int, bucket int, block long, keys binary, counts binary"
 TOTALS = "kind int, bucket int, block long, totals binary, distinct long"
