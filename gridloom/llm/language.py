@@ -198,7 +198,7 @@ def identify(docs: DataFrame, vocabulary: str, languages: list[str], chances: np
     return add_columns(docs, text, "lang_pred string, score double", compute)
 
 
-def held_out(id: Column, folds: int, fold: int) -> Column:
+def held_out(id: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` equal parts, by its id; a null
     id belongs to none."""
-    return F.coalesce(F.crc32(id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+    return F.coalesce(F.crc32(quoted(id).cast("string").cast("binary")) % folds == fold, F.lit(False))

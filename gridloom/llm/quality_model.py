@@ -75,14 +75,18 @@ def unpack(column) -> np.ndarray:
 
 def isotonic(good: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The non-decreasing shares closest to ``good / count``, by pooling bins
-    that are out of order. Empty bins get the share of the pool before them."""
+    that are out of order; empty bins lie on a line between their neighbours."""
+    filled = np.flatnonzero(count)
+    if not len(filled):
+        return np.full(len(count), 0.5)
     pools: list[list[float]] = []
-    for g, n in zip(good.tolist(), count.tolist()):
+    for g, n in zip(good[filled].tolist(), count[filled].tolist()):
         pools.append([g, n, 1])
-        while len(pools) > 1 and (not pools[-1][1] or not pools[-2][1] or pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]):
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    return np.repeat([g / n if n else 0.5 for g, n, _ in pools], [int(k) for *_, k in pools])
+    shares = np.repeat([g / n for g, n, _ in pools], [int(k) for *_, k in pools])
+    return np.interp(np.arange(len(count)), filled, shares)
 
 
 def fit_quality(labelled: DataFrame) -> QualityModel:

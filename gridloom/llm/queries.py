@@ -24,8 +24,6 @@ from gridloom.llm.simhash import near_duplicates
 from gridloom.llm.token_counts import token_counts
 from gridloom.llm.frames import stage
 
-ID = F.col("doc_id")
-
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -44,14 +42,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under a model of nine tenths of them."""
-    out = held_out(ID, 10, 0)
+    out = held_out("doc_id", 10, 0)
     return score_texts(table(spark, folder, "documents", "doc_id", "text"), ~out).withColumn("held_out", out)
 
 
 def document_languages(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """The language of every document, learned from the labels of four fifths."""
     docs = table(spark, folder, "documents", "doc_id", "text", "lang")
-    path, out = vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies), held_out(ID, 5, 0)
+    path, out = vocabulary("byte_bpe_multi_50k.tiktoken", vocabularies), held_out("doc_id", 5, 0)
     languages, chances = learn_languages(docs.where(~out), path)
     return identify(docs.select("doc_id", "text"), path, languages, chances).select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
@@ -69,8 +67,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labelled ones: two to fit the model, one to calibrate it."""
     docs = stage(with_statistics(table(spark, folder, "documents", "doc_id", "text")).select("doc_id", "statistics"), "statistics")
     labels = table(spark, folder, "labels", "doc_id", F.col("quality").alias("label")).where("label is not null")
-    out = held_out(ID, 4, 2)
-    model = fit_quality(docs.where(~out).join(labels, "doc_id").select("statistics", "label", held_out(ID, 4, 3).alias("calibrate")))
+    out = held_out("doc_id", 4, 2)
+    model = fit_quality(docs.where(~out).join(labels, "doc_id").select("statistics", "label", held_out("doc_id", 4, 3).alias("calibrate")))
     return score_quality(docs, model).select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
