@@ -33,7 +33,7 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that the pattern never splits across: words with the space before
 #: them, and white space as the pattern divides it.
 CHUNKS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-KNOWN = 500_000  # distinct chunks a task remembers
+KNOWN = 300_000  # distinct chunks a task remembers
 IDS = np.dtype("<u4")
 
 
@@ -89,10 +89,6 @@ class ByteVocabulary:
             self.tokens[i] = token
         self.split = regex.compile(PATTERN).findall
         self.borders = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
-
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}}
 
     def chunks(self, text: str) -> list[str]:
         """Special strings, and the chunks of what lies between them."""
@@ -115,18 +111,18 @@ class ByteVocabulary:
             yield merged[starts[:final]]
             at += int(ends[final - 1])
 
-    def learn(self, chunks: Iterable[str]) -> None:
-        """Encode new chunks, all short ones at once, and remember them."""
+    def learn(self, chunks: Iterable[str], known: dict[str, bytes]) -> None:
+        """Encode new chunks, all short ones at once, and add them to ``known``."""
         window = 4 * self.lookahead + max(map(len, self.tokens))
         short, coded, sizes = [], [], []
         for chunk in chunks:
             if chunk in self.special:
-                self.known[chunk] = np.array([self.special[chunk]], IDS).tobytes()
+                known[chunk] = np.array([self.special[chunk]], IDS).tobytes()
                 continue
             letters = chunk.removeprefix(" ").isalpha()
             words = [chunk.encode()] if letters else [word.encode() for word in self.split(chunk)]
             if max(map(len, words)) > window:
-                self.known[chunk] = np.concatenate([ids for word in words for ids in self.stream(word, window)]).astype(IDS).tobytes()
+                known[chunk] = np.concatenate([ids for word in words for ids in self.stream(word, window)]).astype(IDS).tobytes()
                 continue
             short.append(chunk)
             coded += words
@@ -137,15 +133,16 @@ class ByteVocabulary:
             packed = merged[alive].astype(IDS).tobytes()
             cuts = 4 * np.concatenate([[0], np.cumsum(alive)])[edges[np.concatenate([[0], np.cumsum(sizes)])]]
             cuts = cuts.tolist()
-            self.known.update(zip(short, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
+            known.update(zip(short, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text, packed as little-endian 32-bit integers."""
+    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
+        """The token ids of each text, packed as little-endian 32-bit integers.
+        ``known`` remembers chunks from one call to the next."""
         split = [self.chunks(text) for text in texts]
-        if len(self.known) > KNOWN:
-            self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(known) > KNOWN:
+            known.clear()
+        self.learn(set().union(*split).difference(known), known)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes, step: int = 4096) -> str:
         """The text of packed ids; bytes that form no character give U+FFFD."""
@@ -165,10 +162,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(ByteVocabulary(vocabulary))
 
-    def compute(batch):
-        return {"token_ids": shared.value.encode([x or "" for x in batch.column("text_").to_pylist()])}
+    def begin():
+        known: dict[str, bytes] = {}
+        return lambda batch: {"token_ids": shared.value.encode([x or "" for x in batch.column("text_").to_pylist()], known)}
 
-    made = add_columns(docs, text, "token_ids binary", compute)
+    made = add_columns(docs, text, "token_ids binary", begin, begin=True)
     return made.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

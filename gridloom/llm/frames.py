@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.session import new_run_dir, ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stage(frame: DataFrame, name: str, **options) -> DataFrame:
@@ -77,12 +77,14 @@ def quoted(name: str) -> Column:
 
 
 def add_columns(frame: DataFrame, text: str, fields: str,
-                compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+                compute: Callable, begin: bool = False) -> DataFrame:
     """Add columns computed from each slice of rows, without a shuffle.
 
     ``compute`` gets a batch whose column ``text_`` is the text (or the bytes of
     a binary column) and returns the new columns by name; all columns of ``frame`` are kept, but for those that
     the new ones replace.
+    With ``begin``, ``compute`` is called without arguments at each task's start
+    and returns that function, so that what it remembers ends with the task.
     """
     ship_package(frame.sparkSession)
     new = schema_of(fields)
@@ -93,10 +95,10 @@ def add_columns(frame: DataFrame, text: str, fields: str,
     result = StructType([*source.schema, *new])
 
     def run(batches):
-        schema = arrow_schema(result)
+        schema, made = arrow_schema(result), compute() if begin else compute
         for batch in batches:
             for part in slices(batch, "text_"):
-                yield arrow_table({"text_": part.column("text_"), "row_": part.column("row_"), **compute(part)}, schema)
+                yield arrow_table({"text_": part.column("text_"), "row_": part.column("row_"), **made(part)}, schema)
 
     made = source.mapInArrow(run, result)
     return made.select(*[F.col("text_").alias(c) if c == text else F.col("row_").getField(c).alias(c) for c in kept], *new.names)

@@ -21,6 +21,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WINDOW = 8
 THRESHOLD = -0.1
 TRUSTED = 20_000
+PRIOR = 1 << 12
 
 
 def buckets(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +75,9 @@ def likeness(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str
         return sums.ravel()
 
     every, good = summed(rows, count, 2 * size).reshape(2, size)
-    if not good.any():
-        return np.zeros(size)
-    return np.log((good + 1) / (good.sum() + size)) - np.log((every + 1) / (every.sum() + size))
+    # The trusted multinomial leans on the corpus as if PRIOR more n-grams came from it.
+    corpus = (every + 1) / (every.sum() + size)
+    return np.log((good + PRIOR * corpus) / (good.sum() + PRIOR)) - np.log(corpus)
 
 
 def apply_rules(docs: DataFrame, ratios: np.ndarray, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:

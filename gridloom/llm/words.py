@@ -24,7 +24,7 @@ BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**64, 256, dtype=np.u
 LOWER_VALUES = BYTE_VALUES[LOWER]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and its inverse modulo 2**64 for i < size."""
     tables = []

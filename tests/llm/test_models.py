@@ -124,7 +124,7 @@ def test_quality_model_and_rules_tell_shouting_from_prose(spark):
 
     ratios = likeness(docs, docs.where("doc_id % 4 = 1"))
     assert all(r.kept == (r.doc_id % 4 != 0) for r in apply_rules(docs, ratios).collect())
-    assert not likeness(docs, docs.limit(0)).any()
+    assert np.allclose(likeness(docs, docs.limit(0)), 0)
     assert fit_quality(labelled.limit(0).withColumn("calibrate", F.lit(True))).steps.tolist()[:1] == [0.5]
 
 
