@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.llm.frames import arrow_schema, arrow_table, quoted, schema_of, slices
+from gridloom.llm.frames import arrow_schema, arrow_table, quoted, schema_of, slices, tidy
 from gridloom.llm.words import IS_SPACE, LOWER_VALUES, flat, mix, spans, whole_windows, word_hashes
 from gridloom.session import ship_package
 
@@ -132,6 +132,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
                     yield arrow_table({id: part.column("id").take(pa.array(row, pa.int64())), item: [known.ids[i] for i in which],
                                        "first_word": start, "n_words": words, "n_equal": equal}, schema)
 
-        return source.mapInArrow(run, fields)
+        return source.mapInArrow(tidy(run), fields)
 
     return reduce(DataFrame.union, [search(block) for block in range(blocks)])

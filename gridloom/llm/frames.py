@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,26 @@ def schema_of(fields: str) -> StructType:
     return StructType([T.StructField(name, TYPES[kind]) for name, kind in pairs])
 
 
+def free_memory() -> None:
+    """Hand freed memory back to the system. Python workers live on after a task,
+    and several share a machine with their executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidy(function: Callable) -> Callable:
+    """``function`` over a task's batches, with free_memory at its end."""
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            free_memory()
+
+    return run
+
+
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of at most SLICE_BYTES of text (or one row)."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0).cast(pa.int64()))
@@ -100,7 +121,7 @@ def add_columns(frame: DataFrame, text: str, fields: str,
             for part in slices(batch, "text_"):
                 yield arrow_table({"text_": part.column("text_"), "row_": part.column("row_"), **made(part)}, schema)
 
-    made = source.mapInArrow(run, result)
+    made = source.mapInArrow(tidy(run), result)
     return made.select(*[F.col("text_").alias(c) if c == text else F.col("row_").getField(c).alias(c) for c in kept], *new.names)
 
 
@@ -122,6 +143,6 @@ def summed(frame: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndar
 
     fields = "at long, numbers binary"
     out = np.zeros(size)
-    for row in frame.mapInArrow(parts, fields).groupBy("at").applyInArrow(add, fields).collect():
+    for row in frame.mapInArrow(tidy(parts), fields).groupBy("at").applyInArrow(add, fields).collect():
         out[row["at"]:row["at"] + step] = np.frombuffer(row["numbers"])
     return out

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.frames import add_columns, arrow_schema, arrow_table, quoted, schema_of, slices, stage
+from gridloom.llm.frames import add_columns, arrow_schema, arrow_table, quoted, schema_of, slices, stage, tidy
 from gridloom.llm.merging import Table
 from gridloom.llm.words import BYTE_VALUES, IS_SPACE, LOWER, flat, mix, per_row, powers, spans, word_hashes
 from gridloom.session import ship_package
@@ -142,7 +142,7 @@ def learn_languages(docs: DataFrame, vocabulary: str, lang: str = "lang", text:
                 yield arrow_table({"lang": labels.dictionary.take(pa.array(both // len(edges))), "times": times,
                                    "word": [raw[a:b] for a, b in zip(edges[word].tolist(), edges[word + 1].tolist())]}, schema)
 
-    words = stage(rows.mapInArrow(count_words, "lang string, word binary, times long")
+    words = stage(rows.mapInArrow(tidy(count_words), "lang string, word binary, times long")
                   .groupBy("lang", "word").agg(F.sum("times").alias("times")), "language-words")
     languages = sorted(row["lang"] for row in words.select("lang").distinct().collect())
     chances = np.full((pieces.value.count, len(languages)), 1 / pieces.value.count)
@@ -163,7 +163,7 @@ def learn_languages(docs: DataFrame, vocabulary: str, lang: str = "lang", text:
                 yield arrow_table({"lang": [label] * len(used), "piece": used, "uses": uses[used]}, schema)
 
         uses = np.full(chances.shape, SMOOTHING)
-        for row in words.mapInArrow(expect, "lang string, piece int, uses double").groupBy("lang", "piece").agg(F.sum("uses")).toLocalIterator():
+        for row in words.mapInArrow(tidy(expect), "lang string, piece int, uses double").groupBy("lang", "piece").agg(F.sum("uses")).toLocalIterator():
             uses[row[1], languages.index(row[0])] += row[2]
         chances = uses / uses.sum(axis=0)
     return languages, chances

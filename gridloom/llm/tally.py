@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.frames import arrow_schema, arrow_table, schema_of
+from gridloom.llm.frames import arrow_schema, arrow_table, free_memory, schema_of
 from gridloom.session import ship_package
 
-BLOCK_BYTES = 12 << 20
-BUCKET_KEYS = 2 << 20
+BLOCK_BYTES = 8 << 20
+BUCKET_KEYS = 1 << 20
 LEAST = 16
 SENT = "kind int, bucket int, block long, keys binary, counts binary"
 TOTALS = "kind int, bucket int, block long, totals binary, distinct long"
@@ -107,6 +107,20 @@ def with_totals(blocks: DataFrame, buckets: int,
     no rows but the numbers of distinct keys with a positive total.
     """
     ship_package(blocks.sparkSession)
-    sent = blocks.groupBy("block").applyInArrow(_sender(keys_of, buckets), SENT)
-    totals = sent.groupBy("kind", "bucket").applyInArrow(_total, TOTALS)
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish, fields)
+    send = _sender(keys_of, buckets)
+
+    def sent_keys(rows: pa.Table) -> pa.Table:
+        free_memory()
+        return send(rows)
+
+    def bucket_totals(sent: pa.Table) -> pa.Table:
+        free_memory()
+        return _total(sent)
+
+    def finished(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        free_memory()
+        return finish(rows, totals)
+
+    sent = blocks.groupBy("block").applyInArrow(sent_keys, SENT)
+    totals = sent.groupBy("kind", "bucket").applyInArrow(bucket_totals, TOTALS)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finished, fields)
