@@ -1,8 +1,9 @@
 """CSV exchange copies of stored tables.
 
 Timestamps are written with their offset on a fixed clock
-(``yyyy-MM-dd HH:mm:ssXXX``), a null as an empty field, one header line per
-file. Reading uses the declared schema, never inference, and a path that does
+(``yyyy-MM-dd HH:mm:ssXXX``), a null as an empty field and an empty text as
+``""``, one header line per file. Text comes back unchanged, outer blanks,
+quotes and line breaks included. Reading uses the declared schema, never inference, and a path that does
 not exist reads as an empty table of that schema (no history yet).
 """
 
@@ -15,16 +16,19 @@ from gridloom.functions.time import FEATURE_CLOCK
 from gridloom.session import path_exists
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+# Quotes are doubled, so that a backslash is an ordinary character.
+TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv_table(df: DataFrame, path: str, tz: str = FEATURE_CLOCK) -> None:
     """Overwrite ``path`` with ``df`` as CSV files with a header line."""
     (df.write.mode("overwrite")
-       .option("header", True)
+       .options(**TEXT_OPTIONS)
        .option("timeZone", tz)
        .option("timestampFormat", TIMESTAMP_FORMAT)
        .option("nullValue", "")
-       .option("emptyValue", "\"\"")
+       .option("emptyValue", '""')
        .csv(path))
 
 
@@ -34,9 +38,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema)
-            .option("header", True)
+            .options(**TEXT_OPTIONS)
+            .option("multiLine", True)
+            .option("emptyValue", "")
+            # Stands for an unquoted empty field; any text but "" keeps the two apart.
+            .option("nullValue", "\0")
             .option("mode", "FAILFAST")
             .option("timeZone", tz)
             .option("timestampFormat", TIMESTAMP_FORMAT)
-            .option("nullValue", "")
             .csv(path))
