@@ -61,14 +61,16 @@ def load_feed(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return feed_plans.load_feed(_tables(spark, folder).load_forecast(), as_of)
 
 
-def price_curve(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def price_curve(spark: SparkSession, folder: str, as_of=AS_OF,
+                observation: Observation | None = None) -> DataFrame:
     """Best available hourly price per location, split at ``as_of``.
 
-    Real-time rows whose time does not parse are counted in the observation
-    ``realtime_parse`` (field ``unparseable``) once the result is computed."""
+    Real-time rows whose time does not parse are skipped and counted, over the
+    whole feed, in the field ``unparseable`` of ``observation``; pass your own
+    and read it once the result is computed."""
     t = _tables(spark, folder)
     return feed_plans.price_curve(t.rt_prices(), t.da_prices(), as_of,
-                                  observation=Observation("realtime_parse"))
+                                  observation=observation or Observation("realtime_parse"))
 
 
 def renewables_actuals(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -611,15 +613,16 @@ def label_predictions(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFram
     return spark.read.parquet(path)
 
 
-def predict_load(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+def predict_load(spark: SparkSession, folder: str, as_of=AS_OF, make_predict_fn=None) -> DataFrame:
     """Predicted coast load per site and hour from 24-hour forecast
-    sequences, scored by a last-step linear model learned on the past table;
-    the predictions are written as a table."""
+    sequences, scored by the caller's model (``make_predict_fn() -> predict(x)``)
+    or else by a last-step linear model learned on the past table; the
+    predictions are written as a table."""
     from gridloom.plans.model import predict_load as predict
     feeds = build_feeds(_tables(spark, folder), as_of).persist()
     try:
         path = f"{new_run_dir(spark, 'predict-load')}/coast"
-        predict(feeds).write.mode("overwrite").parquet(path)
+        predict(feeds, make_predict_fn).write.mode("overwrite").parquet(path)
     finally:
         feeds.unpersist()
     return spark.read.parquet(path)

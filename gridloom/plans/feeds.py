@@ -61,10 +61,13 @@ def realtime_hourly(rt_raw: DataFrame, as_of: dt.datetime, tz: str = MARKET_TZ,
     null prices are skipped.
 
     ``rt_raw`` is either the landed text table, whose day window is applied as
-    a text range at the scan before parsing (``observation`` then receives the
-    number of rows in the window whose time did not parse), or the table
+    a text range at the scan before parsing, or the table
     written by :func:`gridloom.sources.prices.ingest_realtime`, partitioned by
-    market day, of which only the two days' partitions are read."""
+    market day, of which only the two days' partitions are read.
+
+    With an ``observation``, the times of the whole landed text table are parsed
+    and its field ``unparseable`` receives the number of those that do not: junk
+    belongs to no day, so it must be counted before the window applies."""
     start, end = day_window(as_of, tz, back=1, ahead=0)
     if "market_day" in rt_raw.columns:
         # Rows landed by ``ingest_realtime``: prune to the two market-day
@@ -75,9 +78,10 @@ def realtime_hourly(rt_raw: DataFrame, as_of: dt.datetime, tz: str = MARKET_TZ,
                 .where(F.col("interval_start") <= F.lit(as_of)))
         return (hourly_mean(rows, ["spp"], ["location"], "interval_start", hour="date")
                 .withColumnRenamed("spp", "lmp"))
-    parsed = with_interval_start(text_day_prefilter(rt_raw, "time", start, end))
-    if observation is not None:
-        parsed = parsed.observe(
+    if observation is None:
+        parsed = with_interval_start(text_day_prefilter(rt_raw, "time", start, end))
+    else:
+        parsed = with_interval_start(rt_raw).observe(
             observation, F.count_if(F.col("interval_start").isNull()).alias("unparseable"))
     rows = valid_realtime(parsed).where(
         (F.col("interval_start") >= F.lit(start))

@@ -23,9 +23,9 @@ def test_price_curve_reads_two_market_day_partitions(spark, medium):
     assert_same_rows(spark_rows(from_landed), spark_rows(jobs.price_curve(spark, medium)))
 
 
-def test_price_curve_counts_unparseable_times(spark, data_dir):
-    folder = f"{data_dir}/odd"
-    t = Tables(spark, folder)
+def test_price_curve_counts_unparseable_times_of_the_whole_feed(spark, small):
+    raw = Tables(spark, small).rt_prices()
+    junk = prices.with_interval_start(raw).where("interval_start is null").count()
     seen = Observation("parse")
-    price_curve(t.rt_prices(), t.da_prices(), jobs.AS_OF, observation=seen).count()
-    assert seen.get["unparseable"] >= 0
+    jobs.price_curve(spark, small, observation=seen).collect()
+    assert seen.get["unparseable"] == junk > 0
