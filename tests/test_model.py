@@ -65,25 +65,32 @@ def test_conform_raises_on_missing_feature(spark):
         conform(df)
 
 
-def test_learned_coast_load_beats_site_mean(spark, medium):
-    as_of = jobs.AS_OF
-    predicted = jobs.learn_coast_load(spark, medium, as_of)
-    actual = (jobs.forecast_feature_table(spark, medium, as_of)
+def errors(spark, folder, predicted):
+    """Forecast hours, hours predicted, and the mean relative errors of the
+    prediction and of each site's past mean."""
+    actual = (jobs.forecast_feature_table(spark, folder)
               .select("site_id", "date", "coast").dropDuplicates(["site_id", "date"]))
-    baseline = (jobs.past_feature_table(spark, medium, as_of)
-                .groupBy("site_id").agg(F.avg("coast").alias("site_mean")))
-    joined = actual.join(predicted, ["site_id", "date"]).join(baseline, "site_id")
-    err = joined.agg(
-        F.avg(F.abs(F.col("predicted_coast") - F.col("coast")) / F.col("coast")).alias("model"),
-        F.avg(F.abs(F.col("site_mean") - F.col("coast")) / F.col("coast")).alias("mean"),
-        F.count(F.lit(1)).alias("n")).first()
-    assert err.n == actual.count()
+    means = (jobs.past_feature_table(spark, folder)
+             .groupBy("site_id").agg(F.avg("coast").alias("site_mean")))
+
+    def error(column):
+        return F.avg(F.abs(F.col(column) - F.col("coast")) / F.col("coast"))
+
+    return (actual.join(predicted, ["site_id", "date"], "left").join(means, "site_id", "left")
+            .agg(F.count(F.lit(1)).alias("hours"), F.count("predicted_coast").alias("predicted"),
+                 error("predicted_coast").alias("model"), error("site_mean").alias("mean")).first())
+
+
+def test_learned_coast_load_beats_site_mean(spark, medium):
+    err = errors(spark, medium, jobs.learn_coast_load(spark, medium))
+    assert err.predicted == err.hours > 0
     assert err.model <= 0.08 and err.model < err.mean
 
 
-def test_predict_load_gives_one_prediction_per_sequence(spark, small):
-    out = jobs.predict_load(spark, small)
-    seqs = jobs.sliding_sequences_job(spark, small)
-    assert out.count() == seqs.count() > 0
-    assert out.where(F.col("predicted_coast").isNull()).count() == 0
-    assert os.path.basename(small) == "sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_predict_load_covers_every_forecast_hour_and_beats_site_mean(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    predicted = jobs.predict_load(spark, folder)
+    err = errors(spark, folder, predicted)
+    assert predicted.count() == err.predicted == err.hours > 0
+    assert err.model < err.mean
