@@ -92,12 +92,23 @@ def _with_day(df: DataFrame, t: str) -> DataFrame:
     return df.withColumn(PARTITION, F.to_date(F.col(t)))
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The stored rows (without the partition column), or None if absent."""
+def read_store(spark: SparkSession, path: str, schema: T.StructType,
+               since: dt.date | None = None, until: dt.date | None = None
+               ) -> DataFrame | None:
+    """The stored rows (without the partition column), or None if absent.
+
+    With ``since`` or ``until``, only the day partitions from that time's day on,
+    or up to it, are read; their other hours are included.
+    """
     if not has_data_files(spark, path):
         return None
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
-    return spark.read.schema(full).parquet(path).drop(PARTITION)
+    rows = spark.read.schema(full).parquet(path)
+    if since is not None:
+        rows = rows.where(F.col(PARTITION) >= F.to_date(F.lit(since)))
+    if until is not None:
+        rows = rows.where(F.col(PARTITION) <= F.to_date(F.lit(until)))
+    return rows.drop(PARTITION)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -141,7 +152,8 @@ def stage_observed(df: DataFrame, path: str, t: str, days: bool = False
 
 
 def _write_partitioned(df: DataFrame, path: str, t: str, mode: str) -> None:
-    (_with_day(df, t).repartition(PARTITION).write.mode(mode)
+    # Rows gather by day, and adaptive execution splits a large day among tasks.
+    (_with_day(df, t).hint("rebalance", F.col(PARTITION)).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION).parquet(path))
 
@@ -164,7 +176,8 @@ def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     stored = old.count()
-    unseen = staged.join(old.select(*keys), list(keys), "left_anti")
+    same_days = read_store(spark, store_path, staged.schema, lo, hi) if batch_rows else old
+    unseen = staged.join(same_days.select(*keys), list(keys), "left_anti")
     fresh, seen = _observed(unseen, t)
     _write_partitioned(fresh, store_path, t, "append")
     try:
@@ -198,8 +211,10 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     if batch_rows == 0:
         return dict(action="unchanged", batch_rows=0, new_rows=0,
                     total_rows=old.count(), first_date=None, last_date=None)
+    # No stored row before the batch's first day is dropped or rewritten.
+    stored, recent = old.count(), read_store(spark, store_path, staged.schema, since=lo)
     cutoffs = batch_cutoffs(staged, series, t)
-    flagged = (old.join(cutoffs, list(series), "left")
+    flagged = (recent.join(cutoffs, list(series), "left")
                   .withColumn("_drop", F.col("_cutoff").isNotNull() & (F.col(t) >= F.col("_cutoff")))
                   .drop("_cutoff"))
     dropped_days = _with_day(flagged.where("_drop"), t).select(PARTITION)
@@ -210,8 +225,8 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
                         .where(F.col(PARTITION).isin(affected_lit)).drop(PARTITION))
     rewrite, written = stage_observed(kept_in_affected.unionByName(staged),
                                       f"{staging}/rewrite", t, days=True)
-    untouched = _with_day(old, t).where(~F.col(PARTITION).isin(affected_lit)).count()
-    total = untouched + int(written["n"])
+    replaced = _with_day(recent, t).where(F.col(PARTITION).isin(affected_lit)).count()
+    total = stored - replaced + int(written["n"])
     _write_partitioned(rewrite, store_path, t, "overwrite")
     rewritten_days = set(written["days"])
     emptied = [d.isoformat() for d in affected if d not in rewritten_days]
@@ -226,8 +241,8 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys:
     the stored row and the batch rows. Idempotent, so a replayed batch
     changes nothing; an older row arriving late never replaces a newer one.
 
-    Only the day partitions of the batch's rows are read and rewritten; the
-    batch is persisted while it is used twice (a micro-batch, for instance).
+    Only day partitions from the batch's first day to its last are read, and
+    only those it has rows of rewritten; the batch is persisted while it is used twice (a micro-batch, for instance).
     Returns the number of batch rows.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -235,7 +250,7 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys:
         days = [r[PARTITION] for r in _with_day(batch, t).select(PARTITION).distinct().collect()]
         if not days:
             return 0
-        old = read_store(spark, store_path, batch.schema)
+        old = read_store(spark, store_path, batch.schema, min(days), max(days))
         merged = batch
         if old is not None:
             in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))

@@ -94,18 +94,20 @@ WEATHER_MEASURES = ["temp", "dew", "humidity", "precip", "snow", "windspeed",
                     "pressure", "cloudcover", "visibility", "solarradiation",
                     "solarenergy"]
 
+# Numbers in payloads are read as text and cast one by one, so that a measure that
+# is no number becomes null instead of spoiling its document.
 WEATHER_HOUR = T.StructType(
     [
         T.StructField("datetime", T.StringType()),
-        T.StructField("datetimeEpoch", T.LongType()),
+        T.StructField("datetimeEpoch", T.StringType()),
     ]
-    + [T.StructField(m, T.DoubleType()) for m in WEATHER_MEASURES]
+    + [T.StructField(m, T.StringType()) for m in WEATHER_MEASURES]
 )
 
 WEATHER_DAY = T.StructType([
     T.StructField("datetime", T.StringType()),
-    T.StructField("tempmax", T.DoubleType()),
-    T.StructField("tempmin", T.DoubleType()),
+    T.StructField("tempmax", T.StringType()),
+    T.StructField("tempmin", T.StringType()),
     T.StructField("description", T.StringType()),
     T.StructField("hours", T.ArrayType(WEATHER_HOUR)),
 ])
@@ -114,13 +116,13 @@ WEATHER_DAY = T.StructType([
 CORRUPT_RECORD = "_corrupt_record"
 
 WEATHER_PAYLOAD = T.StructType([
-    T.StructField("queryCost", T.LongType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
+    T.StructField("queryCost", T.StringType()),
+    T.StructField("latitude", T.StringType()),
+    T.StructField("longitude", T.StringType()),
     T.StructField("resolvedAddress", T.StringType()),
     T.StructField("address", T.StringType()),
     T.StructField("timezone", T.StringType()),
-    T.StructField("tzoffset", T.DoubleType()),
+    T.StructField("tzoffset", T.StringType()),
     T.StructField("days", T.ArrayType(WEATHER_DAY)),
     T.StructField(CORRUPT_RECORD, T.StringType()),
 ])

@@ -11,25 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridloom.functions.time import (combine_date_time, floor_hour,
                                      localize_wall_time, nan_to_null)
 from gridloom.operators.dedup import keep_last
 from gridloom.schemas import CORRUPT_RECORD, WEATHER_MEASURES, WEATHER_PAYLOAD
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-
-
 def parse_payloads(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed payload), ``valid`` and ``timezone``.
 
     ``valid`` is true when the payload is one well-formed JSON object with a
-    ``days`` array.
+    ``days`` array. It is read as the only element of an array, as text after
+    the object would otherwise go unnoticed.
     """
-    parsed = docs.withColumn("doc", F.from_json("payload", WEATHER_PAYLOAD, _JSON_OPTIONS))
-    valid = (F.col("doc").isNotNull()
-             & F.col(f"doc.{CORRUPT_RECORD}").isNull()
-             & F.col("doc.days").isNotNull())
+    elements = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(WEATHER_PAYLOAD))
+    parsed = (docs.withColumn("doc", elements)
+                  .withColumn("doc", F.when(F.size("doc") == 1, F.col("doc").getItem(0))))
+    valid = F.col("doc.days").isNotNull()
     return (parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
                   .withColumn("timezone", F.when(F.col("valid"), F.col("doc.timezone"))))
 
@@ -69,7 +68,7 @@ def payload_summary(docs: DataFrame) -> DataFrame:
 def invalid_payloads(docs: DataFrame) -> DataFrame:
     """Documents that cannot be used, with their ``doc_id`` and a reason."""
     parsed = parse_payloads(docs)
-    reason = (F.when(F.col(f"doc.{CORRUPT_RECORD}").isNotNull(), F.lit("malformed json"))
+    reason = (F.when(F.col("doc").isNull(), F.lit("malformed json"))
               .otherwise(F.lit("no days")))
     return (parsed.where(~F.col("valid"))
                   .select("doc_id", "station", "request_kind", "requested_utc",
@@ -97,22 +96,24 @@ def flatten_hours(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "station",
     return hours.select(
         *keep, "day_text",
         F.col("h.datetime").alias("hour_text"),
-        F.col("h.datetimeEpoch").alias("epoch"),
+        F.col("h.datetimeEpoch").try_cast("bigint").alias("epoch"),
         "timezone",
         wall.alias("wall"),
         floor_hour(localize_wall_time(wall, F.col("timezone"))).alias("date"),
-        *[nan_to_null(F.col(f"h.{m}")).alias(m) for m in WEATHER_MEASURES])
+        *[nan_to_null(F.col(f"h.{m}").try_cast("double")).alias(m) for m in WEATHER_MEASURES])
 
 
 def latest_requests(docs: DataFrame, as_of) -> DataFrame:
     """Per station and request kind, the document with the greatest
     ``requested_utc`` at or before ``as_of`` (ties: greatest ``doc_id``).
 
-    The choice reads only the small key columns; the payloads of the chosen
-    documents are fetched by a semi-join, so unchosen payloads never leave the
-    scan.
+    The choice reads only the small key columns. The payloads of the chosen
+    documents are fetched by a semi-join with those requested since the oldest
+    chosen one, so that older payloads never leave the scan.
     """
     keys = (docs.where(F.col("requested_utc") <= F.lit(as_of))
                 .select("station", "request_kind", "requested_utc", "doc_id"))
     chosen = keep_last(keys, ["station", "request_kind"], ["requested_utc", "doc_id"])
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    oldest = chosen.agg(F.min("requested_utc")).first()[0]
+    recent = docs.where(F.col("requested_utc").between(F.lit(oldest), F.lit(as_of)))
+    return recent.join(chosen.select("doc_id"), "doc_id", "left_semi")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridloom.plans.stores import (append_new_keys, merge_append, merge_replace, read_store,
                                    replace_from, rows_before_batch, upsert_latest)
 from gridloom.session import new_run_dir
@@ -84,3 +86,21 @@ def test_upsert_latest_never_lets_older_rows_win(spark):
     upsert_latest(spark, store, newer, ["area", "t"], ["published"], "t", f"{run}/s3")
     got = sorted((r.t, r.v) for r in read_store(spark, store, newer.schema).collect())
     assert [v for _, v in got] == [2.0, 3.0]
+
+
+def test_bounded_read_prunes_day_partitions_and_large_days_are_split(spark):
+    run = new_run_dir(spark, "test-pruning")
+    day = spark.range(200_000).selectExpr("cast(id as string) site_id", "timestamp'2024-11-12 05:00:00' date", "rand(1) v")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        merge_append(spark, f"{run}/past", day, f"{run}/st1")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    merge_append(spark, f"{run}/past", frame(spark, [("s", h(12), 1.0)]), f"{run}/st2")
+    everything = read_store(spark, f"{run}/past", day.schema)
+    assert everything.where("date < '2024-11-13'").select(F.input_file_name()).distinct().count() > 1
+    recent = read_store(spark, f"{run}/past", day.schema, since=h(8))
+    assert [r.site_id for r in recent.collect()] == ["s"] and everything.count() == 200_001
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "utc_day" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from gridloom.plans.feeds import weather_feed
-from gridloom.sources.weather import flatten_hours, invalid_payloads, payload_summary
+from gridloom.sources.weather import flatten_hours, invalid_payloads, latest_requests, payload_summary
 
 UTC = dt.timezone.utc
 DOCS = "doc_id bigint, station string, request_kind string, requested_utc timestamp, payload string"
@@ -83,3 +83,21 @@ def test_payload_files_read_with_declared_schema(spark):
     hours = flatten_hours(read.withColumn("doc_id", F.lit(1)).withColumn("station", F.lit("w"))
                           .withColumn("request_kind", F.lit("next7days")))
     assert hours.count() == 1
+
+
+def test_bad_measure_costs_only_itself_and_text_after_the_object_is_invalid(spark):
+    at = dt.datetime(2024, 11, 3, 12, tzinfo=UTC)
+    good = payload([{"datetime": "2024-11-04", "hours": [hour("00:00:00", 40.5)]}])
+    # Made-up damage: a measure given as words, and text or an object after the payload.
+    rows = [(1, "w", "yesterday", at, good.replace("40.5", '"n/a"')), (2, "w", "yesterday", at, good + " end"),
+            (3, "w", "yesterday", at, good + good), (4, "w", "yesterday", at, f"{good},{good}"), (5, "w", "yesterday", at, good)]
+    made = spark.createDataFrame(rows, DOCS)
+    assert {r.doc_id for r in payload_summary(made).where("valid").collect()} == {1, 5}
+    assert {r.doc_id: r.temp for r in flatten_hours(made).collect()} == {1: None, 5: 40.5}
+
+
+def test_payload_scan_is_limited_to_recent_requests(spark, small):
+    read = spark.read.parquet(f"{small}/weather_docs.parquet")
+    plan = latest_requests(read, dt.datetime(2024, 11, 12, tzinfo=UTC))._jdf.queryExecution().executedPlan().toString()
+    scan = next(x for x in plan.splitlines() if "FileScan" in x and "payload" in x.split("ReadSchema")[1])
+    assert "GreaterThanOrEqual(requested_utc" in scan
