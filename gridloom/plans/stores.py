@@ -14,7 +14,9 @@ Parquet table partitioned by ``utc_day`` (the UTC date of ``date``). The writers
 stage the batch once below the run folder (cutting its lineage, so an executor
 lost later never recomputes the feature joins), take every count from staged
 data before the store changes, and touch only the day partitions they must.
-Writers assume a single writer per store; a rerun repairs an interrupted one.
+Writers assume a single writer per store. Rerunning an interrupted merge repairs
+it, unless it stopped while it put rewritten days in place: their whole new
+content then lies in ``rewrite`` below the staging folder.
 """
 
 from __future__ import annotations
@@ -209,7 +211,7 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     if batch_rows == 0:
-        return dict(action="unchanged", batch_rows=0, new_rows=0,
+        return dict(action="replaced", batch_rows=0, new_rows=0,
                     total_rows=old.count(), first_date=None, last_date=None)
     # No stored row before the batch's first day is dropped or rewritten.
     stored, recent = old.count(), read_store(spark, store_path, staged.schema, since=lo)

@@ -13,7 +13,7 @@ micro-batch without losing or doubling rows:
   refresh per trigger (feature refresh).
 
 No watermark is set where late rows must still count: their state is bounded
-by the number of keys (series times hours), not by the stream's length.
+by the number of keys, series times hours, which grows as hours pass.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +33,10 @@ from gridloom.plans.stores import (merge_append, merge_replace, read_store,
                                    refresh_stores, upsert_latest)
 from gridloom.schemas import LOAD_FORECAST, RENEW_ACTUALS, RT_PRICES, WEATHER_DOCS
 from gridloom.sources.feeds import nan_as_null
-from gridloom.sources.prices import valid_realtime, with_interval_start
+from gridloom.sources.prices import realtime_market_rows, with_interval_start
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import flatten_hours, invalid_payloads
-from gridloom.streaming.sources import landed_stream, observed, run_available
+from gridloom.streaming.sources import landed_stream, run_available
 
 PRICE_KEYS = ["location", "hour"]
 
@@ -57,29 +58,39 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
 
     The aggregation state lives in the checkpoint; each micro-batch upserts
     the updated groups' full aggregates into ``store``, so late rows and
-    corrections of any age are folded in. Each batch's row and unparseable
-    row counts (the query's ``rt_parse`` observation) are appended to
-    ``<store>_parse_counts``.
+    corrections of any age are folded in. Rows whose time does not parse are
+    counted by file in the same state. As no file spans two batches, each batch
+    finds its own count there and writes it (see :func:`read_parse_counts`), and
+    a replayed batch writes the same count again.
     """
     parsed = with_interval_start(landed_stream(spark, source, RT_PRICES, files_per_batch))
-    parsed = parsed.observe(
-        "rt_parse", F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("interval_start").isNull()).alias("unparseable"))
-    sums = (valid_realtime(parsed)
-            .groupBy("location", floor_hour("interval_start").alias("hour"))
+    bad = F.col("interval_start").isNull()
+    sums = (realtime_market_rows(parsed)
+            .groupBy(F.when(~bad, F.col("location")).alias("location"),
+                     floor_hour("interval_start").alias("hour"),
+                     F.when(bad, F.input_file_name()).alias("bad_file"))
             .agg(F.sum("spp").alias("spp_sum"), F.count("spp").alias("spp_count"),
                  F.count(F.lit(1)).alias("n_rows")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, store, batch.withColumn("batch_id", F.lit(batch_id)),
-                      PRICE_KEYS, ["batch_id"], "hour", f"{store}_staging/{batch_id}")
-
-    query = _foreach(sums, merge, checkpoint, mode="update")
-    counts = observed(query, "rt_parse")
-    if counts:
-        (spark.createDataFrame(counts, "batch_id bigint, rows bigint, unparseable bigint")
-         .coalesce(1).write.mode("append").parquet(f"{store}_parse_counts"))
-    return query
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            hours = batch.where("bad_file is null").drop("bad_file")
+            upsert_latest(spark, store, hours.withColumn("batch_id", F.lit(batch_id)),
+                          PRICE_KEYS, ["batch_id"], "hour", f"{store}_staging/{batch_id}")
+            (batch.where("bad_file is not null")
+             .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("unparseable"))
+             .write.mode("overwrite").parquet(f"{store}_parse_counts/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return _foreach(sums, merge, checkpoint, mode="update")
+
+
+def read_parse_counts(spark: SparkSession, store: str) -> DataFrame:
+    """``batch_id, unparseable``: rows of each micro-batch without a valid time."""
+    return (spark.read.schema("unparseable bigint, batch_id bigint")
+            .parquet(f"{store}_parse_counts").select("batch_id", "unparseable"))
 
 
 def read_hourly_prices(spark: SparkSession, store: str) -> DataFrame:

@@ -25,15 +25,3 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def observed(query: StreamingQuery, name: str) -> list[dict]:
-    """Per micro-batch values of the observation ``name``."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress["observedMetrics"] or {}
-        row = metrics.get(name)
-        if row is not None:
-            values = row.asDict() if hasattr(row, "asDict") else dict(row)
-            out.append({"batch_id": progress["batchId"], **values})
-    return out

@@ -71,7 +71,7 @@ def test_replace_writer_rewrites_days_removes_emptied_and_skips_empty_batch(spar
     again = merge_replace(spark, store, new, f"{run}/st3")
     assert values(read_store(spark, store, old.schema)) == got and again["action"] == "replaced"
     empty = merge_replace(spark, store, new.where("false"), f"{run}/st4")
-    assert empty["action"] == "unchanged"
+    assert (empty["action"], empty["batch_rows"]) == ("replaced", 0)
     assert values(read_store(spark, store, old.schema)) == got
 
 
