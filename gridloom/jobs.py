@@ -119,9 +119,9 @@ def ingest_realtime_prices(spark: SparkSession, folder: str) -> DataFrame:
     and return the landed rows."""
     t = _tables(spark, folder)
     run = new_run_dir(spark, "ingest-realtime")
-    quarantined = prices.ingest_realtime(t.rt_prices(), f"{run}/rows", f"{run}/quarantine")
+    quarantined = prices.ingest_realtime(t.rt_prices(), f"{run}/rows")
     log.info("real-time ingest quarantined %d rows", quarantined)
-    return (spark.read.parquet(f"{run}/rows")
+    return (prices.landed_rows(spark, f"{run}/rows")
             .select("interval_start", "location", "location_type", "hub", "spp"))
 
 
@@ -132,7 +132,8 @@ def ingest_day_ahead_prices(spark: SparkSession, folder: str, as_of=AS_OF) -> Da
 
 def latest_day_ahead(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Per location, the day-ahead prices of its newest delivery day."""
-    da = prices.day_ahead_rows(_tables(spark, folder).da_prices(), as_of)
+    raw = _tables(spark, folder).da_prices()
+    da = prices.day_ahead_rows(raw, as_of, prices.first_day_needed(raw, as_of))
     return prices.latest_delivery_day(da).select(
         "location", "delivery_date", F.col("interval_start").alias("date"),
         F.col("spp").alias("lmp"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.time import MARKET_TZ, local_date
@@ -84,18 +84,17 @@ def congestion_spread(rows: DataFrame) -> DataFrame:
     trading hub, where congestion separates a node from its hub.
 
     ``rows`` are parsed real-time rows (``interval_start, location, hub,
-    spp``). Hourly means are taken per ``(location, hub)``, and each is joined
-    on ``(hub, hour)`` to the hub's own series (the rows whose location is the
-    hub). The hub side holds one row per hub and hour, so the join stays
-    balanced however many nodes a hot hub has. Rows without a hub are left
-    out. Output: ``location, hub, hour, node_mean, hub_mean, spread``.
+    spp``), read once. Hourly means are taken per ``(location, hub)``; a window
+    over ``(hub, hour)`` hands each the mean of the hub's own series (the rows
+    whose location is the hub). A window holds one row per node, however many
+    prices a hot hub has. Hours without a hub series and rows without a hub are
+    left out. Output: ``location, hub, hour, node_mean, hub_mean, spread``.
     """
     hourly = (rows.where(F.col("hub").isNotNull() & F.col("interval_start").isNotNull())
               .groupBy("location", "hub", F.date_trunc("HOUR", "interval_start").alias("hour"))
               .agg(F.avg("spp").alias("node_mean")))
-    hubs = (hourly.where(F.col("location") == F.col("hub"))
-            .select("hub", "hour", F.col("node_mean").alias("hub_mean")))
-    nodes = hourly.where(F.col("location") != F.col("hub"))
-    return (nodes.join(hubs, ["hub", "hour"])
-                 .select("location", "hub", "hour", "node_mean", "hub_mean",
-                         (F.col("node_mean") - F.col("hub_mean")).alias("spread")))
+    of_hub = F.max(F.when(F.col("location") == F.col("hub"), F.struct("node_mean")))
+    return (hourly.withColumn("_hub", of_hub.over(Window.partitionBy("hub", "hour")))
+            .where((F.col("location") != F.col("hub")) & F.col("_hub").isNotNull())
+            .select("location", "hub", "hour", "node_mean", F.col("_hub.node_mean").alias("hub_mean"),
+                    (F.col("node_mean") - F.col("_hub.node_mean")).alias("spread")))

@@ -23,7 +23,7 @@ from gridloom.operators.series import (drop_incomplete, hourly_mean, label_past,
                                        priority_union, union_by_name)
 from gridloom.schemas import WEATHER_MEASURES
 from gridloom.sources.feeds import latest_by_publication, nan_as_null
-from gridloom.sources.prices import (day_ahead_rows, latest_delivery_day,
+from gridloom.sources.prices import (day_ahead_rows, first_day_needed, latest_delivery_day,
                                      text_day_prefilter, valid_realtime,
                                      with_interval_start)
 from gridloom.sources.weather import flatten_hours, latest_requests
@@ -104,7 +104,7 @@ def price_curve(rt_raw: DataFrame, da_raw: DataFrame, as_of: dt.datetime,
     """
     today = local_day(as_of, tz)
     realtime = realtime_hourly(rt_raw, as_of, tz, observation)
-    published = day_ahead_rows(da_raw, as_of)
+    published = day_ahead_rows(da_raw, as_of, first_day_needed(da_raw, as_of, today))
 
     def hourly(df):
         return df.select("location", floor_hour("interval_start").alias("date"),

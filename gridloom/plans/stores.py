@@ -14,9 +14,13 @@ Parquet table partitioned by ``utc_day`` (the UTC date of ``date``). The writers
 stage the batch once below the run folder (cutting its lineage, so an executor
 lost later never recomputes the feature joins), take every count from staged
 data before the store changes, and touch only the day partitions they must.
-Writers assume a single writer per store. Rerunning an interrupted merge repairs
-it, unless it stopped while it put rewritten days in place: their whole new
-content then lies in ``rewrite`` below the staging folder.
+Writers assume a single writer per store.
+
+Days are replaced in two steps: their whole new content is staged below
+``_merges`` in the store, which readers skip, and then overwrites them. If a
+merge stops in between, the next one first puts the staged days in place (see
+:func:`finish_merges`), so no stored row is lost. Staged folders marked
+``_DONE`` are no longer needed; the library leaves their removal to you.
 """
 
 from __future__ import annotations
@@ -32,12 +36,14 @@ from pyspark.sql import types as T
 
 from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.plans.features import build_feeds, feature_table_forecast, feature_table_past
-from gridloom.session import has_data_files, remove_partition_dirs
+from gridloom.session import has_data_files, mark, marked, path_exists
 from gridloom.sources.tables import Tables
 
 KEYS = ["site_id", "date"]
 SERIES = ["site_id"]
 PARTITION = "utc_day"
+MERGES = "_merges"
+DAY_MARK = "_day_mark"  # set on rows that only stand for a replaced day
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("as_of", T.TimestampType()),
@@ -102,10 +108,11 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     With ``since`` or ``until``, only the day partitions from that time's day on,
     or up to it, are read; their other hours are included.
     """
-    if not has_data_files(spark, path):
+    if not path_exists(spark, path):
         return None
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
-    rows = spark.read.schema(full).parquet(path)
+    full = T.StructType([*schema.fields, T.StructField(DAY_MARK, T.BooleanType()),
+                         T.StructField(PARTITION, T.DateType())])
+    rows = spark.read.schema(full).parquet(path).where(F.col(DAY_MARK).isNull()).drop(DAY_MARK)
     if since is not None:
         rows = rows.where(F.col(PARTITION) >= F.to_date(F.lit(since)))
     if until is not None:
@@ -113,51 +120,67 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     return rows.drop(PARTITION)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and read it back: later steps read the
-    staged files instead of recomputing the plan."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _observed(df: DataFrame, t: str, days: bool = False) -> tuple[DataFrame, Observation]:
-    """``df`` with its row count and time range (and, with ``days``, the set
-    of day partitions it touches) observed by the action that writes it."""
+def _observed(df: DataFrame, t: str) -> tuple[DataFrame, Observation]:
+    """``df`` with its row count and time range observed by the action that
+    writes it."""
     seen = Observation()
-    metrics = [F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")]
-    if days:
-        metrics.append(F.collect_set(F.to_date(F.col(t))).alias("days"))
-    return df.observe(seen, *metrics), seen
+    return df.observe(seen, F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")), seen
 
 
-def _metrics(seen: Observation, written: DataFrame, t: str, days: bool = False) -> dict:
+def _metrics(seen: Observation, written: DataFrame, t: str) -> dict:
     """The observed metrics, or, when adaptive execution replaced an empty
     input by an empty relation and nothing was observed, the same aggregate
     over the written rows."""
     try:
         return seen.get
     except Exception:
-        metrics = [F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")]
-        if days:
-            metrics.append(F.collect_set(F.to_date(F.col(t))).alias("days"))
-        return written.agg(*metrics).first().asDict()
+        return written.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"),
+                           F.max(t).alias("hi")).first().asDict()
 
 
-def stage_observed(df: DataFrame, path: str, t: str, days: bool = False
-                   ) -> tuple[DataFrame, dict]:
-    """:func:`stage` that also returns the written rows' count and time range,
+def stage_observed(df: DataFrame, path: str, t: str) -> tuple[DataFrame, dict]:
+    """Write ``df`` once to ``path`` and read it back, so that later steps don't
+    recompute its plan. Also returns the written rows' count and time range,
     taken while writing rather than by another pass."""
-    observed, seen = _observed(df, t, days)
+    observed, seen = _observed(df, t)
     observed.write.mode("overwrite").parquet(path)
     staged = df.sparkSession.read.schema(df.schema).parquet(path)
-    return staged, _metrics(seen, staged, t, days)
+    return staged, _metrics(seen, staged, t)
 
 
-def _write_partitioned(df: DataFrame, path: str, t: str, mode: str) -> None:
+def _write_days(rows: DataFrame, path: str, mode: str) -> None:
     # Rows gather by day, and adaptive execution splits a large day among tasks.
-    (_with_day(df, t).hint("rebalance", F.col(PARTITION)).write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION).parquet(path))
+    (rows.hint("rebalance", F.col(PARTITION)).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+
+
+def stage_days(rows: DataFrame, days: Sequence[dt.date], store_path: str, t: str) -> tuple[str, int]:
+    """Stage ``rows`` as the whole new content of ``days``, out of readers' sight.
+
+    Each day also gets a marked row, so that putting the days in place replaces
+    those that are left empty too. Returns the staged folder and the row count.
+    """
+    spark = rows.sparkSession
+    marks = spark.createDataFrame([(day, True) for day in days], f"{PARTITION} date, {DAY_MARK} boolean")
+    observed, seen = _observed(rows, t)
+    path = f"{store_path}/{MERGES}/{uuid.uuid4().hex}"
+    _with_day(observed, t).unionByName(marks, allowMissingColumns=True).write.parquet(path)
+    mark(spark, path, "_READY")
+    return path, int(_metrics(seen, spark.read.parquet(path).where(F.col(DAY_MARK).isNull()), t)["n"])
+
+
+def put_days(spark: SparkSession, store_path: str, staged: str) -> None:
+    """Replace the store's days that the folder ``staged`` holds; repeatable."""
+    _write_days(spark.read.parquet(staged), store_path, "overwrite")
+    mark(spark, staged, "_DONE")
+
+
+def finish_merges(spark: SparkSession, store_path: str) -> None:
+    """Put days in place that a merge staged in full before it was interrupted."""
+    merges = f"{store_path}/{MERGES}"
+    for staged in sorted(marked(spark, merges, "_READY") - marked(spark, merges, "_DONE")):
+        put_days(spark, store_path, staged)
 
 
 def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging: str,
@@ -173,15 +196,14 @@ def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging
     batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
     old = read_store(spark, store_path, staged.schema)
     if old is None:
-        if batch_rows:
-            _write_partitioned(staged, store_path, t, "overwrite")
+        _write_days(_with_day(staged, t), store_path, "append")
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     stored = old.count()
     same_days = read_store(spark, store_path, staged.schema, lo, hi) if batch_rows else old
     unseen = staged.join(same_days.select(*keys), list(keys), "left_anti")
     fresh, seen = _observed(unseen, t)
-    _write_partitioned(fresh, store_path, t, "append")
+    _write_days(_with_day(fresh, t), store_path, "append")
     try:
         new_rows = int(seen.get["n"])
     except Exception:
@@ -197,17 +219,17 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
 
     Only the day partitions that hold a dropped stored row or a batch row are
     rewritten (dynamic partition overwrite, every surviving row of those days
-    kept, other series included); affected days left empty are removed. An
-    empty batch is a no-op. The new content of the affected days is staged
-    first, so the store is never read while it is overwritten, and every count
-    is taken before the store changes. Returns the audit fields.
+    kept, other series included). An empty batch is a no-op. The new content of
+    the affected days is staged first, so the store is never read while it is
+    overwritten, and every count is taken before the store changes. Returns the
+    audit fields.
     """
+    finish_merges(spark, store_path)
     staged, stats = stage_observed(one_per_key(batch, keys), f"{staging}/batch", t)
     batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
     old = read_store(spark, store_path, staged.schema)
     if old is None:
-        if batch_rows:
-            _write_partitioned(staged, store_path, t, "overwrite")
+        _write_days(_with_day(staged, t), store_path, "append")
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     if batch_rows == 0:
@@ -225,28 +247,25 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     affected_lit = [F.lit(d) for d in affected]
     kept_in_affected = (_with_day(flagged.where(~F.col("_drop")).drop("_drop"), t)
                         .where(F.col(PARTITION).isin(affected_lit)).drop(PARTITION))
-    rewrite, written = stage_observed(kept_in_affected.unionByName(staged),
-                                      f"{staging}/rewrite", t, days=True)
+    rewrite, n_rewritten = stage_days(kept_in_affected.unionByName(staged), affected, store_path, t)
     replaced = _with_day(recent, t).where(F.col(PARTITION).isin(affected_lit)).count()
-    total = stored - replaced + int(written["n"])
-    _write_partitioned(rewrite, store_path, t, "overwrite")
-    rewritten_days = set(written["days"])
-    emptied = [d.isoformat() for d in affected if d not in rewritten_days]
-    remove_partition_dirs(spark, store_path, PARTITION, emptied)
+    total = stored - replaced + n_rewritten
+    put_days(spark, store_path, rewrite)
     return dict(action="replaced", batch_rows=batch_rows, new_rows=batch_rows,
                 total_rows=total, first_date=lo, last_date=hi)
 
 
 def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str], t: str, staging: str) -> int:
+                  order: Sequence[str], t: str) -> int:
     """Keyed upsert: per key the row with the greatest ``order`` wins, among
     the stored row and the batch rows. Idempotent, so a replayed batch
     changes nothing; an older row arriving late never replaces a newer one.
 
     Only day partitions from the batch's first day to its last are read, and
-    only those it has rows of rewritten; the batch is persisted while it is used twice (a micro-batch, for instance).
-    Returns the number of batch rows.
+    only those it has rows of rewritten; the batch is persisted while it is used
+    twice (a micro-batch, for instance). Returns the number of batch rows.
     """
+    finish_merges(spark, store_path)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r[PARTITION] for r in _with_day(batch, t).select(PARTITION).distinct().collect()]
@@ -258,8 +277,7 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys:
             in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))
                        .drop(PARTITION))
             merged = in_days.unionByName(batch)
-        rewrite = stage(keep_last(merged, keys, order), f"{staging}/rewrite")
-        _write_partitioned(rewrite, store_path, t, "overwrite")
+        put_days(spark, store_path, stage_days(keep_last(merged, keys, order), days, store_path, t)[0])
         return batch.count()
     finally:
         batch.unpersist()

@@ -17,6 +17,18 @@ RT_PRICES = T.StructType([
     T.StructField("spp", T.DoubleType()),
 ])
 
+# Real-time rows as ingested: ``raw`` and ``reason`` are set on quarantined rows.
+RT_LANDED = T.StructType([
+    T.StructField("raw", RT_PRICES),
+    T.StructField("reason", T.StringType()),
+    T.StructField("interval_start", T.TimestampType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("location_type", T.StringType()),
+    T.StructField("hub", T.StringType()),
+    T.StructField("spp", T.DoubleType()),
+    T.StructField("market_day", T.DateType()),
+])
+
 DA_PRICES = T.StructType([
     T.StructField("time", T.StringType()),
     T.StructField("location", T.StringType()),

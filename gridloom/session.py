@@ -127,14 +127,13 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_partition_dirs(spark: SparkSession, table_path: str, column: str,
-                          values: list[str]) -> None:
-    """Delete ``column=value`` partition folders of a table this library writes.
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file ``name`` into ``folder``."""
+    fs, path = _fs(spark, f"{folder}/{name}")
+    fs.create(path, True).close()
 
-    Used by the replace merge to drop day partitions it emptied; it never
-    removes the table folder itself.
-    """
-    for value in values:
-        fs, hpath = _fs(spark, f"{table_path}/{column}={value}")
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+
+def marked(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The folders directly below ``folder`` that hold a file ``name``."""
+    fs, pattern = _fs(spark, f"{folder}/*/{name}")
+    return {found.getPath().getParent().toString() for found in fs.globStatus(pattern) or ()}

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.time import (MARKET_TZ, local_date, nan_to_null,
                                      parse_offset_timestamp)
 from gridloom.operators.dedup import keep_last
+from gridloom.schemas import RT_LANDED
 
 REALTIME_MARKET = "real_time_15_min"
 DAY_AHEAD_MARKET = "day_ahead_hourly"
@@ -69,12 +70,15 @@ def realtime_market_rows(parsed: DataFrame) -> DataFrame:
                     "hub", nan_to_null("spp").alias("spp")))
 
 
+def _quarantine_reason() -> Column:
+    """Why a row with its ``interval_start`` is not a valid real-time row, or null."""
+    return (F.when(F.col("interval_start").isNull(), F.lit("unparseable time"))
+            .when(F.coalesce(_folded("market") != REALTIME_MARKET, F.lit(True)), F.lit("unexpected market")))
+
+
 def realtime_quarantine(raw: DataFrame) -> DataFrame:
     """Rows kept out of :func:`realtime_rows`, with their raw values and why."""
-    parsed = with_interval_start(raw)
-    reason = (F.when(F.col("interval_start").isNull(), F.lit("unparseable time"))
-              .when(_folded("market") != REALTIME_MARKET, F.lit("unexpected market")))
-    return (parsed.withColumn("reason", reason)
+    return (with_interval_start(raw).withColumn("reason", _quarantine_reason())
                   .where(F.col("reason").isNotNull())
                   .drop("interval_start"))
 
@@ -87,24 +91,47 @@ def realtime_window(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
                       & (F.col("interval_start") < F.lit(end)))
 
 
-def ingest_realtime(raw: DataFrame, out_path: str, quarantine_path: str,
-                    tz: str = MARKET_TZ) -> int:
-    """Land valid real-time rows partitioned by market-local day and the
-    rest in a quarantine table. Returns the number of quarantined rows.
-
-    There is no shuffle before the write: landed files arrive roughly in time
-    order, so each input split already covers few days, and a day is never
-    funnelled into one task however large it is.
-    """
-    rows = realtime_rows(raw).withColumn("market_day", local_date("interval_start", tz))
-    rows.write.mode("overwrite").partitionBy("market_day").parquet(out_path)
-    quarantine = realtime_quarantine(raw)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    spark = raw.sparkSession
-    return spark.read.parquet(quarantine_path).count()
+def ingest_realtime(raw: DataFrame, out_path: str, tz: str = MARKET_TZ) -> int:
+    """Land a real-time feed as a new table, parsing it once.
 
+    Valid rows are partitioned by market-local day. Rows kept out of them go to
+    the partition without a day, with their raw values and a reason. Read the two
+    with :func:`landed_rows` and :func:`landed_quarantine`. Returns the number of
+    quarantined rows, counted by the write.
 
-def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | None = None,
+    Rows gather by day before the write, so the files of a day don't multiply
+    with the input's splits; adaptive execution divides a large day among tasks.
+    """
+    reason = _quarantine_reason()
+    rows = (with_interval_start(raw)
+            .select(F.struct(*raw.columns).alias("raw"), reason.alias("reason"), "interval_start", "location",
+                    _folded("location_type").alias("location_type"), "hub", nan_to_null("spp").alias("spp")))
+    valid = F.col("reason").isNull()
+    seen = Observation()
+    (rows.observe(seen, F.count("reason").alias("quarantined"))
+         .withColumn("raw", F.when(~valid, F.col("raw")))
+         .withColumn("market_day", F.when(valid, local_date("interval_start", tz)))
+         .hint("rebalance", F.col("market_day"))
+         .write.partitionBy("market_day").parquet(out_path))
+    try:
+        return seen.get["quarantined"]
+    except Exception:  # An empty input may be planned away, and nothing observed.
+        return landed_quarantine(raw.sparkSession, out_path).count()
+
+
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The valid rows of a table written by :func:`ingest_realtime`."""
+    table = spark.read.schema(RT_LANDED).parquet(path)
+    return table.where(F.col("market_day").isNotNull()).drop("raw", "reason")
+
+
+def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a table written by :func:`ingest_realtime`."""
+    table = spark.read.schema(RT_LANDED).parquet(path)
+    return table.where(F.col("market_day").isNull()).select("raw.*", "reason")
+
+
+def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | Column | None = None,
                    delivery_to: dt.date | None = None) -> DataFrame:
     """Day-ahead rows published by ``as_of``, one per location and hour.
 
@@ -126,6 +153,15 @@ def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | None = N
     return keep_last(parsed, ["location", "interval_start"], ["publish_time_utc"])
 
 
+def first_day_needed(raw: DataFrame, as_of, day: dt.date | None = None) -> Column:
+    """The earliest delivery day that holds a location's newest one, or ``day``
+    if that is earlier: a scalar subquery, which Spark runs before the scan it
+    bounds. It reads no prices and groups by location only."""
+    usable = with_interval_start(raw.where(F.col("publish_time_utc") <= F.lit(as_of))).where("interval_start is not null")
+    newest = usable.groupBy("location").agg(F.max("delivery_date").alias("newest"))
+    return newest.agg(F.least(F.min("newest"), F.lit(day).cast("date"))).scalar()
+
+
 def latest_delivery_day(day_ahead: DataFrame) -> DataFrame:
     """Per location, the rows of its most recent delivery day.
 

@@ -77,7 +77,7 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
         try:
             hours = batch.where("bad_file is null").drop("bad_file")
             upsert_latest(spark, store, hours.withColumn("batch_id", F.lit(batch_id)),
-                          PRICE_KEYS, ["batch_id"], "hour", f"{store}_staging/{batch_id}")
+                          PRICE_KEYS, ["batch_id"], "hour")
             (batch.where("bad_file is not null")
              .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("unparseable"))
              .write.mode("overwrite").parquet(f"{store}_parse_counts/batch_id={batch_id}"))
@@ -119,7 +119,7 @@ def latest_publication_stream(spark: SparkSession, source: str, store: str, chec
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = keep_last(nan_as_null(batch.select(*columns)), keys, [published])
-        upsert_latest(spark, store, rows, keys, [published], t, f"{store}_staging/{batch_id}")
+        upsert_latest(spark, store, rows, keys, [published], t)
 
     return _foreach(landed_stream(spark, source, schema, files_per_batch), merge, checkpoint)
 

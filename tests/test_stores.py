@@ -6,6 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from gridloom.plans import stores
 from gridloom.plans.stores import (append_new_keys, merge_append, merge_replace, read_store,
                                    replace_from, rows_before_batch, upsert_latest)
 from gridloom.session import new_run_dir
@@ -75,15 +78,49 @@ def test_replace_writer_rewrites_days_removes_emptied_and_skips_empty_batch(spar
     assert values(read_store(spark, store, old.schema)) == got
 
 
+def test_merge_stopped_while_replacing_days_loses_no_rows(spark, monkeypatch):
+    run = new_run_dir(spark, "test-interrupted")
+    store = f"{run}/forecast"
+    old = frame(spark, [("s", h(i), float(i)) for i in range(1, 9)] + [("t", h(1), 9.0), ("t", h(8), 8.5)])
+    new = frame(spark, [("s", h(2), 20.0)])
+    merge_replace(spark, store, old, f"{run}/st1")
+    expected = values(replace_from(old, new))
+
+    def stop_halfway(spark, store_path, staged):
+        # Leaves the replaced days without the rows that must survive.
+        days = spark.read.parquet(staged).where(f"{stores.DAY_MARK} is not null")
+        stores._write_days(days, store_path, "overwrite")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stores, "put_days", stop_halfway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_replace(spark, store, new, f"{run}/st2")
+    assert values(read_store(spark, store, old.schema)) != expected
+    merge_replace(spark, store, new.where("false"), f"{run}/st3")
+    assert values(read_store(spark, store, old.schema)) == expected
+
+
+def test_empty_first_batch_creates_the_store_once(spark):
+    run = new_run_dir(spark, "test-empty")
+    rows = frame(spark, [("s", h(1), 1.0)])
+    for merge, then in ((merge_append, "appended"), (merge_replace, "replaced")):
+        store = f"{run}/{then}"
+        assert merge(spark, store, rows.where("false"), f"{store}-1")["action"] == "created"
+        assert read_store(spark, store, rows.schema).count() == 0
+        fields = merge(spark, store, rows, f"{store}-2")
+        assert (fields["action"], fields["new_rows"], fields["total_rows"]) == (then, 1, 1)
+
+
 def test_upsert_latest_never_lets_older_rows_win(spark):
     run = new_run_dir(spark, "test-upsert")
     store = f"{run}/latest"
     schema = "area string, t timestamp, published timestamp, v double"
     newer = spark.createDataFrame([("a", h(1), h(0), 2.0), ("a", h(2), h(0), 3.0)], schema)
     older = spark.createDataFrame([("a", h(1), h(-1), 1.0)], schema)
-    upsert_latest(spark, store, newer, ["area", "t"], ["published"], "t", f"{run}/s1")
-    upsert_latest(spark, store, older, ["area", "t"], ["published"], "t", f"{run}/s2")
-    upsert_latest(spark, store, newer, ["area", "t"], ["published"], "t", f"{run}/s3")
+    upsert_latest(spark, store, newer, ["area", "t"], ["published"], "t")
+    upsert_latest(spark, store, older, ["area", "t"], ["published"], "t")
+    upsert_latest(spark, store, newer, ["area", "t"], ["published"], "t")
     got = sorted((r.t, r.v) for r in read_store(spark, store, newer.schema).collect())
     assert [v for _, v in got] == [2.0, 3.0]
 
