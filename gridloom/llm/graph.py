@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridloom.llm.frames import stage
@@ -17,6 +17,11 @@ def _towards_least(links: DataFrame, keep_self: bool) -> DataFrame:
     return moved.union(least.where("a != least").select("a", F.col("least").alias("b"))) if keep_self else moved
 
 
+def _digest(links: DataFrame) -> Row:
+    """A number of links and a checksum that tell one set of links from another."""
+    return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label every linked node with the least node of its component.
 
@@ -28,12 +33,12 @@ def components(links: DataFrame) -> DataFrame:
     of links never grows. Each step is written to the shared folder.
     """
     links = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    before = _digest(links)
     while True:
         both = links.union(links.select("b", "a"))
         larger = _towards_least(both, keep_self=False)
         links = stage(_towards_least(larger, keep_self=True).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _digest(links)
         if now == before:
             roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
