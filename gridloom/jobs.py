@@ -65,12 +65,16 @@ def price_curve(spark: SparkSession, folder: str, as_of=AS_OF,
                 observation: Observation | None = None) -> DataFrame:
     """Best available hourly price per location, split at ``as_of``.
 
-    Real-time rows whose time does not parse are skipped and counted, over the
-    whole feed, in the field ``unparseable`` of ``observation``; pass your own
-    and read it once the result is computed."""
+    Real-time rows whose time does not parse are skipped and counted over the
+    whole feed. The count goes to the log, from a query on the times alone, so
+    that the prices are read for the days needed only. With an ``observation``,
+    its field ``unparseable`` receives the count once the result is computed."""
     t = _tables(spark, folder)
+    if observation is None:
+        times = prices.with_interval_start(t.rt_prices().select("time"))
+        log.info("real-time prices skipped for their time: %d", times.where("interval_start is null").count())
     return feed_plans.price_curve(t.rt_prices(), t.da_prices(), as_of,
-                                  observation=observation or Observation("realtime_parse"))
+                                  observation=observation)
 
 
 def renewables_actuals(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

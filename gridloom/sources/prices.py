@@ -131,7 +131,7 @@ def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return table.where(F.col("market_day").isNull()).select("raw.*", "reason")
 
 
-def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | Column | None = None,
+def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | None = None,
                    delivery_to: dt.date | None = None) -> DataFrame:
     """Day-ahead rows published by ``as_of``, one per location and hour.
 
@@ -153,13 +153,13 @@ def day_ahead_rows(raw: DataFrame, as_of=None, delivery_from: dt.date | Column |
     return keep_last(parsed, ["location", "interval_start"], ["publish_time_utc"])
 
 
-def first_day_needed(raw: DataFrame, as_of, day: dt.date | None = None) -> Column:
+def first_day_needed(raw: DataFrame, as_of, day: dt.date | None = None) -> dt.date | None:
     """The earliest delivery day that holds a location's newest one, or ``day``
-    if that is earlier: a scalar subquery, which Spark runs before the scan it
-    bounds. It reads no prices and groups by location only."""
+    if that is earlier. Runs a query at once, so that the day bounds later scans
+    as a plain value; it reads no prices and groups by location only."""
     usable = with_interval_start(raw.where(F.col("publish_time_utc") <= F.lit(as_of))).where("interval_start is not null")
     newest = usable.groupBy("location").agg(F.max("delivery_date").alias("newest"))
-    return newest.agg(F.least(F.min("newest"), F.lit(day).cast("date"))).scalar()
+    return newest.agg(F.least(F.min("newest"), F.lit(day).cast("date"))).first()[0]
 
 
 def latest_delivery_day(day_ahead: DataFrame) -> DataFrame:

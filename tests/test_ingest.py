@@ -51,5 +51,7 @@ def test_ingest_of_an_empty_feed(spark, small):
 
 
 def test_day_ahead_scan_is_bounded_by_delivery_day(spark, small):
-    plan = jobs.latest_day_ahead(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(delivery_date" in plan or "delivery_date#" in plan and ">= Subquery" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    for job in (jobs.latest_day_ahead, jobs.price_curve):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(delivery_date," in plan
