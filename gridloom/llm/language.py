@@ -25,6 +25,9 @@ UNKNOWN = "und"
 #: Longer words are read as several words of so many bytes.
 LONGEST = 60
 SMOOTHING = 0.1
+#: Words less likely than this in some language are computed again in logs, as
+#: what was lost to the smallest float could matter.
+TINY = 1e-280
 SAMPLE = 20_000
 BREAKS = IS_SPACE.copy()
 BREAKS[[b for b in range(128) if not chr(b).isalpha()]] = True
@@ -97,19 +100,46 @@ def forward(lattice, nodes: np.ndarray, heads: np.ndarray, chances: np.ndarray)
     return reached
 
 
+def forward_logs(lattice, nodes: np.ndarray, heads: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """As :func:`forward`, but from logs to logs, which no word is too unlikely for."""
+    reached = np.full((nodes, logs.shape[1]), -np.inf)
+    reached[heads] = 0
+    for (_, length), (node, piece) in lattice.items():
+        reached[node] = np.logaddexp(reached[node], reached[node - length] + logs[piece])
+    return reached
+
+
+def word_logs(pieces: Pieces, words: np.ndarray, edges: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The log probability of each word in each language."""
+    def reach(step, words, edges, numbers):
+        n = len(edges) - 1
+        return step(pieces.lattice(words, edges), len(words) + n, edges[:-1] + np.arange(n), numbers)[edges[1:] + np.arange(n)]
+
+    reached = reach(forward, words, edges, chances)
+    logs = np.log(np.maximum(reached, TINY))
+    low = np.flatnonzero((reached < TINY).any(axis=1))
+    if len(low):
+        sizes = np.diff(edges)[low]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        source = np.arange(ends[-1]) + np.repeat(edges[low] - ends[:-1], sizes)
+        logs[low] = reach(forward_logs, words[source], ends, np.log(chances))
+    return logs
+
+
 def expected_uses(pieces: Pieces, words: list[bytes], times: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece in words that occur ``times``."""
     edges = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
     lattice = pieces.lattice(np.frombuffer(b"".join(words), np.uint8), edges)
     heads, tails = edges[:-1] + np.arange(len(words)), edges[1:] + np.arange(len(words))
-    before = forward(lattice, int(edges[-1]) + len(words), heads, chances[:, None])[:, 0]
-    after = np.zeros(len(before))
-    after[tails] = times / before[tails]
+    logs = np.log(chances)
+    before = forward_logs(lattice, int(edges[-1]) + len(words), heads, logs[:, None])[:, 0]
+    after = np.full(len(before), -np.inf)
+    after[tails] = np.log(times) - before[tails]
     uses = np.zeros(pieces.count)
     for (_, length), (node, piece) in reversed(lattice.items()):
-        onward = chances[piece] * after[node]
-        uses += np.bincount(piece, before[node - length] * onward, pieces.count)
-        after[node - length] += onward
+        onward = logs[piece] + after[node]
+        uses += np.bincount(piece, np.exp(before[node - length] + onward), pieces.count)
+        after[node - length] = np.logaddexp(after[node - length], onward)
     return uses
 
 
@@ -184,10 +214,7 @@ def identify(docs: DataFrame, vocabulary: str, languages: list[str], chances: np
         texts = batch.column("text_")
         data, rows = flat(texts)
         words, edges, which, first = distinct_words(data, rows)
-        n = len(edges) - 1
-        heads, tails = edges[:-1] + np.arange(n), edges[1:] + np.arange(n)
-        reached = forward(pieces.lattice(words, edges), len(words) + n, heads, chances)[tails]
-        logs = np.log(reached)
+        logs = word_logs(pieces, words, edges, chances)
         totals = np.stack([per_row(logs[:, k][which], first) for k in range(len(languages))], axis=1) if languages else np.zeros((len(texts), 1))
         best = totals.argmax(axis=1)
         score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)

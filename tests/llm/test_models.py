@@ -100,6 +100,23 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(odd[i] == ("und", 0.0) for i in range(3)) and odd[3][0] in languages and odd[4][0] == "aa"
 
 
+def test_long_words_of_rare_characters_leave_other_texts_alone(spark):
+    # Made-up texts: lines of characters that no labelled text has, or only one.
+    odd = ["─│┌┐└┘├┤┬┴┼═║╒╓╔╕╖╗╘" * 3, "აბგდევზთიკლმნოპჟრსტუფქღყშჩცძწჭხჯჰ" * 2]
+    known = [(i, "the thing shall " * 2000, "aa") for i in range(4)] + [(i, "que los niños " * 2000, "bb") for i in range(4)]
+    later = [(10, odd[0], None), (11, odd[1], None), (12, "the thing", None), (13, "los niños", None)]
+    for more in ([], [(4, odd[0], "bb"), (5, odd[1], "aa")]):
+        labelled = spark.createDataFrame(known + more, "doc_id long, text string, lang string")
+        languages, chances = learn_languages(labelled, RANKS)
+        assert languages == ["aa", "bb"] and np.isfinite(chances).all() and np.allclose(chances.sum(axis=0), 1)
+        # Much rarer still, as after learning from a large table.
+        for rare in (chances, np.maximum(chances ** 2, 1e-14)):
+            docs = spark.createDataFrame(later, "doc_id long, text string, lang string").coalesce(1)
+            found = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, RANKS, languages, rare).collect()}
+            assert found[12][0] == "aa" and found[13][0] == "bb" and found[10] == ("und", 0.0)
+            assert all(0.4999 < found[i][1] <= 1 for i in (11, 12, 13))
+
+
 def test_no_language_without_labels(spark):
     docs = documents(spark, ["some text", None], lang=None)
     languages, chances = learn_languages(docs, RANKS)
