@@ -147,16 +147,19 @@ def learn_languages(docs: DataFrame, vocabulary: str, lang: str = "lang", text:
                     rounds: int = 3, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Fit piece probabilities for every language that labels a text.
 
-    Rows without text or label teach nothing. From larger tables about ``sample``
-    rows are taken, by a hash of the row. Returns the languages, sorted, and a
-    matrix of pieces by languages; an empty table gives no language.
+    Rows without a word or label teach nothing. Of a language with more than
+    ``sample`` texts about so many are taken, by a hash of the text, and one at
+    least, so that every language is learned however large the table is. Returns
+    the languages, sorted, and a matrix of pieces by languages; an empty table
+    gives no language.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(quoted(lang).cast("string").alias("lang"), quoted(text).cast("string").alias("text_")).where("lang is not null and text_ is not null")
-    count = rows.count()
-    if count > sample:
-        rows = rows.where(F.pmod(F.xxhash64("text_"), F.lit(count)) < sample)
+    rows = docs.select(quoted(lang).cast("string").alias("lang"), quoted(text).cast("string").alias("text_")).where("lang is not null")
+    rows = rows.where(F.col("text_").rlike(r"[A-Za-z]|[^\x00-\x7F]")).withColumn("place", F.pmod(F.xxhash64("text_"), F.lit(1 << 32)))
+    bounds = rows.groupBy("lang").agg(F.greatest(F.min("place") + 1, F.lit(float(sample << 32)) / F.count("*")).alias("bound"))
+    # One row for each language.
+    rows = rows.join(F.broadcast(bounds), "lang").where("place < bound").select("lang", "text_")
     pieces = spark.sparkContext.broadcast(Pieces(vocabulary))
 
     def count_words(batches):

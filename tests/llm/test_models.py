@@ -117,6 +117,12 @@ def test_long_words_of_rare_characters_leave_other_texts_alone(spark):
             assert all(0.4999 < found[i][1] <= 1 for i in (11, 12, 13))
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(f"the thing {i}", "aa") for i in range(3000)] + [("los niños", "bb"), ("der hund", "cc")] + [("les enfants", "dd")] * 500 + [("12 !?", "ee")]
+    languages, _ = learn_languages(spark.createDataFrame(rows, "text string, lang string"), RANKS, rounds=1, sample=20)
+    assert languages == ["aa", "bb", "cc", "dd"]
+
+
 def test_no_language_without_labels(spark):
     docs = documents(spark, ["some text", None], lang=None)
     languages, chances = learn_languages(docs, RANKS)
