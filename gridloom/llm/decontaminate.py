@@ -1,11 +1,13 @@
 """Find benchmark passages in training texts, also where words were replaced.
 
 Both sides are read as lower-case words without punctuation. Spaced seeds, fixed
-masks over ``SPAN`` words that ignore some positions, are hashed at every
+masks over up to ``SPAN`` words that ignore some positions, are hashed at every
 position of the benchmark items and of the texts; a text and an item that share a
 seed are lined up at it, and the alignment is checked word by word. An item
 counts as found where a stretch scores as an overlap: equal words earn 1,
-replaced ones cost 4, so a stretch may hold up to a fifth replaced words.
+replaced ones cost 4, so a stretch may hold up to a fifth replaced words. It also
+counts where at most a fifth of all words that line up are replaced, wherever
+these are: near an end they would cut the best stretch short.
 
 The items' seeds go to every task, in blocks of at most ``BLOCK_WORDS`` words:
 a larger benchmark takes more passes over the texts, not more memory.
@@ -26,12 +28,13 @@ from gridloom.llm.frames import arrow_schema, arrow_table, quoted, schema_of, sl
 from gridloom.llm.words import IS_SPACE, LOWER_VALUES, flat, mix, spans, whole_windows, word_hashes
 from gridloom.session import ship_package
 
-#: Positions that count, of 10 words: each mask misses replacements elsewhere.
-MASKS = ("1110110111", "1101011111", "1011111101")
+#: Positions that count. However a fifth of the words of a passage of SPAN words
+#: or more are replaced, one of the masks fits somewhere between them.
+MASKS = ("1110111", "110100111", "1111101", "1110010011", "1000111011", "1011001011")
 SPAN = 10
 LEAST = 13  # words of an overlap, or the whole item if it is shorter
 REPLACED = -4
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 BREAKS = IS_SPACE.copy()
 BREAKS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 FILTER_BITS = 24
@@ -71,23 +74,26 @@ class Benchmark:
             gains = scores - np.minimum.accumulate(scores)
             to = int(gains.argmax())
             since = to - int(np.argmin(scores[:to + 1][::-1]))
-            if to - since >= min(LEAST, b - a):
-                new = (row, item, int(start + skip + since - first[row]), to - since, int(same[since:to].sum()))
+            least = min(LEAST, b - a)
+            if to - since < least:
+                since, to = 0, len(same)
+            equal = int(same[since:to].sum())
+            if to - since >= least and 5 * equal >= 4 * (to - since) and (b - a >= SPAN or equal == b - a):
+                new = (row, item, int(start + skip + since - first[row]), to - since, equal)
                 found[row, item] = max(found.get((row, item), new), new, key=lambda x: (x[4], -x[2]))
         return list(found.values())
 
 
 def seeds(words: np.ndarray, first: np.ndarray, maybe: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of all seeds within rows; with ``maybe``, only those
-    that the filter of known seeds lets through. Rows of fewer than SPAN words
-    have one seed of all their words."""
+    that the filter of known seeds lets through. Rows shorter than all masks have
+    none."""
     kept_at, kept = [], []
-    starts = whole_windows(first, SPAN)
     salts = mix(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
-    n = max(0, len(words) - SPAN + 1)
     for i, mask in enumerate(MASKS):
+        starts, n = whole_windows(first, len(mask)), max(0, len(words) - len(mask) + 1)
         sums = np.full(n, i, dtype=np.uint64)
-        for k in range(SPAN):
+        for k in range(len(mask)):
             if mask[k] == "1":
                 sums += words[k:k + n] * salts[k]
         sums = mix(sums)[starts] if n else sums
@@ -106,8 +112,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
 
     Returns ``id``, ``item``, ``first_word`` (of the document, from 0),
     ``n_words`` of the longest-matching overlap and ``n_equal`` words in it.
-    Null and empty texts hold nothing; items of fewer than SPAN words can't be
-    told from chance and are never found; repeated items are found each.
+    Null and empty texts hold nothing; items of fewer than SPAN words are found
+    as exact copies only, and those shorter than all masks never; repeated items
+    are found each.
     """
     ship_package(docs.sparkSession)
     items = benchmark.select(quoted(item).alias("item"), quoted(item_text).cast("string").alias("text")).where("text is not null")

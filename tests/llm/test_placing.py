@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 from texts import ODD, documents, prose
 
-from gridloom.llm.decontaminate import contamination
+from gridloom.llm.decontaminate import Benchmark, contamination
 from gridloom.llm.shards import assign_shards
 
 
@@ -32,6 +34,20 @@ def test_shards_of_few_null_and_no_rows(spark):
     assert assign_shards(same.limit(0), 3).count() == 0
 
 
+def test_short_items_are_found_wherever_up_to_a_fifth_of_their_words_are_replaced():
+    for size in range(10, 21):
+        item = [f"w{i}" for i in range(size)]
+        benchmark = Benchmark([(1, " ".join(item))])
+        gone = np.array([[i in chosen for i in range(size)] for n in range(min(3, size // 5) + 1) for chosen in combinations(range(size), n)])
+        # One row for each choice, between other words.
+        rows = np.arange(1, gone.size + 4 * len(gone) + 1, dtype=np.uint64).reshape(len(gone), size + 4)
+        rows[:, 2:-2] = np.where(gone, rows[:, 2:-2], benchmark.words)
+        found = benchmark.find(rows.ravel(), np.arange(len(rows) + 1) * (size + 4))
+        assert {row for row, *_ in found} == set(range(len(rows)))
+        half = np.where(np.arange(size) % 2, benchmark.words, rows[0, 0])
+        assert not benchmark.find(half, np.array([0, size]))
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     items = [prose(1000 + i, 25) for i in range(6)] + [None, "", "four words are few"]
     replaced = items[1].split()
