@@ -21,6 +21,12 @@ from gridloom.llm.simhash import near_duplicates
 LEAST_SCORE = 0.5
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Documents as written once with a ``key`` for each row, so that rows that
+    share an id, or have none, can be told apart."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language and correct ``lang``.
 
@@ -36,13 +42,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near duplicates.
-
-    Documents with a null id always stay; rows that repeat an id count as one
-    document and stay or go together.
-    """
-    others = near_duplicates(docs, words=4, distance=4).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that of the smallest
+    id, one of them if several rows have it, and one without an id only if no
+    other has one."""
+    keyed = with_keys(docs)
+    order = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "key").alias("place")
+    groups = near_duplicates(keyed.select(order, "document.text"), id="place", words=4, distance=4)
+    others = groups.where("place.key != component_id.key").select("place.key")
+    return keyed.join(others, "key", "left_anti").select("document.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,9 +59,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; null ids always stay."""
-    leaks = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark passage, each judged by its own text."""
+    keyed = with_keys(docs)
+    leaks = contamination(keyed.select("key", "document.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), id="key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

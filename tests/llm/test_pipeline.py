@@ -19,3 +19,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(range(12)) <= set(rows) and not {12, 13, 14, 17, 18, 19} & set(rows)
     assert all(r.exact for r in rows.values())
     assert rows[15].n_chars < len(texts[15]) - len(passage) + 5 and rows[3].n_chars == len(texts[3])
+
+
+def test_rows_with_equal_or_no_ids_are_judged_one_by_one(spark, tmp_path):
+    item = prose(500, 30)
+    rows = [(1, prose(1, 90))] * 2 + [(None, prose(2, 90))] * 2 + [(None, prose(3, 90)), (3, prose(3, 90))]
+    rows += [(None, f"{prose(4, 60)} {item}"), (5, f"{prose(5, 60)} {item}"), (5, prose(6, 90))]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    expected = [(1, prose(1, 90)), (None, prose(2, 90)), (3, prose(3, 90)), (5, prose(6, 90))]
+    assert sorted((r.doc_id or 0, r.n_chars) for r in left) == sorted((i or 0, len(t)) for i, t in expected)
