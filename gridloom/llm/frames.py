@@ -127,22 +127,16 @@ def add_columns(frame: DataFrame, text: str, fields: str,
 
 def summed(frame: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum over all tasks of an array of ``size`` float64 numbers that
-    ``total`` makes of a task's batches. Spark adds the arrays up in pieces, so
-    the driver gets one array, however many tasks there are."""
+    ``total`` makes of a task's batches. Spark adds up each position on its own,
+    so no task holds the arrays of all others and the driver gets one array."""
     ship_package(frame.sparkSession)
-    step = 1 << 12
 
     def parts(batches):
         made = np.asarray(total(batches), np.float64)
-        at = range(0, size, step)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array([made[i:i + step].tobytes() for i in at], pa.binary())], names=["at", "numbers"])
+        yield pa.RecordBatch.from_arrays([pa.array([made], pa.list_(pa.float64()))], names=["numbers"])
 
-    def add(table: pa.Table) -> pa.Table:
-        numbers = sum(np.frombuffer(x.as_py()) for x in table.column("numbers"))
-        return pa.table({"at": table.column("at")[:1], "numbers": pa.array([numbers.tobytes()], pa.binary())})
-
-    fields = "at long, numbers binary"
+    numbers = frame.mapInArrow(tidy(parts), "numbers array<double>").select(F.posexplode("numbers").alias("at", "number"))
     out = np.zeros(size)
-    for row in frame.mapInArrow(tidy(parts), fields).groupBy("at").applyInArrow(add, fields).collect():
-        out[row["at"]:row["at"] + step] = np.frombuffer(row["numbers"])
+    for row in numbers.where("number != 0").groupBy("at").agg(F.sum("number").alias("number")).collect():
+        out[row["at"]] = row["number"]
     return out

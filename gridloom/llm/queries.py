@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.byte_pairs import decode_ids, encode_texts
 from gridloom.llm.decontaminate import contamination
+from gridloom.llm.infilling import rearrange_texts, restore_texts
 from gridloom.llm.language import held_out, identify, learn_languages
+from gridloom.llm.neighbours import nearest
 from gridloom.llm.ngram_model import score_texts
 from gridloom.llm.quality_model import fit_quality, score_quality, with_statistics
 from gridloom.llm.quality_rules import apply_rules, likeness
@@ -23,6 +25,8 @@ from gridloom.llm.shards import assign_shards
 from gridloom.llm.simhash import near_duplicates
 from gridloom.llm.token_counts import token_counts
 from gridloom.llm.frames import stage
+from gridloom.llm.vectors import usable
+from gridloom.llm.whitening import whiten, whole_steps
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -100,3 +104,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards whose row counts differ by one at most."""
     placed = assign_shards(table(spark, folder, "documents", "doc_id", "text"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    return nearest(table(spark, folder, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along the 32 main axes of their covariance."""
+    vectors = table(spark, folder, "embeddings", "vec_id", "embedding").where(usable(F.col("embedding")))
+    return whiten(vectors.select("vec_id", whole_steps(F.col("embedding")).alias("x")), components=32)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and restored from that."""
+    arranged = rearrange_texts(table(spark, folder, "documents", "doc_id", "text"))
+    return restore_texts(arranged).select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                                          F.col("arranged_sha256").alias("output_sha256"), "restored_sha256")
