@@ -35,7 +35,8 @@ from gridloom.sources import prices
 from gridloom.sources.feeds import (equity_bars_in_range, latest_by_publication,
                                     load_forecast_checked)
 from gridloom.sources.tables import Tables
-from gridloom.sources.weather import flatten_hours, invalid_payloads, payload_summary
+from gridloom.sources.weather import (flatten_hours, invalid_payloads, latest_requests,
+                                      payload_summary)
 
 AS_OF = feed_plans.DEFAULT_AS_OF
 PREVIOUS_AS_OF = utc("2024-11-11T20:30:00Z")
@@ -94,8 +95,13 @@ def renewables_feed(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def weather_feed(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Hourly weather per station from its newest responses, split at ``as_of``."""
-    return feed_plans.weather_feed(_tables(spark, folder).weather_docs(), as_of)
+    """Hourly weather per station from its newest responses, split at ``as_of``.
+
+    Responses that are malformed or hold an error give no rows; their number goes
+    to the log."""
+    docs = _tables(spark, folder).weather_docs()
+    log.info("weather responses without usable hours: %d", invalid_payloads(latest_requests(docs, as_of)).count())
+    return feed_plans.weather_feed(docs, as_of)
 
 
 def equity_hourly(spark: SparkSession, folder: str, start=EQUITY_START,
@@ -129,9 +135,11 @@ def ingest_realtime_prices(spark: SparkSession, folder: str) -> DataFrame:
             .select("interval_start", "location", "location_type", "hub", "spp"))
 
 
-def ingest_day_ahead_prices(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Day-ahead prices published by ``as_of``, newest publication per hour."""
-    return prices.day_ahead_rows(_tables(spark, folder).da_prices(), as_of)
+def ingest_day_ahead_prices(spark: SparkSession, folder: str, as_of=AS_OF,
+                            delivery_date: dt.date | None = None) -> DataFrame:
+    """Day-ahead prices published by ``as_of``, newest publication per hour; of one
+    delivery day only, if given, without reading the others."""
+    return prices.day_ahead_rows(_tables(spark, folder).da_prices(), as_of, delivery_date, delivery_date)
 
 
 def latest_day_ahead(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -311,19 +319,37 @@ def split_at_as_of(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 # Prices
 # ---------------------------------------------------------------------------
 
-def _hourly_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = prices.realtime_market_rows(
-        prices.with_interval_start(_tables(spark, folder).rt_prices()))
+def _hourly_means(rows: DataFrame) -> DataFrame:
     return (series_hourly_mean(rows, ["spp"], ["location"], "interval_start", hour="hour",
                                count_as="n_rows")
             .withColumnRenamed("spp", "spp_mean"))
 
 
+def _hourly_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _hourly_means(prices.realtime_market_rows(
+        prices.with_interval_start(_tables(spark, folder).rt_prices())))
+
+
 def hourly_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted hourly mean real-time price per location over the whole feed."""
     return _hourly_mean_rows(spark, folder)
 
 
+def hourly_mean_of_readable_days(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`hourly_mean` over real-time prices landed by market day at ``path``
+    (see :func:`gridloom.sources.prices.ingest_realtime`), without the days of which
+    a file can't be read. These go to the log and to a table of failed days."""
+    from gridloom.schemas import RT_LANDED
+    from gridloom.sources.daily_files import load_daily
+    use_utc(spark)
+    daily = load_daily(spark, path, RT_LANDED, "market_day", ["interval_start", "location", "spp"])
+    report = new_run_dir(spark, "failed-days")
+    daily.report().write.parquet(report)
+    for day, reason in sorted(daily.failed.items()):
+        log.warning("real-time prices of %s skipped: %s (see %s)", day, reason, report)
+    return _hourly_means(daily.rows)
+
+
 def priority_union(spark: SparkSession, folder: str, as_of=AS_OF, tz: str = MARKET_TZ
                    ) -> DataFrame:
     """Hourly prices per location from the best-ranked source present:
@@ -512,7 +538,7 @@ def feed_time_ranges(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     """Coverage of each feed half and of both feature tables."""
     from gridloom.plans.reports import feed_time_ranges as ranges
     t = _tables(spark, folder)
-    feeds = build_feeds(t, as_of).checkpoint()
+    feeds = build_feeds(t, as_of, whole=True).checkpoint()
     renew = union_by_name([
         feeds.renew_actual.select("region", "date", F.lit("actual").alias("kind")),
         feeds.renew_forecast.select("region", "date", F.lit("forecast").alias("kind"))])
@@ -522,13 +548,13 @@ def feed_time_ranges(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
 def forecast_horizon_by_site(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """How far each site's forecast reaches per feed and after the join."""
     from gridloom.plans.reports import forecast_horizon_by_site as horizon
-    return horizon(build_feeds(_tables(spark, folder), as_of).checkpoint())
+    return horizon(build_feeds(_tables(spark, folder), as_of, whole=True).checkpoint())
 
 
 def feature_coverage_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Past hours per feed and after the join, per site."""
     from gridloom.plans.reports import feature_coverage_report as coverage
-    return coverage(build_feeds(_tables(spark, folder), as_of).checkpoint())
+    return coverage(build_feeds(_tables(spark, folder), as_of, whole=True).checkpoint())
 
 
 def first_n_per_series(spark: SparkSession, folder: str, as_of=AS_OF, n: int = 24
@@ -785,3 +811,80 @@ def congestion_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly real-time price of each node minus its trading hub's."""
     from gridloom.plans.analytics import congestion_spread as spread
     return spread(prices.realtime_rows(_tables(spark, folder).rt_prices()))
+
+
+# ---------------------------------------------------------------------------
+# Many runs at once
+# ---------------------------------------------------------------------------
+
+FIRST_RUN, LAST_RUN = dt.date(2024, 10, 22), dt.date(2024, 11, 15)
+
+
+def forecast_feature_history(spark: SparkSession, folder: str, first: dt.date = FIRST_RUN,
+                             last: dt.date = LAST_RUN) -> DataFrame:
+    """Forecast features as known at 20:30Z of every day, with the load that followed."""
+    from gridloom.plans.history import daily_runs, forecast_feature_history as history
+    return history(_tables(spark, folder), daily_runs(first, last))
+
+
+def backtest_load_model(spark: SparkSession, folder: str, first: dt.date = FIRST_RUN,
+                        last: dt.date = LAST_RUN) -> DataFrame:
+    """Load predictions of every past day, each from what was known by 20:30Z,
+    beside the load that followed."""
+    from gridloom.plans.backtest import backtest_load
+    from gridloom.plans.history import daily_runs
+    return backtest_load(_tables(spark, folder), daily_runs(first, last))
+
+
+def restate_past_store(spark: SparkSession, folder: str, first: dt.date = FIRST_RUN,
+                       last: dt.date = LAST_RUN) -> DataFrame:
+    """Every value that changes when the past store of daily runs, which keeps each
+    hour as first seen, takes the values last seen."""
+    from gridloom.plans.history import daily_runs, feature_history
+    from gridloom.plans.restate import restate_store
+    from gridloom.plans.stores import KEYS, merge_append
+    t = _tables(spark, folder)
+    run = new_run_dir(spark, "restate-past-store")
+    feature_history(t, daily_runs(first, last), past=True).write.parquet(f"{run}/history")
+    history = spark.read.parquet(f"{run}/history")
+    merge_append(spark, f"{run}/past", keep_first(history, KEYS, ["as_of"]).drop("as_of"), f"{run}/_staging")
+    latest = keep_first(history, KEYS, [-F.unix_micros("as_of")]).drop("as_of")
+    return restate_store(spark, f"{run}/past", latest, f"{run}/changes", "1")
+
+
+# ---------------------------------------------------------------------------
+# Gaps and settlement
+# ---------------------------------------------------------------------------
+
+def refetch_ranges(spark: SparkSession, folder: str, start=SPINE_START, end=SPINE_END) -> DataFrame:
+    """Ranges of hours that each feed still lacks, per series, to request again."""
+    from gridloom.operators.gaps import missing_ranges
+    t = _tables(spark, folder)
+    prices_there = _hourly_mean_rows(spark, folder).where("spp_mean is not null")
+    load = latest_by_publication(t.load_forecast().select("area", "interval_start_utc", "publish_time_utc", "coast", "system_total"),
+                                 ["area", "interval_start_utc"])
+    renewables = latest_by_publication(t.renew_actuals().drop("interval_end_utc"), ["region", "interval_start_utc"])
+    measures = ["actual_wind_mw", "actual_solar_mw"]
+    renewables = series_hourly_mean(renewables, measures, ["region"], "interval_start_utc")
+    weather = flatten_hours(t.weather_docs().where("request_kind = 'yesterday'"), keep=("station",))
+    feeds = [("price", "location", t.rt_prices(), prices_there, "hour"),
+             ("load", "area", t.load_forecast(), drop_incomplete(load, ["coast", "system_total"]), "interval_start_utc"),
+             ("renewables", "region", t.renew_actuals(), drop_incomplete(renewables, measures), "date"),
+             ("weather", "station", t.weather_docs(), weather, "date")]
+
+    def named(name: str, key: str, rows: DataFrame, *columns) -> DataFrame:
+        return rows.select(F.lit(name).alias("feed"), F.col(key).alias("series"), *columns)
+
+    series = union_by_name([named(name, key, raw).distinct() for name, key, raw, _, _ in feeds])
+    covered = union_by_name([named(name, key, rows, F.col(hour).alias("hour")) for name, key, _, rows, hour in feeds])
+    return missing_ranges(covered, series, ["feed", "series"], "hour", start, end)
+
+
+def site_energy_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost of each site's load, planned at day-ahead and the rest at
+    real-time prices."""
+    from gridloom.plans.settlement import planned_and_actual_load, site_energy_cost as cost
+    t = _tables(spark, folder)
+    day_ahead = prices.day_ahead_rows(t.da_prices()).select("location", F.col("interval_start").alias("date"), F.col("spp").alias("price"))
+    realtime = _hourly_mean_rows(spark, folder).select("location", F.col("hour").alias("date"), F.col("spp_mean").alias("price"))
+    return cost(t.sites(), planned_and_actual_load(t.load_forecast()), day_ahead, realtime)

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import CALENDAR_COLUMNS, with_calendar
-from gridloom.functions.time import FEATURE_CLOCK
+from gridloom.functions.time import FEATURE_CLOCK, MARKET_TZ, local_day
 from gridloom.operators.series import align_feeds
 from gridloom.plans.feeds import (load_feed, price_curve, renewables_actuals,
                                   renewables_forecast, weather_feed)
 from gridloom.schemas import WEATHER_MEASURES
 from gridloom.session import shared_dir
 from gridloom.sources.tables import Tables
+from gridloom.sources.weather import RESPONSE_DAYS
 
 PAST_COLUMNS = (["site_id", "date", "coast", "system_total", "lmp", "location",
                  "actual_wind_mw", "actual_solar_mw"] + WEATHER_MEASURES + CALENDAR_COLUMNS)
@@ -71,16 +72,22 @@ class Feeds:
             df.unpersist()
 
 
-def build_feeds(tables: Tables, as_of: dt.datetime) -> Feeds:
-    """All feeds at one ``as_of`` from the landed tables."""
+def build_feeds(tables: Tables, as_of: dt.datetime, whole: bool = False) -> Feeds:
+    """All feeds at one ``as_of`` from the landed tables.
+
+    The feature tables begin with the load feed's first day, so by default no
+    earlier day-ahead price or weather response is read, however long ago some
+    location or station has stopped. With ``whole``, those have their last rows."""
+    day = None if whole else local_day(as_of, MARKET_TZ) - dt.timedelta(days=1)
+    requested = None if whole else as_of - dt.timedelta(days=RESPONSE_DAYS + 2)
     return Feeds(
         as_of=as_of,
         sites=tables.sites(),
         load=load_feed(tables.load_forecast(), as_of),
-        price=price_curve(tables.rt_prices(), tables.da_prices(), as_of),
+        price=price_curve(tables.rt_prices(), tables.da_prices(), as_of, since=day),
         renew_actual=renewables_actuals(tables.renew_actuals(), as_of),
         renew_forecast=renewables_forecast(tables.renew_forecast(), as_of),
-        weather=weather_feed(tables.weather_docs(), as_of),
+        weather=weather_feed(tables.weather_docs(), as_of, requested),
     )
 
 

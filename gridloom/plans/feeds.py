@@ -92,7 +92,8 @@ def realtime_hourly(rt_raw: DataFrame, as_of: dt.datetime, tz: str = MARKET_TZ,
 
 
 def price_curve(rt_raw: DataFrame, da_raw: DataFrame, as_of: dt.datetime,
-                tz: str = MARKET_TZ, observation: Observation | None = None) -> DataFrame:
+                tz: str = MARKET_TZ, observation: Observation | None = None,
+                since: dt.date | None = None) -> DataFrame:
     """Best available hourly price per location, split at ``as_of``.
 
     Sources by priority: the real-time hourly mean, else the day-ahead price
@@ -101,10 +102,14 @@ def price_curve(rt_raw: DataFrame, da_raw: DataFrame, as_of: dt.datetime,
     null price, so past gaps are filled silently from day-ahead prices;
     ``source`` makes that visible. Columns: ``location, date, lmp, source,
     is_past``.
+
+    With ``since``, day-ahead prices of earlier delivery days are neither read nor
+    returned. Without it, the first day needed is looked for in the whole history,
+    as a location may have stopped long ago.
     """
     today = local_day(as_of, tz)
     realtime = realtime_hourly(rt_raw, as_of, tz, observation)
-    published = day_ahead_rows(da_raw, as_of, first_day_needed(da_raw, as_of, today))
+    published = day_ahead_rows(da_raw, as_of, since or first_day_needed(da_raw, as_of, today))
 
     def hourly(df):
         return df.select("location", floor_hour("interval_start").alias("date"),
@@ -176,16 +181,17 @@ def renewables_feed(actuals_raw: DataFrame, forecast_raw: DataFrame, as_of: dt.d
     return union_by_name([actual, forecast])
 
 
-def weather_feed(docs: DataFrame, as_of: dt.datetime) -> DataFrame:
+def weather_feed(docs: DataFrame, as_of: dt.datetime, since: dt.datetime | None = None) -> DataFrame:
     """Hourly weather per station from its newest ``yesterday`` and
     ``next7days`` responses at ``as_of``.
 
     Wall times are localized in the payload's zone (repeated hours dropped,
     skipped ones moved to the end of the gap) and floored to the hour.
     Measures are copied; no de-duplication. Columns: ``station, date``, the
-    eleven measures, ``is_past``.
+    eleven measures, ``is_past``. With ``since``, responses requested earlier are
+    not read, and a station without a later one gives no rows.
     """
-    hours = flatten_hours(latest_requests(docs, as_of), keep=("station",))
+    hours = flatten_hours(latest_requests(docs, as_of, since), keep=("station",))
     return label_past(
         hours.where(F.col("date").isNotNull()).select("station", "date", *WEATHER_MEASURES),
         as_of)

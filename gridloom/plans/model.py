@@ -158,7 +158,8 @@ REFERENCE_TEMP = 60.0
 REGRESSION_INPUTS = ["h_sin1", "h_cos1", "h_sin2", "h_cos2", "temp_c", "temp_sq"]
 
 
-def _regression_frame(table: DataFrame) -> DataFrame:
+def regression_inputs(table: DataFrame) -> DataFrame:
+    """Add the REGRESSION_INPUTS of each row, from its hour of day and temperature."""
     hour = F.col("hour").cast("double")
     angle = F.lit(2 * np.pi) * hour / F.lit(24.0)
     temp = F.col("temp").cast("double") - F.lit(REFERENCE_TEMP)
@@ -186,7 +187,7 @@ def learn_coast_load(feeds: Feeds) -> DataFrame:
     many sites there are. A site without past load gets the mean over all rows.
     """
     shared_dir(feeds.sites.sparkSession)
-    past = (_regression_frame(feature_table_past(feeds)).where(F.col(TARGET) > 0)
+    past = (regression_inputs(feature_table_past(feeds)).where(F.col(TARGET) > 0)
             .select("site_id", F.log(TARGET).alias("level"), *REGRESSION_INPUTS).checkpoint())
     means = past.groupBy("site_id").agg(*[F.avg(c).alias(f"mean_{c}")
                                           for c in ["level", *REGRESSION_INPUTS]])
@@ -196,5 +197,5 @@ def learn_coast_load(feeds: Feeds) -> DataFrame:
     forecast = one_per_key(feature_table_forecast(feeds).drop("coast", "system_total"), KEYS)
     log_load = sum((F.col(c) * float(w) for c, w in zip(REGRESSION_INPUTS, effects)),
                    F.coalesce("mean_level", F.lit(overall)))
-    return (_from_site_means(_regression_frame(forecast), means)
+    return (_from_site_means(regression_inputs(forecast), means)
             .select("site_id", "date", F.exp(log_load).alias("predicted_coast")))

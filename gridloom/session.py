@@ -137,3 +137,9 @@ def marked(spark: SparkSession, folder: str, name: str) -> set[str]:
     """The folders directly below ``folder`` that hold a file ``name``."""
     fs, pattern = _fs(spark, f"{folder}/*/{name}")
     return {found.getPath().getParent().toString() for found in fs.globStatus(pattern) or ()}
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``."""
+    fs, path = _fs(spark, folder)
+    return sorted(found.getPath().getName() for found in fs.listStatus(path) if found.isDirectory())

@@ -8,6 +8,7 @@ whose time does not parse are quarantined with their raw values and a reason.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -162,14 +163,14 @@ def first_day_needed(raw: DataFrame, as_of, day: dt.date | None = None) -> dt.da
     return newest.agg(F.least(F.min("newest"), F.lit(day).cast("date"))).first()[0]
 
 
-def latest_delivery_day(day_ahead: DataFrame) -> DataFrame:
-    """Per location, the rows of its most recent delivery day.
+def latest_delivery_day(day_ahead: DataFrame, keys: Sequence[str] = ("location",)) -> DataFrame:
+    """Per location, or other ``keys``, the rows of the most recent delivery day.
 
     The per-location maximum is a small aggregate joined back; its size grows
     with the number of locations only, so Spark broadcasts it when it is small
     and falls back to a shuffle join when it is not.
     """
-    newest = day_ahead.groupBy("location").agg(F.max("delivery_date").alias("_newest"))
-    return (day_ahead.join(newest, "location")
+    newest = day_ahead.groupBy(*keys).agg(F.max("delivery_date").alias("_newest"))
+    return (day_ahead.join(newest, list(keys))
                      .where(F.col("delivery_date") == F.col("_newest"))
                      .drop("_newest"))

@@ -18,6 +18,9 @@ from gridloom.functions.time import (combine_date_time, floor_hour,
 from gridloom.operators.dedup import keep_last
 from gridloom.schemas import CORRUPT_RECORD, WEATHER_MEASURES, WEATHER_PAYLOAD
 
+RESPONSE_DAYS = 9  # that a response reaches beyond its request, at most
+
+
 def parse_payloads(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed payload), ``valid`` and ``timezone``.
 
@@ -103,17 +106,20 @@ def flatten_hours(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "station",
         *[nan_to_null(F.col(f"h.{m}").try_cast("double")).alias(m) for m in WEATHER_MEASURES])
 
 
-def latest_requests(docs: DataFrame, as_of) -> DataFrame:
+def latest_requests(docs: DataFrame, as_of, since=None) -> DataFrame:
     """Per station and request kind, the document with the greatest
     ``requested_utc`` at or before ``as_of`` (ties: greatest ``doc_id``).
 
     The choice reads only the small key columns. The payloads of the chosen
     documents are fetched by a semi-join with those requested since the oldest
-    chosen one, so that older payloads never leave the scan.
+    chosen one, so that older payloads never leave the scan. With ``since``, only
+    documents requested from then on count, and older ones are not read at all.
     """
+    if since is not None:
+        docs = docs.where(F.col("requested_utc") >= F.lit(since))
     keys = (docs.where(F.col("requested_utc") <= F.lit(as_of))
                 .select("station", "request_kind", "requested_utc", "doc_id"))
     chosen = keep_last(keys, ["station", "request_kind"], ["requested_utc", "doc_id"])
-    oldest = chosen.agg(F.min("requested_utc")).first()[0]
+    oldest = since or chosen.agg(F.min("requested_utc")).first()[0]
     recent = docs.where(F.col("requested_utc").between(F.lit(oldest), F.lit(as_of)))
     return recent.join(chosen.select("doc_id"), "doc_id", "left_semi")

@@ -392,7 +392,63 @@ SELECT s.site_id,
        (SELECT count(DISTINCT date) FROM fp WHERE fp.site_id = s.site_id) AS joined_hours
 FROM sites s""", NOW)
 
+# Every day's run at 20:30Z, as the jobs that cover many runs have them by default.
+DAILY_RUNS = [dt.datetime(2024, 10, 22, 20, 30, tzinfo=dt.timezone.utc) + dt.timedelta(days=i) for i in range(25)]
+
+
+def _each_run(table) -> str:
+    return " UNION ALL ".join(f"SELECT TIMESTAMP '{run:%Y-%m-%d %H:%M:%S}' AS as_of, * FROM ({table(run)})" for run in DAILY_RUNS)
+
+
+# Forecast features of every run, with the last published load of the same hour.
+FORECAST_FEATURE_HISTORY = "WITH runs AS (" + _each_run(forecast_table) + """), final AS (
+    SELECT DISTINCT area, timezone('UTC', interval_start_utc) AS date, CASE WHEN isnan(coast) THEN NULL ELSE coast END AS coast
+    FROM load_forecast QUALIFY publish_time_utc = max(publish_time_utc) OVER (PARTITION BY area, interval_start_utc))
+SELECT runs.*, CAST(date_diff('hour', date_trunc('hour', as_of), runs.date) AS INTEGER) AS lead_hours, final.coast AS actual_coast
+FROM runs JOIN sites s ON s.site_id = runs.site_id LEFT JOIN final ON final.area = s.area AND final.date = runs.date"""
+
+# Values of every past hour that differ between the first run that had it and the last.
+_LOGGED = ["coast", "system_total", "lmp", "actual_wind_mw", "actual_solar_mw", *MEASURES.split(", ")]
+RESTATE_PAST_STORE = "WITH runs AS (" + _each_run(past_table) + """), seen AS (
+    SELECT *, min(as_of) OVER w AS first_run, max(as_of) OVER w AS last_run FROM runs WINDOW w AS (PARTITION BY site_id, date)
+), old AS (SELECT DISTINCT * FROM seen WHERE as_of = first_run), new AS (SELECT DISTINCT * FROM seen WHERE as_of = last_run),
+changes AS (""" + " UNION ALL ".join(
+    f"SELECT old.site_id, old.date, '{c}' AS column_name, old.{c} AS stored_value, new.{c} AS restated_value "
+    "FROM old JOIN new ON old.site_id = new.site_id AND old.date = new.date" for c in _LOGGED) + """)
+SELECT * FROM changes
+WHERE (stored_value IS NULL) <> (restated_value IS NULL)
+   OR abs(stored_value - restated_value) > 1e-9 * greatest(abs(stored_value), abs(restated_value))"""
+
+# Longest runs of hours that each series lacks.
+REFETCH_RANGES = "WITH " + WEATHER_HOURS + """, prices AS (
+    SELECT location, CASE WHEN regexp_full_match(time, """ + ISO + """) THEN try_cast(time AS TIMESTAMPTZ) END AS ts
+    FROM rt_prices WHERE lower(trim(market)) = 'real_time_15_min' AND spp IS NOT NULL AND NOT isnan(spp)
+), newest_load AS (
+    SELECT * FROM load_forecast QUALIFY publish_time_utc = max(publish_time_utc) OVER (PARTITION BY area, interval_start_utc)
+), newest_renewables AS (
+    SELECT * FROM renew_actuals QUALIFY publish_time_utc = max(publish_time_utc) OVER (PARTITION BY region, interval_start_utc)
+), covered AS (
+    SELECT 'price' AS feed, location AS series, date_trunc('hour', timezone('UTC', ts)) AS hour FROM prices WHERE ts IS NOT NULL
+    UNION SELECT 'load', area, timezone('UTC', interval_start_utc) FROM newest_load
+        WHERE coast IS NOT NULL AND NOT isnan(coast) AND system_total IS NOT NULL AND NOT isnan(system_total)
+    UNION SELECT 'renewables', region, date_trunc('hour', timezone('UTC', interval_start_utc)) AS hour FROM newest_renewables
+        GROUP BY region, hour HAVING count(*) FILTER (WHERE NOT isnan(actual_wind_mw)) > 0
+                                 AND count(*) FILTER (WHERE NOT isnan(actual_solar_mw)) > 0
+    UNION SELECT 'weather', station, date_trunc('hour', instant) FROM weather_hours WHERE request_kind = 'yesterday'
+), series AS (
+    SELECT DISTINCT 'price' AS feed, location AS series FROM rt_prices UNION SELECT 'load', area FROM load_forecast
+    UNION SELECT 'renewables', region FROM renew_actuals UNION SELECT 'weather', station FROM weather_docs
+), missing AS (
+    SELECT feed, series, hour, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY feed, series ORDER BY hour) AS run
+    FROM series, (SELECT unnest(generate_series(TIMESTAMP '2024-10-20', TIMESTAMP '2024-11-16 23:00:00', INTERVAL 1 HOUR)) AS hour)
+    WHERE (feed, series, hour) NOT IN (SELECT (feed, series, hour) FROM covered WHERE hour IS NOT NULL)
+)
+SELECT feed, series, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM missing GROUP BY feed, series, run"""
+
 STATEMENTS = {
+    "forecast_feature_history": FORECAST_FEATURE_HISTORY,
+    "restate_past_store": RESTATE_PAST_STORE,
+    "refetch_ranges": REFETCH_RANGES,
     "feed_time_ranges": FEED_TIME_RANGES,
     "forecast_horizon_by_site": FORECAST_HORIZON_BY_SITE,
     "feature_coverage_report": FEATURE_COVERAGE_REPORT,

@@ -33,7 +33,7 @@ from gridloom.plans.stores import (merge_append, merge_replace, read_store,
                                    refresh_stores, upsert_latest)
 from gridloom.schemas import LOAD_FORECAST, RENEW_ACTUALS, RT_PRICES, WEATHER_DOCS
 from gridloom.sources.feeds import nan_as_null
-from gridloom.sources.prices import realtime_market_rows, with_interval_start
+from gridloom.sources.prices import realtime_market_rows, valid_realtime, with_interval_start
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import flatten_hours, invalid_payloads
 from gridloom.streaming.sources import landed_stream, run_available

@@ -3,7 +3,13 @@ single-partition exchanges in keyed operators."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from gridloom import jobs
+from gridloom.plans.features import build_feeds
+from gridloom.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -45,3 +51,18 @@ def test_keyed_operators_never_collapse_to_one_partition(spark, small):
 def test_scoring_is_the_only_python_step(spark, small):
     text = plan(jobs.score_sequences_job(spark, small))
     assert "ArrowEvalPython" in text or "MapInPandas" in text or "PythonUDF" in text
+
+
+def test_feature_tables_read_no_old_prices_or_weather(spark, small):
+    feeds = build_feeds(Tables(spark, small), jobs.AS_OF)
+    assert "GreaterThanOrEqual(delivery_date,2024-11-11)" in plan(feeds.price)
+    assert "GreaterThanOrEqual(requested_utc," in plan(feeds.weather)
+
+
+def test_one_delivery_day_is_all_that_is_read(spark, small):
+    day = dt.date(2024, 11, 6)
+    rows = jobs.ingest_day_ahead_prices(spark, small, delivery_date=day)
+    text = plan(rows)
+    assert "GreaterThanOrEqual(delivery_date,2024-11-06)" in text and "LessThanOrEqual(delivery_date,2024-11-06)" in text
+    whole = jobs.ingest_day_ahead_prices(spark, small).where(F.col("delivery_date") == F.lit(day))
+    assert rows.count() == whole.count() > 0
