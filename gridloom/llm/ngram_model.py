@@ -62,9 +62,9 @@ class Tokens:
         training = table.column("training").to_numpy(zero_copy_only=False).astype(bool)
         return cls(first, row, training, [k for k, _ in found], [w for _, w in found])
 
-    def counts(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def counts(self) -> list[tuple[np.ndarray, np.ndarray, None]]:
         learned = self.training[self.row]
-        return [(keys, np.bincount(which[learned], minlength=len(keys))) for keys, which in zip(self.keys, self.which)]
+        return [(keys, np.bincount(which[learned], minlength=len(keys)), None) for keys, which in zip(self.keys, self.which)]
 
     def own(self, kind: int) -> np.ndarray:
         """How often each token's key occurs in the token's own text."""
@@ -145,10 +145,10 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
         single, pair = (totals_of(totals, kind)[tokens.which[kind]] for kind in (0, 1))
         end = int(single[tokens.first[1] - 1])
         learned = tokens.training[tokens.row]
-        others = [(x.astype(np.int64) - tokens.own(kind))[learned] for kind, x in enumerate((single, pair))]
-        contexts = (tokens.contexts(single, end).astype(np.int64) - tokens.contexts(tokens.own(0), 1))[learned]
+        others = [(x - tokens.own(kind))[learned] for kind, x in enumerate((single, pair))]
+        contexts = (tokens.contexts(single, end) - tokens.contexts(tokens.own(0), 1))[learned]
         cells, times = np.unique(cell(contexts, others[1], others[0]), return_counts=True)
-        cuts = (4 * tokens.first).tolist()
+        cuts = (8 * tokens.first).tolist()
         n = table.num_rows
         columns = {name: [packed[a:b] for a, b in zip(cuts, cuts[1:])] for name, packed in (("singles", single.tobytes()), ("pairs", pair.tobytes()))}
         columns |= {"id": table.column("id"), "training": table.column("training"), "types": [None] * n,
@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
 
     counted = stage(with_totals(blocks, buckets, lambda table: Tokens.of(table).counts(), finish, fields), "token-counts", compression="zstd")
     rows = counted.where("types is null")
-    tokens, end = rows.where("training").agg(F.sum(F.octet_length("singles") / 4), F.count("*")).first()
+    tokens, end = rows.where("training").agg(F.sum(F.octet_length("singles") / 8), F.count("*")).first()
     types = counted.agg(F.sum("types")).first()[0] or 0
 
     def unfold(batches):
@@ -173,8 +173,8 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
 
     def compute(batch):
         model, end = shared.value
-        single = np.frombuffer(b"".join(batch.column("text_").to_pylist()), np.uint32).astype(np.int64)
-        pair = np.frombuffer(b"".join(batch.column("row_").field("pairs").to_pylist()), np.uint32).astype(np.int64)
+        single = np.frombuffer(b"".join(batch.column("text_").to_pylist()), np.int64)
+        pair = np.frombuffer(b"".join(batch.column("row_").field("pairs").to_pylist()), np.int64)
         sizes = np.asarray(batch.column("row_").field("size"))
         first = np.concatenate([[0], np.cumsum(sizes)])
         context = np.concatenate([[end], single[:-1]])
@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
         return {"n_known": per_row(single > 0, first), "base_score": per_row(base, first),
                 "score": per_row(np.log10(model.chances(context, pair, single)), first)}
 
-    rows = rows.select("id", "pairs", "singles", (F.octet_length("singles") / 4).cast("long").alias("size"))
+    rows = rows.select("id", "pairs", "singles", (F.octet_length("singles") / 8).cast("long").alias("size"))
     made = add_columns(rows, "singles", "n_known long, base_score double, score double", compute)
     return made.select(F.col("id").alias(id), F.col("size").alias("n_tokens"), "n_known",
                        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

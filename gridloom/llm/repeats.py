@@ -4,8 +4,8 @@ Every window of ``window`` consecutive words gets a Rabin-Karp hash; the hashes
 are counted over the whole corpus (see ``tally``), and windows counted twice or
 more merge into maximal intervals, which are cut out of the texts. All windows
 are judged on the texts as given, so every copy of a passage goes, the first one
-included. Two different windows share a 64-bit hash with a chance of about
-n * n / 2**65 for n windows: one in a thousand for 200 million.
+included. Windows count as equal if 80 bits of two hashes are: of n windows, about
+n * n / 2**81 pairs are by chance, one in a hundred corpora of a terabyte.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from gridloom.llm.frames import arrow_schema, arrow_table, quoted, schema_of, without
 from gridloom.llm.tally import into_blocks, totals_of, with_totals
-from gridloom.llm.words import covered, flat, spans, whole_windows, window_hashes, word_hashes
+from gridloom.llm.words import covered, flat, mix, spans, whole_windows, window_hashes, word_hashes
 
 ADDED = "n_words long, n_removed long"
+OTHER = np.uint64(0xA0761D6478BD642F)  # turns word hashes into independent ones
 
 
 def cut(text: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:
@@ -53,18 +54,20 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35) -> Dat
         data, rows = flat(table.column("text"))
         starts, ends, first = spans(data, rows)
         at = whole_windows(first, window)
-        hashes = window_hashes(word_hashes(data, starts, ends), window)
-        return data, rows, starts, first, at, np.unique(hashes[at], return_inverse=True, return_counts=True)
+        hashes = word_hashes(data, starts, ends)
+        keys = window_hashes(hashes, window)[at]
+        return data, rows, starts, first, at, hashes, np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
 
     def keys_of(table):
-        keys, _, counts = windows(table)[-1]
-        return [(keys, np.minimum(counts, 2))]
+        *_, at, hashes, (keys, where, _, counts) = windows(table)
+        checks = window_hashes(mix(hashes ^ OTHER), window)[at][where] >> np.uint64(48)
+        return [(keys, np.minimum(counts, 2), checks)]
 
     def finish(table, totals):
         schema = arrow_schema(fields)
         if not table.num_rows:
             return pa.Table.from_batches([], schema)
-        data, rows, starts, first, at, (_, which, _) = windows(table)
+        data, rows, starts, first, at, _, (_, _, which, _) = windows(table)
         repeated = totals_of(totals, 0)[which] > 1
         gone = covered(len(starts), at[repeated], window)
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])

@@ -110,10 +110,15 @@ def near_links(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     def table(entries, name, label):
         return prints.select(F.explode(F.array(*entries)).alias("x"), value.alias(name), F.col("label").alias(label)).select("x.*", name, label)
 
+    # Most lookups meet nothing, and in a large group most meet the group itself. So
+    # they are first joined with the few labels of each value: only those that meet
+    # another label go on to its fingerprints.
+    known = table(stored, "other", "b")
+    meeting = (table(looked_up, "one", "a").join(known.select("segment", "value", "b").distinct(), ["segment", "value"])
+               .where("a != b"))
     # Each pair is met from both ends; the smaller fingerprint's lookups suffice.
-    return (table(looked_up, "one", "a").join(table(stored, "other", "b"), ["segment", "value"])
-            .where((F.col("one") < F.col("other")) & (F.col("a") != F.col("b"))
-                   & (F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance))
+    return (meeting.join(known, ["segment", "value", "b"])
+            .where((F.col("one") < F.col("other")) & (F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance))
             .select("a", "b"))
 
 

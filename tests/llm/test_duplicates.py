@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from texts import ODD, documents, prose
 
 from gridloom.llm.graph import components
 from gridloom.llm.repeats import remove_repeats
-from gridloom.llm.simhash import _plan, near_duplicates
+from gridloom.llm.simhash import _plan, near_duplicates, near_links
+from gridloom.llm.tally import send, totals_in_bucket, totals_of
 
 
 def plain_fingerprint(text, words=4):
@@ -90,3 +93,38 @@ def test_repeats_equal_brute_force(spark):
 
 def test_repeats_of_an_empty_table(spark):
     assert remove_repeats(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_totals_of_many_blocks_are_exact_beyond_32_bits():
+    rng = np.random.default_rng(1)
+    known = np.sort(rng.integers(2**64, size=3000, dtype=np.uint64))
+    for buckets in (1, 7, 100_000):
+        sent, blocks = [], []
+        for block in range(4):
+            keys = np.sort(rng.choice(known, 1000, replace=False))
+            counts = rng.integers(1, 3_000_000_000 if block < 3 else 5, size=1000)
+            checks = (keys % np.uint64(65536)).astype(np.uint16)
+            checks[::50] += np.uint16(block)  # Equal keys that stand for different things.
+            blocks.append((keys, counts, checks))
+            sent.append(send(lambda table: [(keys, counts, checks)], buckets)(pa.table({"block": [block]})))
+            assert sent[-1].num_rows <= min(buckets, 1000)
+        sent = pa.concat_tables(sent)
+        totals = pa.concat_tables([totals_in_bucket(sent.filter(pa.array(np.asarray(sent.column("bucket")) == b)))
+                                   for b in np.unique(sent.column("bucket"))])
+        true = Counter()
+        for keys, counts, checks in blocks:
+            for key, count, check in zip(keys.tolist(), counts.tolist(), checks.tolist()):
+                true[key, check] += count
+        assert max(true.values()) > 2**32
+        for block, (keys, _, checks) in enumerate(blocks):
+            own = totals.filter(pa.array(np.asarray(totals.column("block")) == block))
+            assert totals_of(own, 0).tolist() == [true[x] for x in zip(keys.tolist(), checks.tolist())]
+        assert sum(x or 0 for x in totals.column("distinct").to_pylist()) == len(true)
+
+
+def test_a_group_of_near_copies_is_not_compared_with_itself(spark):
+    near = [sum(1 << b for b in (i % 20, 21 + i // 20)) for i in range(400)]
+    rows = [(x, 0) for x in near] + [(x + (1 << 50), 1) for x in near[:3]] + [(7 << 60 >> 1, 2)]
+    prints = spark.createDataFrame(rows, "fingerprint long, label long")
+    links = near_links(prints, 4, 3)
+    assert {(r.a, r.b) for r in links.collect()} <= {(0, 1), (1, 0)} and links.count() > 0

@@ -31,3 +31,16 @@ def test_rows_with_equal_or_no_ids_are_judged_one_by_one(spark, tmp_path):
     left = corpus_pipeline.run(spark, str(tmp_path)).collect()
     expected = [(1, prose(1, 90)), (None, prose(2, 90)), (3, prose(3, 90)), (5, prose(6, 90))]
     assert sorted((r.doc_id or 0, r.n_chars) for r in left) == sorted((i or 0, len(t)) for i, t in expected)
+
+
+def test_columns_named_like_results_come_back_unchanged(spark, tmp_path):
+    names = ["score", "n_words", "decoded", "lang_pred", "n_removed", "place", "exact"]
+    docs = spark.createDataFrame([(i, prose(i, 90), "xx", "s", 0) for i in range(4)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.selectExpr("*", *[f"-7 - doc_id as {name}" for name in names])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, prose(500, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(rows) == 4
+    for row in rows:
+        assert {row["source_exact" if name == "exact" else name] for name in names} == {-7 - row.doc_id}
+        assert row.exact is True and row.n_chars == len(prose(row.doc_id, 90)) and row.lang == "xx"
