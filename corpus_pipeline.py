@@ -7,7 +7,7 @@ ids in place of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.byte_pairs import decode_ids, encode_texts
@@ -27,6 +27,18 @@ def with_keys(docs: DataFrame) -> DataFrame:
     return stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed-documents")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Texts with their document's other columns in one, so that no result of an
+    operator takes the place of a column of the same name."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from :func:`packed` rows, some of them ``changed``."""
+    return rows.select(*[changed[c].alias(c) if c in changed else F.col(c) if c == "text" else F.col("document")[c].alias(c)
+                         for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language and correct ``lang``.
 
@@ -36,9 +48,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     texts are then unknown: an unlabelled corpus gives an empty result.
     """
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    found = identify(docs, path, *learn_languages(docs, path))
-    return (found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    found = identify(packed(docs), path, *learn_languages(docs, path))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return unpacked(known, docs, lang=F.col("lang_pred"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +67,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more that occur again anywhere, and bring
     ``n_chars`` up to date. Documents that lose all their words stay, empty."""
-    return remove_repeats(docs, window=35).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = remove_repeats(packed(docs), window=35)
+    return unpacked(kept, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,10 +80,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace texts by their token ids, packed little-endian 32-bit integers,
-    and tell whether these decode to the same text. A null text has no tokens."""
+    and tell whether these decode to the same text. A null text has no tokens.
+
+    The new columns are ``token_ids``, ``n_tokens`` and ``exact``. A document's own
+    column of such a name is kept under that name with ``source_`` before it."""
     path = vocabulary("byte_bpe_50k.json")
-    encoded = decode_ids(encode_texts(docs, path), path)
-    return encoded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
+    encoded = decode_ids(encode_texts(packed(docs), path), path)
+    new = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens"), "exact": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    own = [F.col("document")[c].alias(f"source_{c}" if c.lower() in new else c) for c in docs.columns if c != "text"]
+    return encoded.select(*own, *[value.alias(name) for name, value in new.items()])
 
 
 STAGES = [
