@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.frames import add_columns, quoted, stage
@@ -23,6 +23,7 @@ from gridloom.llm.graph import components
 from gridloom.session import ship_package
 
 SEED = 42
+LIST = 256  # fingerprints compared with a lookup at a time
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -110,16 +111,16 @@ def near_links(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     def table(entries, name, label):
         return prints.select(F.explode(F.array(*entries)).alias("x"), value.alias(name), F.col("label").alias(label)).select("x.*", name, label)
 
-    # Most lookups meet nothing, and in a large group most meet the group itself. So
-    # they are first joined with the few labels of each value: only those that meet
-    # another label go on to its fingerprints.
-    known = table(stored, "other", "b")
-    meeting = (table(looked_up, "one", "a").join(known.select("segment", "value", "b").distinct(), ["segment", "value"])
-               .where("a != b"))
+    # The stored fingerprints of a value and label stand together in short lists: a
+    # large group that meets itself is passed over list by list, not pair by pair.
+    place = F.row_number().over(Window.partitionBy("segment", "value", "b").orderBy("other"))
+    lists = (table(stored, "other", "b").withColumn("part", F.floor((place - 1) / LIST))
+             .groupBy("segment", "value", "b", "part").agg(F.collect_list("other").alias("others")))
     # Each pair is met from both ends; the smaller fingerprint's lookups suffice.
-    return (meeting.join(known, ["segment", "value", "b"])
-            .where((F.col("one") < F.col("other")) & (F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance))
-            .select("a", "b"))
+    near = F.exists("others", lambda x: (F.col("one") < x) & (F.bit_count(F.col("one").bitwiseXOR(x)) <= distance))
+    found = table(looked_up, "one", "a").alias("l").join(
+        lists.alias("r"), (F.col("l.segment") == F.col("r.segment")) & (F.col("l.value") == F.col("r.value")) & (F.col("a") != F.col("b")) & near)
+    return found.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4,

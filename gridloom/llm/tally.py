@@ -34,13 +34,16 @@ TOTALS = "kind int, bucket long, block long, widths long, totals binary, distinc
 DISTINCT = -1  # the block to which buckets report how many keys they counted
 
 
-def pack(values: np.ndarray, cuts: np.ndarray) -> tuple[int, pa.Array]:
+def pack(values: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Integers of 0 or more as one binary value for each stretch between ``cuts``,
-    in as few bytes each as the largest one needs; returns that width too."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    data = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
-    offsets = pa.py_buffer((np.asarray(cuts, np.int64) * width).astype(np.int32))
-    return width, pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(data)])
+    none of them empty, with as many bytes for each as the stretch's largest needs;
+    returns those widths too."""
+    values, sizes = values.astype("<u8"), np.diff(cuts)
+    largest = np.maximum.reduceat(values, cuts[:-1]) if len(sizes) else values
+    widths = 1 + sum((largest >= np.uint64(1 << 8 * k)).astype(np.int64) for k in range(1, 8))
+    used = np.arange(8) < np.repeat(widths, sizes)[:, None]
+    offsets = np.concatenate([[0], np.cumsum(sizes * widths)]).astype(np.int32)
+    return widths, pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8).reshape(-1, 8)[used])])
 
 
 def unpack(column: pa.ChunkedArray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +89,7 @@ def send(keys_of: Callable, buckets: int) -> Callable[[pa.Table], pa.Table]:
             n = len(first)
             made.append(arrow_table({
                 "kind": np.full(n, kind), "bucket": bucket[first].astype(np.int64), "block": np.full(n, block),
-                "widths": np.full(n, 16 * packed[1][0] + packed[0][0]), "keys": packed[0][1], "counts": packed[1][1],
+                "widths": 16 * packed[1][0] + packed[0][0], "keys": packed[0][1], "counts": packed[1][1],
                 "checks": pa.nulls(n, pa.binary()) if checks is None else pack_pairs(checks, cuts)}, schema))
         return pa.Table.from_batches(made, schema)
 
@@ -119,10 +122,10 @@ def totals_in_bucket(table: pa.Table) -> pa.Table:
     sums = np.add.reduceat(counts[order], np.flatnonzero(new))
     totals = np.empty(len(keys), dtype=np.uint64)
     totals[order] = sums[np.cumsum(new) - 1]
-    width, packed = pack(totals, first)
+    widths, packed = pack(totals, first)
     n = len(first)
     rows = {"kind": np.full(n, kind), "bucket": np.full(n, bucket), "block": pa.concat_arrays([table.column("block").combine_chunks(), pa.array([DISTINCT])]),
-            "widths": np.full(n, width), "totals": pa.concat_arrays([packed, pa.nulls(1, pa.binary())]),
+            "widths": np.append(widths, 1), "totals": pa.concat_arrays([packed, pa.nulls(1, pa.binary())]),
             "distinct": pa.concat_arrays([pa.nulls(n - 1, pa.int64()), pa.array([int((sums > 0).sum())])])}
     return pa.Table.from_batches([arrow_table(rows, schema)], schema)
 
