@@ -23,6 +23,7 @@ from gridloom.operators.dedup import keep_first, keep_last
 from gridloom.operators.fill import (backward_fill, fill_forward_then_backward,
                                      forward_fill, hourly_spine)
 from gridloom.operators.ordering import first_n, last_n, sort_by_time
+from gridloom.operators.sequences import mean_of_first_feature
 from gridloom.operators.profile import null_counts as profile_null_counts
 from gridloom.operators.profile import row_counts as profile_row_counts
 from gridloom.operators.series import (align_feeds, drop_incomplete, hourly_mean as
@@ -615,7 +616,7 @@ def sliding_sequences_job(spark: SparkSession, folder: str, as_of=AS_OF) -> Data
 
 
 def _scores(spark: SparkSession, folder: str, as_of):
-    from gridloom.operators.sequences import mean_of_first_feature, score_sequences
+    from gridloom.operators.sequences import score_sequences
     from gridloom.plans.model import forecast_sequences
     forecast, stats = _model_inputs(spark, folder, as_of)
     scored = score_sequences(forecast_sequences(forecast, stats), mean_of_first_feature)
@@ -781,6 +782,24 @@ def backfill_stores_daily(spark: SparkSession, folder: str,
     return store_summary(spark, root, _store_schemas(spark, folder))
 
 
+def daily_forecast_run(spark: SparkSession, folder: str,
+                       runs=(utc("2024-11-10T20:30:00Z"), PREVIOUS_AS_OF, AS_OF),
+                       make_predict_fn=mean_of_first_feature) -> DataFrame:
+    """The whole daily job, starting with no stores: refresh both at each ``as_of`` of
+    ``runs``, score every forecast hour of the last one with the caller's model, and
+    write the predicted coast load as a table."""
+    from gridloom.plans.model import predict_from_stores
+    from gridloom.plans.stores import read_store, refresh_stores as refresh, store_paths
+    t = _tables(spark, folder)
+    root = new_run_dir(spark, "daily-forecast")
+    for as_of in runs:
+        batches = refresh(spark, t, root, as_of)
+    past = read_store(spark, store_paths(root)["past"], spark.read.parquet(batches["past"]).schema)
+    predicted = predict_from_stores(past, spark.read.parquet(batches["forecast"]), make_predict_fn)
+    predicted.write.parquet(f"{root}/predicted-coast")
+    return spark.read.parquet(f"{root}/predicted-coast")
+
+
 # ---------------------------------------------------------------------------
 # Forecast quality and price events
 # ---------------------------------------------------------------------------
@@ -888,3 +907,46 @@ def site_energy_cost(spark: SparkSession, folder: str) -> DataFrame:
     day_ahead = prices.day_ahead_rows(t.da_prices()).select("location", F.col("interval_start").alias("date"), F.col("spp").alias("price"))
     realtime = _hourly_mean_rows(spark, folder).select("location", F.col("hour").alias("date"), F.col("spp_mean").alias("price"))
     return cost(t.sites(), planned_and_actual_load(t.load_forecast()), day_ahead, realtime)
+
+
+# ---------------------------------------------------------------------------
+# Planning and trading
+# ---------------------------------------------------------------------------
+
+def monthly_peak_alerts(spark: SparkSession, folder: str, first: dt.date = FIRST_RUN,
+                        last: dt.date = LAST_RUN) -> DataFrame:
+    """Whether and when each area expects a new monthly peak, as known at 20:30Z of every day."""
+    from gridloom.plans.history import Runs, daily_runs
+    from gridloom.plans.peaks import monthly_peak_alerts as alerts
+    return alerts(_tables(spark, folder).load_forecast(), Runs(spark, daily_runs(first, last)))
+
+
+def storage_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What a battery could at best have earned at each location on each market day."""
+    from gridloom.plans.trading import storage_value as value
+    return value(_hourly_mean_rows(spark, folder))
+
+
+def best_hedge_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """The trading hub that follows each other location's price most closely."""
+    from gridloom.plans.trading import best_hedge_hub as hedge
+    shared_dir(spark)
+    rows = prices.realtime_rows(_tables(spark, folder).rt_prices())
+    hourly = rows.groupBy("location", floor_hour("interval_start").alias("hour")).agg(
+        F.avg("spp").alias("spp_mean"), F.max(F.col("location_type") == "trading hub").alias("is_hub")).checkpoint()
+    return hedge(hourly, hourly.where("is_hub"))
+
+
+def extend_price_horizon(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Forecast features as far as load, renewables and weather reach, with usual
+    prices after the last day-ahead one."""
+    from gridloom.plans.price_horizon import with_price_horizon
+    shared_dir(spark)
+    t = _tables(spark, folder)
+    return with_price_horizon(build_feeds(t, as_of), t.rt_prices())
+
+
+def best_known_features(spark: SparkSession, folder: str, start=SPINE_START, end=SPINE_END) -> DataFrame:
+    """Past features of every site and hour, each value from the best source that has it."""
+    from gridloom.plans.best_known import best_known_features as features
+    return features(_tables(spark, folder), start, end)

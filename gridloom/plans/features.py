@@ -91,7 +91,8 @@ def build_feeds(tables: Tables, as_of: dt.datetime, whole: bool = False) -> Feed
     )
 
 
-def _site_feeds(feeds: Feeds, past: bool) -> list[DataFrame]:
+def site_feeds(feeds: Feeds, past: bool) -> list[DataFrame]:
+    """Load, prices, renewables and weather of one half, each by ``site_id, date``."""
     sites = feeds.sites.select("site_id", "area", "price_location", "region", "station")
     half = F.col("is_past") if past else ~F.col("is_past")
     load = (sites.select("site_id", "area")
@@ -119,7 +120,7 @@ def feature_table(feeds: Feeds, past: bool, tz: str = FEATURE_CLOCK) -> DataFram
     without a region give no rows. Past uses renewables actuals, forecast uses
     the renewables forecast.
     """
-    joined = align_feeds(_site_feeds(feeds, past), ["site_id", "date"])
+    joined = align_feeds(site_feeds(feeds, past), ["site_id", "date"])
     return with_calendar(joined, "date", tz).select(
         *(PAST_COLUMNS if past else FORECAST_COLUMNS))
 

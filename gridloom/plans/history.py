@@ -49,7 +49,7 @@ class Runs:
     def __init__(self, spark: SparkSession, as_ofs: Sequence[dt.datetime]):
         if not as_ofs:
             raise ValueError("no run given")
-        self.last = max(as_ofs)
+        self.first, self.last = min(as_ofs), max(as_ofs)
         windows = {name: [day_window(as_of, *window) for as_of in as_ofs] for name, window in WINDOWS.items()}
         self.bounds = {name: (min(a for a, _ in w), max(b for _, b in w)) for name, w in windows.items()}
         rows = [(as_of, local_day(as_of, MARKET_TZ), *[x for w in windows.values() for x in w[i]])
@@ -74,7 +74,8 @@ def with_span(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.withColumn("until", F.lead(order[0]).over(later))
 
 
-def _newest(published: str) -> Column:
+def newest_for_run(published: str) -> Column:
+    """Whether a publication was the newest of its key at the run's ``as_of``."""
     return (F.col("as_of") >= F.col(published)) & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
 
 
@@ -93,7 +94,7 @@ def known_at(raw: DataFrame, runs: Runs, keys: Sequence[str], window: str) -> Da
         spans,
         F.greatest(local_date(PUBLISHED, MARKET_TZ), F.date_sub(day, ahead + 1)),
         F.least(local_date("until", MARKET_TZ), F.date_add(day, back + 1)),
-        _newest(PUBLISHED) & (F.col(INTERVAL) >= F.col(f"{window}_start")) & (F.col(INTERVAL) < F.col(f"{window}_end")))
+        newest_for_run(PUBLISHED) & (F.col(INTERVAL) >= F.col(f"{window}_start")) & (F.col(INTERVAL) < F.col(f"{window}_end")))
     return seen.drop("until", "run_day")
 
 
@@ -114,7 +115,7 @@ def price_history(rt_raw: DataFrame, da_raw: DataFrame, runs: Runs, past: bool)
     keys = ["location", "interval_start"]
     spans = with_span(keep_last(published, [*keys, PUBLISHED], []), keys, [PUBLISHED])
     seen = runs.seeing(spans, local_date(PUBLISHED, MARKET_TZ),
-                       F.least(local_date("until", MARKET_TZ), F.date_add("delivery_date", 1)), _newest(PUBLISHED))
+                       F.least(local_date("until", MARKET_TZ), F.date_add("delivery_date", 1)), newest_for_run(PUBLISHED))
     seen = seen.select("as_of", "run_day", "location", floor_hour("interval_start").alias("date"), "lmp", "delivery_date")
     sources = [(2, seen.where("delivery_date = run_day")), (3, latest_delivery_day(seen, ["as_of", "location"]))]
     sources = [(rank, rows.select("as_of", "location", "date", "lmp")) for rank, rows in sources]
@@ -149,7 +150,7 @@ def weather_history(docs: DataFrame, runs: Runs) -> DataFrame:
                       ["station", "request_kind"], ["requested_utc", "doc_id"])
     requested = local_date("requested_utc", MARKET_TZ)
     seen = runs.seeing(spans, requested, F.least(local_date("until", MARKET_TZ), F.date_add(requested, RESPONSE_DAYS + 1)),
-                       _newest("requested_utc")).select("doc_id", "as_of")
+                       newest_for_run("requested_utc")).select("doc_id", "as_of")
     hours = flatten_hours(docs.join(seen, "doc_id", "left_semi"), keep=("doc_id", "station")).where("date is not null")
     return hours.join(seen, "doc_id").select("as_of", "station", "date", *WEATHER_MEASURES)
 

@@ -148,6 +148,18 @@ def predict_load(feeds: Feeds, make_predict_fn: Callable[[], PredictFn] | None =
     return predictions(sequences, stats, make_predict_fn)
 
 
+def predict_from_stores(past: DataFrame, forecast: DataFrame, make_predict_fn: Callable[[], PredictFn]) -> DataFrame:
+    """Predicted coast load of each forecast row, scaled with each site's range over
+    its whole ``past`` store, whose last rows lead the forecast.
+
+    One row per ``(site_id, date)`` of ``forecast``; null where fewer than 24 rows end
+    there or the model gives no number. Both tables are read several times, so pass
+    stored ones."""
+    stats = scaling_stats(past)
+    scored = predictions(forecast_sequences(forecast, stats, past_table=past), stats, make_predict_fn)
+    return forecast.select(*KEYS).distinct().join(scored, KEYS, "left")
+
+
 # ---------------------------------------------------------------------------
 # Regression over all hours
 # ---------------------------------------------------------------------------

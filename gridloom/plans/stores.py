@@ -311,14 +311,14 @@ def store_paths(root: str) -> dict[str, str]:
 
 
 def refresh_stores(spark: SparkSession, tables: Tables, root: str, as_of: dt.datetime,
-                   steps: Sequence[str] = ("past", "forecast")) -> None:
+                   steps: Sequence[str] = ("past", "forecast")) -> dict[str, str]:
     """One incremental run at ``as_of``: build both feature tables, merge the
     past batch by append-new-keys and the forecast batch by replace-from-batch,
     and append one audit row per store after its merge.
 
     ``steps`` runs a subset of the merges, in order (``past`` then
     ``forecast``); rerunning a whole run after an interruption leaves the
-    stores an uninterrupted run gives.
+    stores an uninterrupted run gives. Returns where each merged batch is staged.
     """
     paths = store_paths(root)
     stamp = f"{as_of.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -334,6 +334,7 @@ def refresh_stores(spark: SparkSession, tables: Tables, root: str, as_of: dt.dat
             append_audit(spark, paths["audit"], audit_row(spark, as_of, "forecast", fields))
     finally:
         feeds.unpersist()
+    return {step: f"{paths['staging']}/{stamp}/{step}/batch" for step in steps}
 
 
 def store_summary(spark: SparkSession, root: str, schema_of: dict[str, T.StructType]

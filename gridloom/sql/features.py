@@ -445,7 +445,71 @@ REFETCH_RANGES = "WITH " + WEATHER_HOURS + """, prices AS (
 )
 SELECT feed, series, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM missing GROUP BY feed, series, run"""
 
+# The first of up to three runs that has a past row keeps it; the last run's forecast is
+# scored by the mean scaled temperature of the 24 rows that end at each hour.
+DAILY_FORECAST_RUN = "WITH store AS (SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT {i} AS run, * FROM ({past_table(NOW - dt.timedelta(days=2 - i))})" for i in range(3)) + """)
+    QUALIFY row_number() OVER (PARTITION BY site_id, date ORDER BY run) = 1
+), fitted AS (
+    SELECT site_id, min(temp) AS low, max(temp) AS high, min(coast) AS coast_low, max(coast) AS coast_high FROM store GROUP BY 1
+), steps AS (
+    SELECT DISTINCT site_id, date, temp, true AS is_forecast FROM (""" + forecast_table() + """)
+    UNION ALL (SELECT site_id, date, temp, false FROM store QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY date DESC) <= 23)
+), scaled AS (
+    SELECT s.*, coast_low, coast_high, CASE WHEN temp IS NULL THEN NULL WHEN high = low THEN 0 ELSE (temp - low) / (high - low) END AS x
+    FROM steps s LEFT JOIN fitted USING (site_id)
+), scored AS (
+    SELECT *, CASE WHEN count(x) OVER w = 24 THEN avg(x) OVER w END AS score
+    FROM scaled WINDOW w AS (PARTITION BY site_id ORDER BY date ROWS 23 PRECEDING)
+)
+SELECT site_id, date, score * (coast_high - coast_low) + coast_low AS predicted_coast FROM scored WHERE is_forecast"""
+
+
+def _last(value: str, source: str, key: str, t: str = "interval_start_utc", order: str = "publish_time_utc") -> str:
+    """The last published value of each series and interval that isn't missing."""
+    return (f"SELECT {key} AS series, timezone('UTC', {t}) AS date, {value} AS value FROM {source} "
+            f"WHERE {value} IS NOT NULL AND NOT isnan({value}) AND {t} IS NOT NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY {key}, {t} ORDER BY {order} DESC, {value} DESC) = 1")
+
+
+def _hour_means(value: str) -> str:
+    return f"SELECT series, date_trunc('hour', date) AS date, avg(value) AS value FROM ({_last(value, 'renew_actuals', 'region')}) GROUP BY ALL"
+
+
+def _hour_weather(measure: str) -> str:
+    return (f"SELECT station AS series, date_trunc('hour', instant) AS date, {measure} AS value, request_kind = 'yesterday' AS measured "
+            f"FROM weather_hours WHERE {measure} IS NOT NULL AND instant IS NOT NULL QUALIFY row_number() OVER (PARTITION BY station, "
+            f"date_trunc('hour', instant) ORDER BY request_kind = 'yesterday' DESC, requested_utc DESC, doc_id DESC, {measure} DESC) = 1")
+
+
+_SOURCES = {
+    "coast": ("area", _last("coast", "load_forecast", "area")),
+    "system_total": ("area", _last("system_total", "load_forecast", "area")),
+    "realtime": ("price_location", "SELECT location AS series, date_trunc('hour', timezone('UTC', ts)) AS date, avg(spp) AS value FROM realtime_rows WHERE ts IS NOT NULL GROUP BY ALL"),
+    "day_ahead": ("price_location", _last("spp", "day_ahead_times", "location", "ts")),
+    "wind": ("region", _hour_means("actual_wind_mw")), "solar": ("region", _hour_means("actual_solar_mw")),
+    "wind_forecast": ("region", _last("wind_forecast_mw", "renew_forecast", "region")),
+    "solar_forecast": ("region", _last("solar_forecast_mw", "renew_forecast", "region")),
+    **{m: ("station", _hour_weather(m)) for m in MEASURES.split(", ")},
+}
+_MEASURED = ["coast.value IS NOT NULL", "system_total.value IS NOT NULL", "realtime.value IS NOT NULL", "wind.value IS NOT NULL",
+             "solar.value IS NOT NULL", *[f"coalesce({m}.measured, false)" for m in MEASURES.split(", ")]]
+BEST_KNOWN_FEATURES = ("WITH " + WEATHER_HOURS + ", realtime_rows AS (SELECT location, CASE WHEN regexp_full_match(time, " + ISO
+    + ") THEN try_cast(time AS TIMESTAMPTZ) END AS ts, spp FROM rt_prices WHERE lower(trim(market)) = 'real_time_15_min' AND NOT isnan(spp)"
+    + "), day_ahead_times AS (SELECT *, CASE WHEN regexp_full_match(time, " + ISO + ") THEN try_cast(time AS TIMESTAMPTZ) END AS ts FROM da_prices), "
+    + ", ".join(f"{name} AS ({sql})" for name, (_, sql) in _SOURCES.items()) + """
+SELECT j.site_id, j.date, coast.value AS coast, system_total.value AS system_total, coalesce(realtime.value, day_ahead.value) AS lmp,
+       j.price_location AS location, coalesce(wind.value, wind_forecast.value) AS actual_wind_mw,
+       coalesce(solar.value, solar_forecast.value) AS actual_solar_mw, """
+    + ", ".join(f"{m}.value AS {m}" for m in MEASURES.split(", ")) + "," + CALENDAR + ", 16 - "
+    + " - ".join(f"CAST({m} AS INTEGER)" for m in _MEASURED) + """ AS fallbacks
+FROM (SELECT *, unnest(generate_series(TIMESTAMP '2024-10-20', TIMESTAMP '2024-11-16 23:00:00', INTERVAL 1 HOUR)) AS date
+      FROM sites WHERE region IS NOT NULL) j """
+    + " ".join(f"LEFT JOIN {name} ON {name}.series = j.{key} AND {name}.date = j.date" for name, (key, _) in _SOURCES.items()))
+
 STATEMENTS = {
+    "daily_forecast_run": DAILY_FORECAST_RUN,
+    "best_known_features": BEST_KNOWN_FEATURES,
     "forecast_feature_history": FORECAST_FEATURE_HISTORY,
     "restate_past_store": RESTATE_PAST_STORE,
     "refetch_ranges": REFETCH_RANGES,
