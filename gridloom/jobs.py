@@ -921,6 +921,24 @@ def monthly_peak_alerts(spark: SparkSession, folder: str, first: dt.date = FIRST
     return alerts(_tables(spark, folder).load_forecast(), Runs(spark, daily_runs(first, last)))
 
 
+def correct_renewables_forecast(spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 10, 27),
+                                last: dt.date = LAST_RUN) -> DataFrame:
+    """Wind and solar forecasts at 20:30Z of every day, and without the errors that
+    each region's last days show."""
+    from gridloom.plans.forecast_errors import correct_renewables
+    from gridloom.plans.history import daily_runs
+    return correct_renewables(_tables(spark, folder), daily_runs(first, last))
+
+
+def load_forecast_range(spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 10, 29),
+                        last: dt.date = dt.date(2024, 11, 12)) -> DataFrame:
+    """The range that should hold each coming hour's coast load in 80 % of cases, as
+    known at 20:30Z of every day, beside the load that followed."""
+    from gridloom.plans.forecast_errors import load_range
+    from gridloom.plans.history import daily_runs
+    return load_range(_tables(spark, folder).load_forecast(), daily_runs(first, last))
+
+
 def storage_value(spark: SparkSession, folder: str) -> DataFrame:
     """What a battery could at best have earned at each location on each market day."""
     from gridloom.plans.trading import storage_value as value

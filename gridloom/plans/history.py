@@ -44,13 +44,15 @@ def daily_runs(first: dt.date, last: dt.date, at: dt.time = dt.time(20, 30)) ->
 
 
 class Runs:
-    """The runs to build: a table of one small row each, and their common bounds."""
+    """The runs to build: a table of one small row each, and their common bounds.
+    ``windows`` replaces some of WINDOWS."""
 
-    def __init__(self, spark: SparkSession, as_ofs: Sequence[dt.datetime]):
+    def __init__(self, spark: SparkSession, as_ofs: Sequence[dt.datetime], **windows: tuple[str, int, int]):
         if not as_ofs:
             raise ValueError("no run given")
         self.first, self.last = min(as_ofs), max(as_ofs)
-        windows = {name: [day_window(as_of, *window) for as_of in as_ofs] for name, window in WINDOWS.items()}
+        self.windows = WINDOWS | windows
+        windows = {name: [day_window(as_of, *window) for as_of in as_ofs] for name, window in self.windows.items()}
         self.bounds = {name: (min(a for a, _ in w), max(b for _, b in w)) for name, w in windows.items()}
         rows = [(as_of, local_day(as_of, MARKET_TZ), *[x for w in windows.values() for x in w[i]])
                 for i, as_of in enumerate(as_ofs)]
@@ -84,7 +86,7 @@ def known_at(raw: DataFrame, runs: Runs, keys: Sequence[str], window: str) -> Da
 
     ``keys`` end with the interval start. NaN is null. Runs on days outside a
     publication's span or window are never generated."""
-    _, back, ahead = WINDOWS[window]
+    _, back, ahead = runs.windows[window]
     start, end = runs.bounds[window]
     rows = nan_as_null(raw.where((F.col(PUBLISHED) <= F.lit(runs.last)) & (F.col(INTERVAL) >= F.lit(start))
                                  & (F.col(INTERVAL) < F.lit(end))))

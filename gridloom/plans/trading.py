@@ -55,7 +55,8 @@ def best_hedge_hub(hourly: DataFrame, hubs: DataFrame, least_hours: int = 168, l
     of_hubs = prices.join(names, "location", "left_semi").select(
         F.col("location").alias("hub"), "hour", F.col("price").alias("hub_price"))
     pairs = prices.join(names, "location", "left_anti").join(of_hubs, "hour").groupBy("location", "hub").agg(
-        F.count(F.lit(1)).alias("hours"), F.corr("price", "hub_price").alias("correlation"),
+        F.count(F.lit(1)).alias("hours"),
+        (F.covar_pop("price", "hub_price") / F.nullif(F.stddev_pop("price") * F.stddev_pop("hub_price"), F.lit(0.0))).alias("correlation"),
         (F.covar_pop("price", "hub_price") / F.nullif(F.var_pop("hub_price"), F.lit(0.0))).alias("hedge_ratio"),
         F.least(F.max("price") - F.min("price"), F.max("hub_price") - F.min("hub_price")).alias("range"))
     usable = pairs.where((F.col("hours") >= least_hours) & (F.col("range") >= least_range)).drop("range")
