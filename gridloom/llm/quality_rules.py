@@ -20,7 +20,6 @@ BUCKET_BITS = 16
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WINDOW = 8
 THRESHOLD = -0.1
-TRUSTED = 20_000
 PRIOR = 1 << 12
 
 
@@ -51,17 +50,15 @@ def repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def likeness(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text", sample: int = TRUSTED) -> np.ndarray:
+def likeness(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted texts to that in all.
 
-    ``trusted`` holds the ids of trusted texts; of more than ``sample`` those
-    first by a hash are used. All texts count for the corpus. Where no text is
-    trusted, the ratios are zero.
+    ``trusted`` holds the ids of trusted texts. All texts count for the corpus.
+    Where no text is trusted, the ratios are zero.
     """
-    chosen = trusted.select(quoted(id).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    # Of at most ``sample`` ids.
+    chosen = trusted.select(quoted(id).alias("id")).where("id is not null").distinct()
     rows = (docs.select(quoted(id).alias("id"), quoted(text).cast("string").alias("text_"))
-            .join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "id", "left").select("text_", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+            .join(chosen.withColumn("trusted", F.lit(True)), "id", "left").select("text_", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     size = 1 << BUCKET_BITS
 
     def count(batches):

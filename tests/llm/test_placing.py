@@ -60,3 +60,14 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert found[0, 0].first_word == 40 and found[0, 0].n_words == found[0, 0].n_equal == 25
     assert found[1, 1].n_equal < found[1, 1].n_words
     assert contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_as_exact_copies(spark):
+    words = [f"w{i}" for i in range(9)]
+    items = [(size, " ".join(words[:size])) for size in range(1, 10)] + [(20, "今天天气很好"), (21, "ไทยแลนด์"), (22, ""), (23, None)]
+    texts = [(size, "so " + " ".join(words[:size]).upper() + ", and on " + words[0]) for size in range(1, 10)]
+    texts += [(20, "他说今天天气很好。Yes"), (21, "今天天气"), (22, "xไทยแลนด์x"), (23, None), (24, "")]
+    found = contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.first_word, r.n_words) for r in found.collect()}
+    expected = {(doc, item): (1, item) for doc in range(1, 10) for item in range(1, doc + 1)}
+    assert got == expected | {(20, 20): (2, 6), (22, 21): (1, 8)}
