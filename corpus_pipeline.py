@@ -19,6 +19,7 @@ from gridloom.llm.repeats import remove_repeats
 from gridloom.llm.simhash import near_duplicates
 
 LEAST_SCORE = 0.5
+LEAST_PASSAGE = 7
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -72,10 +73,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage, each judged by its own text."""
+    """Drop documents that hold a benchmark passage of LEAST_PASSAGE words or more,
+    each judged by its own text; shorter ones also occur by chance."""
     keyed = with_keys(docs)
     leaks = contamination(keyed.select("key", "document.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), id="key")
-    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select("document.*")
+    return keyed.join(leaks.where(F.col("n_words") >= LEAST_PASSAGE).select("key").distinct(), "key", "left_anti").select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
