@@ -3,9 +3,10 @@
 Fills are running window frames that end at the current row. The backward
 fill runs the same running frame over descending time rather than a frame
 that ends at ``UNBOUNDED FOLLOWING``, which Spark recomputes for every row.
-Each window is partitioned by the series key only; callers place a series on
-a bounded spine first, so a partition holds one series' hours, whatever the
-volume of raw rows behind them.
+Each window is partitioned by the series key; callers place a series on a bounded
+spine first, so a partition holds one series' hours, whatever the volume of raw
+rows behind them. A series too long for one task is filled in stretches of days,
+each of which starts from the last value observed before it.
 """
 
 from __future__ import annotations
@@ -17,38 +18,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.time import ts_literal
+from gridloom.operators.stretches import DAYS, stretches_before, with_stretches
 
 
-def _running(keys: Sequence[str], order: Column) -> Window:
-    return (Window.partitionBy(*keys).orderBy(order)
+def _fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], t: str, suffix: str,
+          days: int | None, forward: bool) -> DataFrame:
+    order = F.col(t).asc() if forward else F.col(t).desc()
+
+    def last_seen(c: str, parts: Sequence[str]) -> Column:
+        return F.last(F.col(c), ignorenulls=True).over(
+            Window.partitionBy(*parts).orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    if keys and days is None:
+        return df.withColumns({c + suffix: last_seen(c, keys) for c in cols})
+    rows = with_stretches(df, keys, t, days or DAYS)
+    nearest = F.max if forward else F.min
+    edges = rows.groupBy("_stretch").agg(*[
+        nearest(F.when(F.col(c).isNotNull(), F.struct(F.col(t).alias("t"), F.col(c).alias("value"))))["value"].alias(c)
+        for c in cols])
+    carried = edges.select("_stretch", *[
+        F.last(F.col(c), ignorenulls=True).over(stretches_before(keys, forward)).alias(f"_carried_{c}")
+        for c in cols])
+    return (rows.join(carried, "_stretch")
+            .withColumns({c + suffix: F.coalesce(last_seen(c, ["_stretch"]), F.col(f"_carried_{c}"))
+                          for c in cols})
+            .drop("_stretch", *[f"_carried_{c}" for c in cols]))
+
 
 def forward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], t: str,
-                 suffix: str = "") -> DataFrame:
+                 suffix: str = "", days: int | None = None) -> DataFrame:
     """Carry each column's last observed value forward without limit.
 
     Observed values never change and a leading gap stays null. With a
     ``suffix`` the filled values go to new columns ``c + suffix``.
+
+    One task fills a whole series. For series too long for that, ``days`` cuts
+    them into stretches of so many days with the same result. Without ``keys``
+    the table is one series, and is always cut.
     """
-    w = _running(keys, F.col(t).asc())
-    return df.withColumns({
-        c + suffix: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    return _fill(df, cols, keys, t, suffix, days, forward=True)
 
 
 def backward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], t: str,
-                  suffix: str = "") -> DataFrame:
-    """Fill each column from its next observed value; a trailing gap stays null."""
-    w = _running(keys, F.col(t).desc())
-    return df.withColumns({
-        c + suffix: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+                  suffix: str = "", days: int | None = None) -> DataFrame:
+    """Fill each column from its next observed value; a trailing gap stays null.
+    ``days`` works as in :func:`forward_fill`."""
+    return _fill(df, cols, keys, t, suffix, days, forward=False)
 
 
 def fill_forward_then_backward(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
-                               t: str) -> DataFrame:
+                               t: str, days: int | None = None) -> DataFrame:
     """Observed value, else the last earlier one, else the first later one."""
-    filled = forward_fill(df, cols, keys, t, suffix="__ff")
-    filled = backward_fill(filled, cols, keys, t, suffix="__bf")
+    filled = forward_fill(df, cols, keys, t, suffix="__ff", days=days)
+    filled = backward_fill(filled, cols, keys, t, suffix="__bf", days=days)
     return filled.withColumns({
         c: F.coalesce(F.col(c + "__ff"), F.col(c + "__bf")) for c in cols
     }).drop(*[c + s for c in cols for s in ("__ff", "__bf")])

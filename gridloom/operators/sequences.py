@@ -15,28 +15,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridloom.operators.stretches import DAYS, stretches_before, with_stretches
 from gridloom.session import ship_package
 
 PredictFn = Callable[[np.ndarray], np.ndarray]
 
+BLOCK_ROWS = 10_000
+
 
 def sliding_sequences(df: DataFrame, vector: str, keys: Sequence[str], t: str,
-                      length: int = 24, out: str = "seq", end: str = "end_date"
-                      ) -> DataFrame:
+                      length: int = 24, out: str = "seq", end: str = "end_date",
+                      days: int | None = None) -> DataFrame:
     """Overlapping windows of ``length`` consecutive rows per series, stride one.
 
     Each row from the ``length``-th on yields the window ending at it (``n``
     rows give ``n - length + 1`` windows, none when fewer). Rows are counted,
     so a window may span missing hours. Output: ``*keys, end, out`` where
     ``out`` is ``length`` vectors in time order.
+
+    One task cuts a whole series. For series too long for that, ``days`` (a
+    number of days that one task can sort) shares them among tasks with the same
+    result. Without ``keys`` the table is one series, and is always shared.
     """
-    w = (Window.partitionBy(*keys).orderBy(F.col(t).asc())
+    parts, order = list(keys), t
+    if days is not None or not keys:
+        df, parts, order = _overlapping_blocks(df, keys, t, length, days or DAYS), ["_block"], "_position"
+    w = (Window.partitionBy(*parts).orderBy(F.col(order).asc())
          .rowsBetween(-(length - 1), Window.currentRow))
     return (df.withColumn(out, F.collect_list(F.col(vector)).over(w))
               .where(F.size(out) == length)
               .select(*keys, F.col(t).alias(end), out))
 
 
+def _overlapping_blocks(df: DataFrame, keys: Sequence[str], t: str, length: int, days: int,
+                        rows: int = BLOCK_ROWS) -> DataFrame:
+    """Deal each series into blocks of ``rows`` consecutive rows, each with a copy
+    of the ``length - 1`` rows before it.
+
+    Adds ``_position``, the row's place in its series, and ``_block``. The copied
+    rows are too few to end a window of ``length`` rows themselves.
+    """
+    rows = max(rows, length)
+    cut = with_stretches(df, keys, t, days)
+    earlier = cut.groupBy("_stretch").count().select(
+        "_stretch", F.coalesce(F.sum("count").over(stretches_before(keys)), F.lit(0)).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("_stretch").orderBy(F.col(t).asc()))
+    placed = cut.join(earlier, "_stretch").withColumn("_position", F.col("_earlier") + place - 1)
+    number = F.floor(F.col("_position") / rows)
+    borrowed = F.col("_position") % rows > rows - length
+    numbers = F.when(borrowed, F.array(number, number + 1)).otherwise(F.array(number))
+    return (placed.withColumn("_number", F.explode(numbers))
+            .withColumn("_block", F.struct(*keys, "_number")))
+
+
 def score_sequences(df: DataFrame, make_predict_fn: Callable[[], PredictFn],
                     seq: str = "seq", shape: tuple[int, int] = (24, 22),
                     out: str = "score") -> DataFrame:

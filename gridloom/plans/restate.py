@@ -67,5 +67,5 @@ def restate_store(spark: SparkSession, store_path: str, latest: DataFrame, log_p
     if days:
         whole = joined.where(F.col(PARTITION).isin(days)).select(*keys, F.coalesce("_later", "_row").alias("_row"))
         whole = whole.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in latest.columns])
-        put_days(spark, store_path, stage_days(whole, days, store_path, t)[0])
+        put_days(spark, store_path, stage_days(whole, days, store_path, t))
     return spark.read.schema(log.schema).parquet(own_log)

@@ -12,9 +12,9 @@ Two merge rules keep the stores current:
 Each rule has a pure ``(old, new) -> DataFrame`` form and a writer over a
 Parquet table partitioned by ``utc_day`` (the UTC date of ``date``). The writers
 stage the batch once below the run folder (cutting its lineage, so an executor
-lost later never recomputes the feature joins), take every count from staged
-data before the store changes, and touch only the day partitions they must.
-Writers assume a single writer per store.
+lost later never recomputes the feature joins) and touch only the day partitions
+they must. Rows are counted by day and the counts kept in the store, so that its
+total needs no scan of unchanged days (see :func:`total_rows`). Writers assume a single writer per store.
 
 Days are replaced in two steps: their whole new content is staged below
 ``_merges`` in the store, which readers skip, and then overwrites them. If a
@@ -26,6 +26,7 @@ merge stops in between, the next one first puts the staged days in place (see
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -36,13 +37,14 @@ from pyspark.sql import types as T
 
 from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.plans.features import build_feeds, feature_table_forecast, feature_table_past
-from gridloom.session import has_data_files, mark, marked, path_exists
+from gridloom.session import has_data_files, mark, marked, path_exists, read_text, write_file
 from gridloom.sources.tables import Tables
 
 KEYS = ["site_id", "date"]
 SERIES = ["site_id"]
 PARTITION = "utc_day"
 MERGES = "_merges"
+COUNTS = "_row_counts.json"  # rows of each day; null for days to count anew
 DAY_MARK = "_day_mark"  # set on rows that only stand for a replaced day
 
 AUDIT_SCHEMA = T.StructType([
@@ -155,19 +157,54 @@ def _write_days(rows: DataFrame, path: str, mode: str) -> None:
          .partitionBy(PARTITION).parquet(path))
 
 
-def stage_days(rows: DataFrame, days: Sequence[dt.date], store_path: str, t: str) -> tuple[str, int]:
+def _row_counts(spark: SparkSession, store_path: str) -> dict[str, int | None] | None:
+    """The kept row counts by day, or None if there are none or their writer was
+    stopped halfway."""
+    try:
+        return json.loads(read_text(spark, f"{store_path}/{COUNTS}") or "null")
+    except json.JSONDecodeError:
+        return None
+
+
+def count_anew(spark: SparkSession, store_path: str, days: Sequence[dt.date | None]) -> None:
+    """Forget the row counts of ``days``; every writer does so before it changes them."""
+    known = _row_counts(spark, store_path)
+    if known is not None:
+        changing = {str(day or ""): None for day in days}
+        write_file(spark, f"{store_path}/{COUNTS}", json.dumps(known | changing).encode())
+
+
+def total_rows(spark: SparkSession, store_path: str) -> int:
+    """Number of rows in the store. Only days that changed since they were last
+    counted are read; a store without counts is read once."""
+    known = _row_counts(spark, store_path)
+    day = F.coalesce(F.col(PARTITION).cast("string"), F.lit(""))
+    rows = (spark.read.schema(f"{DAY_MARK} boolean, {PARTITION} date").parquet(store_path)
+            .where(F.col(DAY_MARK).isNull()))
+    if known is not None:
+        changed = [d for d, n in known.items() if n is None]
+        if not changed:
+            return sum(known.values())
+        rows = rows.where(day.isin(changed))
+    counted = {r["day"]: r["count"] for r in rows.groupBy(day.alias("day")).count().collect()}
+    counts = {d: n for d, n in (known or {}).items() if n is not None} | counted
+    write_file(spark, f"{store_path}/{COUNTS}", json.dumps(counts).encode())
+    return sum(counts.values())
+
+
+def stage_days(rows: DataFrame, days: Sequence[dt.date], store_path: str, t: str) -> str:
     """Stage ``rows`` as the whole new content of ``days``, out of readers' sight.
 
     Each day also gets a marked row, so that putting the days in place replaces
-    those that are left empty too. Returns the staged folder and the row count.
+    those that are left empty too. Returns the staged folder.
     """
     spark = rows.sparkSession
+    count_anew(spark, store_path, days)
     marks = spark.createDataFrame([(day, True) for day in days], f"{PARTITION} date, {DAY_MARK} boolean")
-    observed, seen = _observed(rows, t)
     path = f"{store_path}/{MERGES}/{uuid.uuid4().hex}"
-    _with_day(observed, t).unionByName(marks, allowMissingColumns=True).write.parquet(path)
+    _with_day(rows, t).unionByName(marks, allowMissingColumns=True).write.parquet(path)
     mark(spark, path, "_READY")
-    return path, int(_metrics(seen, spark.read.parquet(path).where(F.col(DAY_MARK).isNull()), t)["n"])
+    return path
 
 
 def put_days(spark: SparkSession, store_path: str, staged: str) -> None:
@@ -189,27 +226,31 @@ def merge_append(spark: SparkSession, store_path: str, batch: DataFrame, staging
 
     Creates the store if absent. Rows with unseen keys are appended straight
     into the store: appending never deletes, and a replay finds its keys
-    already stored. Counts come from observations of the writes. Returns the
-    audit fields.
+    already stored. Returns the audit fields.
     """
+    finish_merges(spark, store_path)
     staged, stats = stage_observed(one_per_key(batch, keys), f"{staging}/batch", t)
     batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
-    old = read_store(spark, store_path, staged.schema)
-    if old is None:
+    if read_store(spark, store_path, staged.schema) is None:
         _write_days(_with_day(staged, t), store_path, "append")
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
-    stored = old.count()
-    same_days = read_store(spark, store_path, staged.schema, lo, hi) if batch_rows else old
-    unseen = staged.join(same_days.select(*keys), list(keys), "left_anti")
-    fresh, seen = _observed(unseen, t)
-    _write_days(_with_day(fresh, t), store_path, "append")
-    try:
-        new_rows = int(seen.get["n"])
-    except Exception:
-        new_rows = read_store(spark, store_path, staged.schema).count() - stored
-    return dict(action="appended", batch_rows=batch_rows, new_rows=new_rows,
-                total_rows=stored + new_rows, first_date=lo, last_date=hi)
+    total = before = total_rows(spark, store_path)
+    if batch_rows:
+        same_days = read_store(spark, store_path, staged.schema, lo, hi)
+        count_anew(spark, store_path, [None, *_days_between(lo, hi)])
+        _write_days(_with_day(staged.join(same_days.select(*keys), list(keys), "left_anti"), t), store_path, "append")
+        total = total_rows(spark, store_path)
+    return dict(action="appended", batch_rows=batch_rows, new_rows=total - before,
+                total_rows=total, first_date=lo, last_date=hi)
+
+
+def _days_between(lo: dt.datetime | None, hi: dt.datetime | None) -> list[dt.date]:
+    """The UTC days from ``lo`` to ``hi``, as collected from Spark."""
+    if lo is None:
+        return []
+    first, last = (x.astimezone(dt.timezone.utc).date() for x in (lo, hi))
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, staging: str,
@@ -221,22 +262,20 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     rewritten (dynamic partition overwrite, every surviving row of those days
     kept, other series included). An empty batch is a no-op. The new content of
     the affected days is staged first, so the store is never read while it is
-    overwritten, and every count is taken before the store changes. Returns the
-    audit fields.
+    overwritten. Returns the audit fields.
     """
     finish_merges(spark, store_path)
     staged, stats = stage_observed(one_per_key(batch, keys), f"{staging}/batch", t)
     batch_rows, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
-    old = read_store(spark, store_path, staged.schema)
-    if old is None:
+    if read_store(spark, store_path, staged.schema) is None:
         _write_days(_with_day(staged, t), store_path, "append")
         return dict(action="created", batch_rows=batch_rows, new_rows=batch_rows,
                     total_rows=batch_rows, first_date=lo, last_date=hi)
     if batch_rows == 0:
         return dict(action="replaced", batch_rows=0, new_rows=0,
-                    total_rows=old.count(), first_date=None, last_date=None)
+                    total_rows=total_rows(spark, store_path), first_date=None, last_date=None)
     # No stored row before the batch's first day is dropped or rewritten.
-    stored, recent = old.count(), read_store(spark, store_path, staged.schema, since=lo)
+    recent = read_store(spark, store_path, staged.schema, since=lo)
     cutoffs = batch_cutoffs(staged, series, t)
     flagged = (recent.join(cutoffs, list(series), "left")
                   .withColumn("_drop", F.col("_cutoff").isNotNull() & (F.col(t) >= F.col("_cutoff")))
@@ -247,12 +286,9 @@ def merge_replace(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     affected_lit = [F.lit(d) for d in affected]
     kept_in_affected = (_with_day(flagged.where(~F.col("_drop")).drop("_drop"), t)
                         .where(F.col(PARTITION).isin(affected_lit)).drop(PARTITION))
-    rewrite, n_rewritten = stage_days(kept_in_affected.unionByName(staged), affected, store_path, t)
-    replaced = _with_day(recent, t).where(F.col(PARTITION).isin(affected_lit)).count()
-    total = stored - replaced + n_rewritten
-    put_days(spark, store_path, rewrite)
+    put_days(spark, store_path, stage_days(kept_in_affected.unionByName(staged), affected, store_path, t))
     return dict(action="replaced", batch_rows=batch_rows, new_rows=batch_rows,
-                total_rows=total, first_date=lo, last_date=hi)
+                total_rows=total_rows(spark, store_path), first_date=lo, last_date=hi)
 
 
 def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys: Sequence[str],
@@ -277,7 +313,7 @@ def upsert_latest(spark: SparkSession, store_path: str, batch: DataFrame, keys:
             in_days = (_with_day(old, t).where(F.col(PARTITION).isin([F.lit(d) for d in days]))
                        .drop(PARTITION))
             merged = in_days.unionByName(batch)
-        put_days(spark, store_path, stage_days(keep_last(merged, keys, order), days, store_path, t)[0])
+        put_days(spark, store_path, stage_days(keep_last(merged, keys, order), days, store_path, t))
         return batch.count()
     finally:
         batch.unpersist()

@@ -92,12 +92,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     target = f"{new_run_dir(spark, 'package')}/gridloom.zip"
-    fs, hpath = _fs(spark, target)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(buffer.getvalue()))
-    finally:
-        out.close()
+    write_file(spark, target, buffer.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
@@ -127,6 +122,28 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file, replacing it if it exists."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small UTF-8 file, or None if there is none."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def mark(spark: SparkSession, folder: str, name: str) -> None:
     """Put an empty file ``name`` into ``folder``."""
     fs, path = _fs(spark, f"{folder}/{name}")

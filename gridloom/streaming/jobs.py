@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridloom.functions.time import floor_hour
 from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.operators.series import hourly_mean
-from gridloom.plans.stores import (merge_append, merge_replace, read_store,
-                                   refresh_stores, upsert_latest)
+from gridloom.plans.stores import (merge_append, merge_replace, read_audit, read_store,
+                                   refresh_stores, store_paths, upsert_latest)
 from gridloom.schemas import LOAD_FORECAST, RENEW_ACTUALS, RT_PRICES, WEATHER_DOCS
 from gridloom.sources.feeds import nan_as_null
 from gridloom.sources.prices import realtime_market_rows, valid_realtime, with_interval_start
@@ -53,7 +53,7 @@ def _foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint
 # ---------------------------------------------------------------------------
 
 def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int | None = 1) -> StreamingQuery:
     """Keep hourly real-time price sums and counts per location current.
 
     The aggregation state lives in the checkpoint; each micro-batch upserts
@@ -111,7 +111,7 @@ def read_hourly_prices(spark: SparkSession, store: str) -> DataFrame:
 
 def latest_publication_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
                               schema, columns: list[str], keys: list[str],
-                              files_per_batch: int = 1) -> StreamingQuery:
+                              files_per_batch: int | None = 1) -> StreamingQuery:
     """Upsert the newest publication of every key as vintages land, in any
     order: a late older vintage never replaces a newer one, copies collapse."""
     published = "publish_time_utc"
@@ -125,7 +125,7 @@ def latest_publication_stream(spark: SparkSession, source: str, store: str, chec
 
 
 def load_vintage_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int | None = 1) -> StreamingQuery:
     """Newest load forecast per area and interval."""
     return latest_publication_stream(
         spark, source, store, checkpoint, LOAD_FORECAST,
@@ -134,7 +134,7 @@ def load_vintage_stream(spark: SparkSession, source: str, store: str, checkpoint
 
 
 def renewables_actual_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                             files_per_batch: int = 1) -> StreamingQuery:
+                             files_per_batch: int | None = 1) -> StreamingQuery:
     """Newest wind and solar actual per region and interval."""
     return latest_publication_stream(
         spark, source, store, checkpoint, RENEW_ACTUALS,
@@ -148,7 +148,7 @@ def renewables_actual_stream(spark: SparkSession, source: str, store: str, check
 # ---------------------------------------------------------------------------
 
 def weather_flatten_stream(spark: SparkSession, source: str, out: str, quarantine: str,
-                           checkpoint: str, files_per_batch: int = 1) -> list[StreamingQuery]:
+                           checkpoint: str, files_per_batch: int | None = 1) -> list[StreamingQuery]:
     """Flatten weather payloads into hourly rows as documents land.
 
     Two append-only file sinks with their own commit logs: hour rows, and the
@@ -172,7 +172,7 @@ def weather_flatten_stream(spark: SparkSession, source: str, out: str, quarantin
 # ---------------------------------------------------------------------------
 
 def past_price_store_stream(spark: SparkSession, source: str, store: str, audit: str,
-                            checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                            checkpoint: str, files_per_batch: int | None = 1) -> StreamingQuery:
     """Extend a past price store keyed ``(location, hour)`` once per
     micro-batch: the batch's own hourly means are merged with stored rows
     winning, and one audit row per batch is written (replacing its own row
@@ -215,7 +215,7 @@ def vintage_replace_batch(rows: DataFrame, series: list[str], t: str, published:
 
 
 def forecast_replace_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                            files_per_batch: int = 1) -> StreamingQuery:
+                            files_per_batch: int | None = 1) -> StreamingQuery:
     """Replace each area's stored load forecast from the first interval of
     every newly landed vintage on (files land in publication order)."""
     series, t, published = ["area"], "interval_start_utc", "publish_time_utc"
@@ -238,13 +238,18 @@ def refresh_trigger_stream(spark: SparkSession, tables: Tables, ticks: str, root
                            checkpoint: str) -> StreamingQuery:
     """Run the store refresh once per ``as_of`` tick landing in ``ticks``
     (JSON lines with an ``as_of`` timestamp), in time order, each over the
-    stores the previous one left. A restart resumes at the next tick."""
+    stores the previous one left. A restart resumes at the next tick. A merge
+    that has its audit row is done: a replayed tick does not repeat it."""
+    audit = store_paths(root)["audit"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         micros = [r[0] for r in batch.select(F.unix_micros("as_of")).orderBy(1).collect()]
         for us in micros:
             as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
-            refresh_stores(spark, tables, root, as_of)
+            done = {r.store for r in read_audit(spark, audit).where(F.unix_micros("as_of") == us).collect()}
+            steps = [step for step in ("past", "forecast") if step not in done]
+            if steps:
+                refresh_stores(spark, tables, root, as_of, steps)
 
     stream = landed_stream(spark, ticks, "as_of timestamp", 1, fmt="json")
     return _foreach(stream, run, checkpoint)

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                  files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+                  files_per_batch: int | None = 1, fmt: str = "parquet") -> DataFrame:
     """Stream the files landing in ``folder``, oldest first, with a declared
-    schema; each micro-batch takes at most ``files_per_batch`` new files."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .format(fmt).load(folder))
+    schema; each micro-batch takes at most ``files_per_batch`` new files, or all
+    of them if that is None."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder)
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_rows
+from gridloom.operators import sequences
 from gridloom.operators.dedup import keep_first, keep_last, latest_vintage, one_per_key
 from gridloom.operators.fill import (backward_fill, fill_forward_then_backward, forward_fill,
                                      hourly_spine, reindex_to_spine)
 from gridloom.operators.ordering import first_n, last_n, sort_by_time
 from gridloom.operators.profile import null_counts, time_range
+from gridloom.operators.sequences import sliding_sequences
 from gridloom.operators.series import (align_feeds, drop_incomplete, hourly_mean,
                                        priority_union, split_at)
 
@@ -185,3 +187,35 @@ def test_operators_do_not_depend_on_partitioning(spark):
     d = spark_rows(hourly_mean(df.repartition(6), ["v"], ["k"], "t"))
     assert_same_rows(c, d)
     assert isinstance(c, pd.DataFrame)
+
+
+def long_series(spark):
+    """Made-up readings over 200 days: two series and one without a name, with
+    gaps that are longer than a stretch of days."""
+    rows = [(k, h(9 * i), float(i) if i % step == 0 and not 100 < i < 300 else None, [float(i)])
+            for k, step in (("a", 7), ("b", 50), (None, 3)) for i in range(530)]
+    return spark.createDataFrame(rows, "k string, t timestamp, v double, x array<double>")
+
+
+@pytest.mark.parametrize("fill", [forward_fill, backward_fill, fill_forward_then_backward])
+def test_fills_of_long_series_in_stretches_equal_whole_fills(spark, fill):
+    df = long_series(spark)
+    cut = fill(df, ["v"], ["k"], "t", days=10)
+    assert cut.columns == df.columns
+    assert_same_rows(spark_rows(cut.drop("x")), spark_rows(fill(df, ["v"], ["k"], "t").drop("x")))
+    one = df.where("k = 'b'")
+    assert_same_rows(spark_rows(fill(one, ["v"], [], "t").drop("x")), spark_rows(fill(one, ["v"], ["k"], "t").drop("x")))
+
+
+def test_sequences_of_long_series_in_blocks_equal_whole_sequences(spark, monkeypatch):
+    monkeypatch.setattr(sequences._overlapping_blocks, "__defaults__", (30,))
+    df = long_series(spark)
+    for length in (1, 24, 40):
+        whole = sliding_sequences(df, "x", ["k"], "t", length)
+        cut = sliding_sequences(df, "x", ["k"], "t", length, days=10)
+        assert cut.count() == 3 * (530 - length + 1)
+        assert cut.exceptAll(whole).count() == 0
+        one = sliding_sequences(df.where("k = 'a'"), "x", [], "t", length)
+        assert one.exceptAll(whole.where("k = 'a'").drop("k")).count() == 0 and one.count() == 530 - length + 1
+    few = df.where("k = 'a'").limit(5)
+    assert sliding_sequences(few, "x", [], "t").count() == 0

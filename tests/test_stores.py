@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ import pytest
 from gridloom.plans import stores
 from gridloom.plans.stores import (append_new_keys, merge_append, merge_replace, read_store,
                                    replace_from, rows_before_batch, upsert_latest)
-from gridloom.session import new_run_dir
+from gridloom.session import new_run_dir, write_file
 
 UTC = dt.timezone.utc
 SCHEMA = "site_id string, date timestamp, v double"
@@ -112,6 +113,39 @@ def test_empty_first_batch_creates_the_store_once(spark):
         assert (fields["action"], fields["new_rows"], fields["total_rows"]) == (then, 1, 1)
 
 
+def test_totals_read_changed_days_only(spark):
+    run = new_run_dir(spark, "test-totals")
+    for name, merge in (("past", merge_append), ("forecast", merge_replace)):
+        store = f"{run}/{name}"
+        merge(spark, store, frame(spark, [("s", h(i), 1.0) for i in range(12)]), f"{store}-1")
+        assert merge(spark, store, frame(spark, [("s", h(12), 2.0)]), f"{store}-2")["total_rows"] == 13
+        # An old day's files are deliberately broken: reading them would fail.
+        for file in glob.glob(f"{store}/utc_day=2024-11-12/part-*"):
+            open(file, "wb").write(b"broken for this test")
+        fields = merge(spark, store, frame(spark, [("s", h(12), 3.0), ("s", h(13), 3.0), ("t", h(16), 3.0)]), f"{store}-3")
+        assert fields["total_rows"] == 15 and fields["new_rows"] == (2 if name == "past" else 3)
+
+
+def test_totals_are_counted_anew_if_their_file_is_cut_off(spark):
+    run = new_run_dir(spark, "test-cut-totals")
+    store, rows = f"{run}/past", frame(spark, [("s", h(i), 1.0) for i in range(12)] + [("s", None, 1.0)])
+    merge_append(spark, store, rows, f"{run}/1")
+    assert stores.total_rows(spark, store) == 13
+    # Made up: what a writer that was stopped halfway leaves.
+    write_file(spark, f"{store}/{stores.COUNTS}", b'{"2024-11-12": 4, "2024')
+    assert stores.total_rows(spark, store) == stores.total_rows(spark, store) == 13
+
+
+def test_appending_first_finishes_an_interrupted_restatement(spark):
+    run = new_run_dir(spark, "test-finish-first")
+    store, rows = f"{run}/past", frame(spark, [("s", h(0), 1.0)])
+    merge_append(spark, store, rows, f"{run}/1")
+    stores.stage_days(rows.withColumn("v", F.lit(5.0)), [h(0).date()], store, "date")
+    assert merge_append(spark, store, frame(spark, [("s", h(1), 2.0)]), f"{run}/2")["total_rows"] == 2
+    stores.finish_merges(spark, store)
+    assert [v for _, _, v in values(read_store(spark, store, rows.schema))] == [5.0, 2.0]
+
+
 def test_upsert_latest_never_lets_older_rows_win(spark):
     run = new_run_dir(spark, "test-upsert")
     store = f"{run}/latest"

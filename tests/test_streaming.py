@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from gridloom.schemas import RT_PRICES
+from gridloom.plans.stores import read_audit, store_paths
 from gridloom.session import new_run_dir
-from gridloom.streaming.jobs import hourly_price_stream, read_hourly_prices, read_parse_counts
+from gridloom.sources.tables import Tables
+from gridloom.streaming.jobs import (hourly_price_stream, read_hourly_prices, read_parse_counts,
+                                     refresh_trigger_stream)
 
 
 def test_every_batch_keeps_its_count_of_unparseable_times(spark):
@@ -23,3 +26,13 @@ def test_every_batch_keeps_its_count_of_unparseable_times(spark):
     counts = read_parse_counts(spark, f"{run}/store").orderBy("batch_id").collect()
     assert [r.unparseable for r in counts] == [2, 0, 3, 1]
     assert [(r.location, r.spp_mean, r.n_rows) for r in read_hourly_prices(spark, f"{run}/store").collect()] == [("A", 1.5, 4)]
+
+
+def test_replayed_refresh_trigger_repeats_no_audit_row(spark, small):
+    run = new_run_dir(spark, "test-replayed-trigger")
+    spark.createDataFrame([('{"as_of": "2024-11-12T20:30:00Z"}',)], "value string").write.text(f"{run}/ticks")
+    audits = []
+    for checkpoint in ("first", "replay"):  # a new checkpoint knows of no finished trigger
+        refresh_trigger_stream(spark, Tables(spark, small), f"{run}/ticks", f"{run}/stores", f"{run}/{checkpoint}")
+        audits.append(sorted(read_audit(spark, store_paths(f"{run}/stores")["audit"]).collect()))
+    assert [r.store for r in audits[0]] == ["forecast", "past"] and audits[0] == audits[1]
