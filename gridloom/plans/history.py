@@ -62,9 +62,10 @@ class Runs:
     def seeing(self, rows: DataFrame, first_day: Column, last_day: Column, condition: Column) -> DataFrame:
         """``rows`` once for each run that has its day between two days, both
         included, and meets ``condition``; adds ``as_of`` and ``run_day``."""
+        # Rows that no day sees get a null day, which meets no run. A filter, or the one that
+        # Spark adds to a plain explode, would compute both days again before earlier joins.
         days = (rows.withColumn("_first", first_day).withColumn("_last", last_day)
-                .where("_first <= _last")
-                .withColumn("run_day", F.explode(F.sequence("_first", "_last"))))
+                .withColumn("run_day", F.explode_outer(F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last")))))
         # One row for each run that the caller lists.
         return days.join(F.broadcast(self.table), "run_day").where(condition).select(*rows.columns, "as_of", "run_day")
 
@@ -132,10 +133,13 @@ def price_history(rt_raw: DataFrame, da_raw: DataFrame, runs: Runs, past: bool)
     return priority_union(sources, ["as_of", "location", "date"]).drop("rank")
 
 
-def renewables_history(tables: Tables, runs: Runs, past: bool) -> DataFrame:
-    """``as_of, region, date`` with wind and solar actuals or forecasts."""
+def renewables_history(tables: Tables, runs: Runs, past: bool, of_sites: bool = False) -> DataFrame:
+    """``as_of, region, date`` with wind and solar actuals or forecasts; with
+    ``of_sites``, only those of regions that some site is in."""
     columns = ["actual_wind_mw", "actual_solar_mw"] if past else ["wind_forecast_mw", "solar_forecast_mw"]
-    raw = tables.renew_actuals() if past else tables.renew_forecast()
+    name = "renew_actuals" if past else "renew_forecast"
+    raw = tables.read(name)
+    raw = tables.of_sites(raw, "region") if of_sites else raw
     rows = known_at(raw.select("region", INTERVAL, PUBLISHED, *columns), runs, ["region", INTERVAL], "actuals" if past else "forecast")
     if past:
         return drop_incomplete(hourly_mean(rows, columns, ["as_of", "region"], INTERVAL), columns)
@@ -164,11 +168,13 @@ def feature_history(tables: Tables, as_ofs: Sequence[dt.datetime], past: bool, t
     hold gives a row for each, and other runs never change a run's rows."""
     runs = Runs(tables.spark, as_ofs)
     half = F.col("date") <= F.col("as_of") if past else F.col("date") > F.col("as_of")
-    feeds = [("area", load_history(tables.load_forecast(), runs)),
-             ("price_location", price_history(tables.rt_prices(), tables.da_prices(), runs, past)
+    realtime = text_day_prefilter(tables.rt_prices(), "time", *runs.bounds["realtime"])
+    series = ("location", "price_location", "time")
+    feeds = [("area", load_history(tables.of_sites(tables.load_forecast(), "area"), runs)),
+             ("price_location", price_history(tables.of_sites(realtime, *series), tables.of_sites(tables.da_prices(), *series), runs, past)
               .withColumn("price_location", F.col("location"))),
-             ("region", renewables_history(tables, runs, past)),
-             ("station", weather_history(tables.weather_docs(), runs))]
+             ("region", renewables_history(tables, runs, past, of_sites=True)),
+             ("station", weather_history(tables.of_sites(tables.weather_docs(), "station", "station", "payload"), runs))]
     by_site = [tables.sites().select("site_id", key).join(rows.where(half), key).drop(key) for key, rows in feeds]
     joined = align_feeds(by_site, ["as_of", "site_id", "date"])
     return with_calendar(joined, "date", tz).select("as_of", *(PAST_COLUMNS if past else FORECAST_COLUMNS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.schemas import TABLES
 
@@ -30,6 +31,20 @@ class Tables:
             reader = reader.option("ignoreCorruptFiles", "true")
         return reader.parquet(self.path(name))
 
+    def of_sites(self, rows: DataFrame, key: str, site_key: str | None = None,
+                 parsed: str | None = None) -> DataFrame:
+        """The ``rows`` of a feed whose series ``key`` some site names in ``site_key``,
+        or in the column of the same name. Other series have no part in results by site.
+
+        ``parsed`` names a column that is costly to parse. It is made to depend on the
+        join, as Spark would otherwise parse it in every row to filter before joining;
+        so apply plain filters on that column to ``rows``."""
+        used = self.sites().groupBy(F.col(site_key or key).alias(key)).agg(F.count(F.lit(1)).alias("_sites"))
+        found = rows.join(used, key)
+        if parsed:
+            found = found.withColumn(parsed, F.when(F.col("_sites") > 0, F.col(parsed)))
+        return found.drop("_sites")
+
     def rt_prices(self) -> DataFrame:
         return self.read("rt_prices")
 
