@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import CALENDAR_COLUMNS, with_calendar
-from gridloom.functions.time import FEATURE_CLOCK, MARKET_TZ, local_day
+from gridloom.functions.time import FEATURE_CLOCK, MARKET_TZ, day_window, local_day
 from gridloom.operators.series import align_feeds
 from gridloom.plans.feeds import (load_feed, price_curve, renewables_actuals,
                                   renewables_forecast, weather_feed)
 from gridloom.schemas import WEATHER_MEASURES
 from gridloom.session import shared_dir
+from gridloom.sources.prices import text_day_prefilter
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import RESPONSE_DAYS
 
@@ -77,17 +78,25 @@ def build_feeds(tables: Tables, as_of: dt.datetime, whole: bool = False) -> Feed
 
     The feature tables begin with the load feed's first day, so by default no
     earlier day-ahead price or weather response is read, however long ago some
-    location or station has stopped. With ``whole``, those have their last rows."""
+    location or station has stopped, nor any series that no site uses. With
+    ``whole``, all series are there, with their last rows."""
     day = None if whole else local_day(as_of, MARKET_TZ) - dt.timedelta(days=1)
     requested = None if whole else as_of - dt.timedelta(days=RESPONSE_DAYS + 2)
+    realtime, series = tables.rt_prices(), ("location", "price_location", "time")
+    if not whole:
+        realtime = text_day_prefilter(realtime, "time", *day_window(as_of, MARKET_TZ, back=1, ahead=0))
+
+    def used(rows: DataFrame, *series: str) -> DataFrame:
+        return rows if whole else tables.of_sites(rows, *series)
+
     return Feeds(
         as_of=as_of,
         sites=tables.sites(),
-        load=load_feed(tables.load_forecast(), as_of),
-        price=price_curve(tables.rt_prices(), tables.da_prices(), as_of, since=day),
-        renew_actual=renewables_actuals(tables.renew_actuals(), as_of),
-        renew_forecast=renewables_forecast(tables.renew_forecast(), as_of),
-        weather=weather_feed(tables.weather_docs(), as_of, requested),
+        load=load_feed(used(tables.load_forecast(), "area"), as_of),
+        price=price_curve(used(realtime, *series), used(tables.da_prices(), *series), as_of, since=day),
+        renew_actual=renewables_actuals(used(tables.renew_actuals(), "region"), as_of),
+        renew_forecast=renewables_forecast(used(tables.renew_forecast(), "region"), as_of),
+        weather=weather_feed(used(tables.weather_docs(), "station", "station", "payload"), as_of, requested),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom import jobs
 from gridloom.plans.features import build_feeds
+from gridloom.sources.prices import with_interval_start
 from gridloom.sources.tables import Tables
 
 
@@ -66,3 +67,13 @@ def test_one_delivery_day_is_all_that_is_read(spark, small):
     assert "GreaterThanOrEqual(delivery_date,2024-11-06)" in text and "LessThanOrEqual(delivery_date,2024-11-06)" in text
     whole = jobs.ingest_day_ahead_prices(spark, small).where(F.col("delivery_date") == F.lit(day))
     assert rows.count() == whole.count() > 0
+
+
+def test_feature_tables_parse_only_series_of_sites(spark, small):
+    t = Tables(spark, small)
+    rows = with_interval_start(t.of_sites(t.rt_prices(), "location", "price_location", "time"))
+    steps = plan(rows.where("interval_start is not null"))
+    # A plan lists the last step first: times are tested after the join with sites.
+    assert steps.index("RLIKE") < steps.index("Join")
+    used = {r[0] for r in t.sites().select("price_location").collect()}
+    assert {r[0] for r in build_feeds(t, jobs.AS_OF).price.select("location").distinct().collect()} <= used
