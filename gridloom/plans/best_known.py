@@ -17,7 +17,7 @@ from gridloom.operators.fill import hourly_spine
 from gridloom.operators.series import hourly_mean
 from gridloom.plans.features import PAST_COLUMNS
 from gridloom.schemas import WEATHER_MEASURES
-from gridloom.sources.prices import realtime_window, with_interval_start
+from gridloom.sources.prices import realtime_window, text_day_prefilter, with_interval_start
 from gridloom.sources.tables import Tables
 from gridloom.sources.weather import flatten_hours
 
@@ -52,18 +52,20 @@ def best_known_features(tables: Tables, start: dt.datetime, end: dt.datetime) ->
     def inside(rows: DataFrame, t: str) -> DataFrame:
         return rows.where((F.col(t) >= F.lit(start)) & (F.col(t) < F.lit(stop)))
 
-    load = last_values(inside(tables.load_forecast(), INTERVAL), ["area", INTERVAL], ["coast", "system_total"], PUBLISHED)
-    realtime = hourly_mean(realtime_window(tables.rt_prices(), start, stop), ["spp"], ["location"], "interval_start")
-    near = tables.da_prices().where(F.col("delivery_date").between(F.lit(start.date() - dt.timedelta(days=2)),
+    load = last_values(inside(tables.of_sites(tables.load_forecast(), "area"), INTERVAL), ["area", INTERVAL], ["coast", "system_total"], PUBLISHED)
+    series = ("location", "price_location", "time")
+    realtime = tables.of_sites(text_day_prefilter(tables.rt_prices(), "time", start, stop), *series)
+    realtime = hourly_mean(realtime_window(realtime, start, stop), ["spp"], ["location"], "interval_start")
+    near = tables.of_sites(tables.da_prices(), *series).where(F.col("delivery_date").between(F.lit(start.date() - dt.timedelta(days=2)),
                                                                    F.lit(stop.date() + dt.timedelta(days=2))))
     day_ahead = last_values(inside(with_interval_start(near), "interval_start"), ["location", "interval_start"], ["spp"], PUBLISHED)
     measured = ["actual_wind_mw", "actual_solar_mw"]
-    actuals = hourly_mean(last_values(inside(tables.renew_actuals(), INTERVAL), ["region", INTERVAL], measured, PUBLISHED),
+    actuals = hourly_mean(last_values(inside(tables.of_sites(tables.renew_actuals(), "region"), INTERVAL), ["region", INTERVAL], measured, PUBLISHED),
                           measured, ["region"], INTERVAL)
-    forecast = last_values(inside(tables.renew_forecast(), INTERVAL), ["region", INTERVAL],
+    forecast = last_values(inside(tables.of_sites(tables.renew_forecast(), "region"), INTERVAL), ["region", INTERVAL],
                            ["wind_forecast_mw", "solar_forecast_mw"], PUBLISHED)
     order = ["measured", "requested_utc", "doc_id"]
-    hours = inside(flatten_hours(tables.weather_docs(), keep=("doc_id", "station", "request_kind", "requested_utc")), "date")
+    hours = inside(flatten_hours(tables.of_sites(tables.weather_docs(), "station", "station", "payload"), keep=("doc_id", "station", "request_kind", "requested_utc")), "date")
     weather = (hours.withColumn("measured", F.col("request_kind") == "yesterday").groupBy("station", "date")
                .agg(*[last_value(m, *order).alias(m) for m in WEATHER_MEASURES]))
 
