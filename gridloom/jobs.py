@@ -771,14 +771,10 @@ def backfill_stores_daily(spark: SparkSession, folder: str,
                           first: dt.date = dt.date(2024, 10, 22),
                           last: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     """Stores after one refresh a day at 20:30Z from ``first`` to ``last``."""
-    from gridloom.plans.stores import refresh_stores as refresh, store_summary
-    t = _tables(spark, folder)
+    from gridloom.plans.history import daily_runs
+    from gridloom.plans.stores import backfill_stores, store_summary
     root = new_run_dir(spark, "backfill")
-    day = first
-    while day <= last:
-        refresh(spark, t, root, dt.datetime(day.year, day.month, day.day, 20, 30,
-                                            tzinfo=dt.timezone.utc))
-        day += dt.timedelta(days=1)
+    backfill_stores(spark, _tables(spark, folder), root, daily_runs(first, last))
     return store_summary(spark, root, _store_schemas(spark, folder))
 
 

@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.plans.features import build_feeds, feature_table_forecast, feature_table_past
+from gridloom.plans.history import feature_history
 from gridloom.session import has_data_files, mark, marked, path_exists, read_text, write_file
 from gridloom.sources.tables import Tables
 
@@ -356,21 +357,43 @@ def refresh_stores(spark: SparkSession, tables: Tables, root: str, as_of: dt.dat
     ``forecast``); rerunning a whole run after an interruption leaves the
     stores an uninterrupted run gives. Returns where each merged batch is staged.
     """
-    paths = store_paths(root)
     stamp = f"{as_of.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     feeds = build_feeds(tables, as_of).persist()
     try:
-        if "past" in steps:
-            fields = merge_append(spark, paths["past"], feature_table_past(feeds),
-                                  f"{paths['staging']}/{stamp}/past")
-            append_audit(spark, paths["audit"], audit_row(spark, as_of, "past", fields))
-        if "forecast" in steps:
-            fields = merge_replace(spark, paths["forecast"], feature_table_forecast(feeds),
-                                   f"{paths['staging']}/{stamp}/forecast")
-            append_audit(spark, paths["audit"], audit_row(spark, as_of, "forecast", fields))
+        batches = {"past": feature_table_past(feeds), "forecast": feature_table_forecast(feeds)}
+        return merge_run(spark, root, as_of, {step: batch for step, batch in batches.items() if step in steps}, stamp)
     finally:
         feeds.unpersist()
-    return {step: f"{paths['staging']}/{stamp}/{step}/batch" for step in steps}
+
+
+def merge_run(spark: SparkSession, root: str, as_of: dt.datetime, batches: dict[str, DataFrame],
+              stamp: str) -> dict[str, str]:
+    """Merge one run's ``past`` and ``forecast`` tables, or one of them, into the
+    stores, each followed by its audit row. Returns where each batch is staged."""
+    paths = store_paths(root)
+    for step, batch in batches.items():
+        merge = merge_append if step == "past" else merge_replace
+        fields = merge(spark, paths[step], batch, f"{paths['staging']}/{stamp}/{step}")
+        append_audit(spark, paths["audit"], audit_row(spark, as_of, step, fields))
+    return {step: f"{paths['staging']}/{stamp}/{step}/batch" for step in batches}
+
+
+def backfill_stores(spark: SparkSession, tables: Tables, root: str, as_ofs: Sequence[dt.datetime]) -> None:
+    """:func:`refresh_stores` at each of ``as_ofs``, in order of time.
+
+    The feature tables of all runs are built at once, so that each feed is read once
+    and not once for each run. The runs then merge one after the other, each into the
+    stores that the one before it left."""
+    stamp = f"backfill-{uuid.uuid4().hex[:8]}"
+    built = {}
+    for step in ("past", "forecast"):
+        path = f"{store_paths(root)['staging']}/{stamp}/{step}"
+        rows = feature_history(tables, as_ofs, past=step == "past").withColumn("run", F.unix_micros("as_of"))
+        rows.hint("rebalance", "run").write.partitionBy("run").parquet(path)
+        built[step] = spark.read.schema(rows.schema).parquet(path)
+    for i, as_of in enumerate(sorted(as_ofs)):
+        run = F.col("run") == F.unix_micros(F.lit(as_of))
+        merge_run(spark, root, as_of, {step: rows.where(run).drop("run", "as_of") for step, rows in built.items()}, f"{stamp}/{i}")
 
 
 def store_summary(spark: SparkSession, root: str, schema_of: dict[str, T.StructType]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from gridloom import jobs
 from gridloom.plans import stores
 from gridloom.plans.stores import (append_new_keys, merge_append, merge_replace, read_store,
                                    replace_from, rows_before_batch, upsert_latest)
 from gridloom.session import new_run_dir, write_file
+from gridloom.sources.tables import Tables
 
 UTC = dt.timezone.utc
 SCHEMA = "site_id string, date timestamp, v double"
@@ -175,3 +177,19 @@ def test_bounded_read_prunes_day_partitions_and_large_days_are_split(spark):
     assert [r.site_id for r in recent.collect()] == ["s"] and everything.count() == 200_001
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "utc_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+def test_backfill_reads_each_feed_once_and_equals_runs_in_order(spark, small, monkeypatch):
+    t = Tables(spark, small)
+    runs = [jobs.PREVIOUS_AS_OF, jobs.AS_OF]
+    one_by_one, at_once = new_run_dir(spark, "one-by-one"), new_run_dir(spark, "at-once")
+    for as_of in runs:
+        stores.refresh_stores(spark, t, one_by_one, as_of)
+    reads = []
+    monkeypatch.setattr(Tables, "rt_prices", lambda self: reads.append(1) or self.read("rt_prices"))
+    stores.backfill_stores(spark, t, at_once, runs[::-1])
+    assert len(reads) <= 2  # Once for each of the two tables, however many runs there are.
+    for name in ("past", "forecast", "audit"):
+        old, new = (spark.read.parquet(stores.store_paths(root)[name]) for root in (one_by_one, at_once))
+        columns = sorted(set(old.columns) - {"_day_mark"})
+        rows = [sorted(map(str, df.select(*columns).collect())) for df in (old, new)]
+        assert rows[0] and rows[0] == rows[1]
