@@ -50,28 +50,34 @@ def repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``text_`` of the documents whose id is in ``trusted``, each once.
+
+    Trusted ids grow with the corpus, so they meet their texts in an exchange by id,
+    whatever their number, and are never broadcast.
+    """
+    rows = docs.select(quoted(id).alias("id"), quoted(text).cast("string").alias("text_")).where("text_ is not null")
+    chosen = trusted.select(quoted(id).alias("id")).where("id is not null")
+    return rows.join(chosen.hint("merge"), "id", "left_semi").select("text_")
+
+
 def likeness(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted texts to that in all.
 
     ``trusted`` holds the ids of trusted texts. All texts count for the corpus.
     Where no text is trusted, the ratios are zero.
     """
-    chosen = trusted.select(quoted(id).alias("id")).where("id is not null").distinct()
-    rows = (docs.select(quoted(id).alias("id"), quoted(text).cast("string").alias("text_"))
-            .join(chosen.withColumn("trusted", F.lit(True)), "id", "left").select("text_", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     size = 1 << BUCKET_BITS
 
     def count(batches):
-        sums = np.zeros((2, size))
+        sums = np.zeros(size)
         for batch in batches:
             for part in slices(batch, "text_"):
-                found, first = buckets(*flat(part.column("text_")))
-                of_trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(first))
-                sums[0] += np.bincount(found, minlength=size)
-                sums[1] += np.bincount(found[of_trusted], minlength=size)
-        return sums.ravel()
+                sums += np.bincount(buckets(*flat(part.column("text_")))[0], minlength=size)
+        return sums
 
-    every, good = summed(rows, count, 2 * size).reshape(2, size)
+    every = summed(docs.select(quoted(text).cast("string").alias("text_")), count, size)
+    good = summed(trusted_texts(docs, trusted, id, text), count, size)
     # The trusted multinomial leans on the corpus as if PRIOR more n-grams came from it.
     corpus = (every + 1) / (every.sum() + size)
     return np.log((good + PRIOR * corpus) / (good.sum() + PRIOR)) - np.log(corpus)

@@ -15,7 +15,7 @@ from texts import ODD, documents, prose
 from gridloom.llm.language import Pieces, expected_uses, forward, held_out, identify, learn_languages
 from gridloom.llm.ngram_model import learn_weights, score_texts
 from gridloom.llm.quality_model import fit_quality, isotonic, score_quality, with_statistics
-from gridloom.llm.quality_rules import apply_rules, likeness
+from gridloom.llm.quality_rules import apply_rules, likeness, trusted_texts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -151,6 +151,13 @@ def test_quality_model_and_rules_tell_shouting_from_prose(spark):
     assert fit_quality(labelled.limit(0).withColumn("calibrate", F.lit(True))).steps.tolist()[:1] == [0.5]
 
 
+def test_trusted_ids_are_not_broadcast(spark):
+    docs = documents(spark, ["a", None, "c", "d"])
+    found = trusted_texts(docs, spark.createDataFrame([(0,), (0,), (1,), (3,), (None,), (9,)], "doc_id long"))
+    assert sorted(r.text_ for r in found.collect()) == ["a", "d"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rule_measures_equal_plain_counts(spark):
     texts = [*ODD, "one two\nthree\none two\n\n \n|#| **", "k l m n o p q r " * 4 + "end of it all", prose(5, 300), "é漢 x\n" * 40]
     for row in apply_rules(documents(spark, texts), np.zeros(1 << 16)).collect():
