@@ -11,8 +11,9 @@ import pytest
 import xxhash
 from texts import ODD, documents, prose
 
+from gridloom.llm.frames import SLICE_BYTES
 from gridloom.llm.graph import components
-from gridloom.llm.repeats import remove_repeats
+from gridloom.llm.repeats import parts, remove_repeats, spread, window_keys
 from gridloom.llm.simhash import _plan, near_duplicates, near_links
 from gridloom.llm.tally import send, totals_in_bucket, totals_of
 
@@ -128,3 +129,17 @@ def test_a_group_of_near_copies_is_not_compared_with_itself(spark):
     prints = spark.createDataFrame(rows, "fingerprint long, label long")
     links = near_links(prints, 4, 3)
     assert {(r.a, r.b) for r in links.collect()} <= {(0, 1), (1, 0)} and links.count() > 0
+
+
+def test_a_block_of_texts_is_hashed_in_small_slices():
+    texts = [prose(i % 40, 4000) for i in range(300)]
+    table = pa.table({"text": pa.chunked_array([texts[:100], texts[100:]])})
+    pieces = list(parts(table))
+    assert [x for piece in pieces for x in piece.column("text").to_pylist()] == texts
+    assert len(pieces) > 3 and all(piece.num_rows == 1 or sum(map(len, piece.column("text").to_pylist())) <= SLICE_BYTES for piece in pieces)
+    keys, checks = window_keys(pa.array(texts), 35)
+    sliced = [np.concatenate(x) for x in zip(*[window_keys(piece.column("text"), 35) for piece in pieces])]
+    assert (keys == sliced[0]).all() and (checks == sliced[1]).all()
+    distinct, counts = np.unique(keys, return_counts=True)
+    assert (distinct[np.searchsorted(distinct, keys)] == keys).all()
+    assert (spread(keys, counts) == counts[np.searchsorted(distinct, keys)]).all()
