@@ -945,9 +945,10 @@ def best_hedge_hub(spark: SparkSession, folder: str) -> DataFrame:
     """The trading hub that follows each other location's price most closely."""
     from gridloom.plans.trading import best_hedge_hub as hedge
     shared_dir(spark)
-    rows = prices.realtime_rows(_tables(spark, folder).rt_prices())
+    # Rows without a time are dropped after the aggregate, so that each time is parsed once.
+    rows = prices.realtime_market_rows(prices.with_interval_start(_tables(spark, folder).rt_prices()))
     hourly = rows.groupBy("location", floor_hour("interval_start").alias("hour")).agg(
-        F.avg("spp").alias("spp_mean"), F.max(F.col("location_type") == "trading hub").alias("is_hub")).checkpoint()
+        F.avg("spp").alias("spp_mean"), F.max(F.col("location_type") == "trading hub").alias("is_hub")).where("hour is not null").checkpoint()
     return hedge(hourly, hourly.where("is_hub"))
 
 

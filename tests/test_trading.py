@@ -7,6 +7,8 @@ import itertools
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gridloom import jobs
 from gridloom.functions.time import utc
 from gridloom.plans.history import Runs
 from gridloom.plans.peaks import monthly_peak_alerts
-from gridloom.plans.trading import best_hedge_hub, storage_value
+from gridloom.plans.trading import best_hedge_hub, compare_with_hubs, storage_value
 
 HOUR = dt.timedelta(hours=1)
 NOON = utc("2024-11-12T12:00:00Z")
@@ -50,6 +52,28 @@ def test_hub_with_the_same_shape_is_the_best_hedge(spark):
     assert (row.correlation, row.hedge_ratio) == (pytest.approx(1), pytest.approx(2))
 
 
+def test_locations_are_compared_over_the_hours_they_share_with_a_hub():
+    draw = random.Random(5)
+    series = {name: {h: draw.uniform(-20, 80) for h in range(60) if draw.random() < 0.7} for name in ("a", "b", None, "hub", "other")}
+    series |= {"late": {99: 1.0}, "level": {h: 4.0 for h in range(60)}}
+
+    def table(names, *columns):
+        return pa.table(dict(zip(columns, map(list, zip(*[(name, h, p) for name in names for h, p in series[name].items()])))))
+
+    hubs = ["hub", "other", "level"]
+    rows = compare_with_hubs(table(["a", "b", None, "late"], "location", "hour", "price"), table(hubs, "hub", "hub_hour", "hub_price")).to_pylist()
+    assert len(rows) == 9
+    for row in rows:
+        one, two = series[row["location"]], series[row["hub"]]
+        x, y = np.array([(one[h], two[h]) for h in one if h in two]).T
+        assert (row["hours"], row["range"]) == (len(x), pytest.approx(min(np.ptp(x), np.ptp(y))))
+        if row["hub"] == "level":
+            assert row["correlation"] is None and row["hedge_ratio"] is None
+        else:
+            assert row["correlation"] == pytest.approx(np.corrcoef(x, y)[0, 1])
+            assert row["hedge_ratio"] == pytest.approx(np.cov(x, y, bias=True)[0, 1] / np.var(y))
+
+
 def test_peak_is_announced_with_its_first_hour(spark):
     published = NOON - HOUR
     rows = [("a", NOON - 2 * HOUR, published, 50.0), ("a", NOON + HOUR, published, 60.0), ("a", NOON + 2 * HOUR, published, 60.0),
