@@ -98,8 +98,8 @@ def floor_hour_ntz(wall) -> Column:
 
 def to_wall_clock(ts, tz) -> Column:
     """The wall-clock time (``TIMESTAMP_NTZ``) of an instant seen in zone ``tz``."""
-    tz_col = tz if isinstance(tz, Column) else F.lit(tz)
-    return F.convert_timezone(F.lit("UTC"), tz_col, _col(ts).cast("timestamp_ntz"))
+    # Unlike convert_timezone, this looks up a fixed zone once and not in every row.
+    return F.from_utc_timestamp(_col(ts).cast("timestamp"), tz).cast("timestamp_ntz")
 
 
 def strip_zone(ts, tz) -> Column:

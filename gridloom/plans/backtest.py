@@ -40,6 +40,9 @@ def sums_by_run(store: DataFrame, as_ofs: Sequence[dt.datetime]) -> DataFrame:
     sums = rows.groupBy("site_id", "as_of").agg(
         F.sum(TARGET).alias("load"), F.count(TARGET).alias("load_rows"),
         *[F.sum(F.when(complete, value).cast("double")).alias(name) for name, value in parts.items()])
+    # The sums are read twice below, and Spark would build the store anew each time.
+    shared_dir(store.sparkSession)
+    sums = sums.checkpoint()
     # Each site gets a row for every run, also for those that saw nothing new.
     runs = F.explode(F.array(*[F.lit(as_of) for as_of in as_ofs]))
     grid = sums.select("site_id").distinct().withColumn("as_of", runs).join(sums, ["site_id", "as_of"], "left")
@@ -73,7 +76,6 @@ def backtest_load(tables: Tables, as_ofs: Sequence[dt.datetime]) -> DataFrame:
     baseline; a missing temperature counts as the site's mean.
     """
     spark = tables.spark
-    shared_dir(spark)
     store = keep_first(feature_history(tables, as_ofs, past=True), KEYS, ["as_of"])
     sums = sums_by_run(store.select("as_of", *KEYS, TARGET, "hour", "temp"), as_ofs).checkpoint()
     effects = shared_effects(sums)

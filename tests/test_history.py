@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom import jobs
 from gridloom.operators.gaps import missing_ranges
+from gridloom.plans.backtest import sums_by_run
 from gridloom.plans.history import daily_runs, feature_history
 from gridloom.plans.restate import change_log, restate_store
 from gridloom.plans.settlement import site_energy_cost
@@ -83,6 +84,15 @@ def test_backtest_beats_the_mean_and_reads_nothing_later(spark, small):
     assert_same_rows(spark_rows(fewer), same)
 
 
+def test_running_sums_read_the_store_once(spark, tmp_path):
+    rows = [(at(20, 5), "a", at(1), 10.0, 1, 50.0), (at(20, 7), "a", at(2, 7), 20.0, 2, 60.0), (at(20, 6), "b", at(3), 5.0, 3, None)]
+    spark.createDataFrame(rows, "as_of timestamp, site_id string, date timestamp, coast double, hour int, temp double").write.parquet(str(tmp_path / "store"))
+    sums = sums_by_run(spark.read.parquet(str(tmp_path / "store")), [at(20, day) for day in (5, 6, 7)])
+    assert "FileScan" not in sums._jdf.queryExecution().executedPlan().toString()
+    found = {(r.site_id, r.run): (r.load, r.n) for r in sums.withColumn("run", F.dayofmonth("as_of")).collect()}
+    assert found == {("a", 5): (10.0, 1.0), ("a", 6): (10.0, 1.0), ("a", 7): (30.0, 2.0), ("b", 5): (0.0, 0.0), ("b", 6): (5.0, 0.0), ("b", 7): (5.0, 0.0)}
+
+
 def test_unusable_weather_responses_are_counted(spark, tmp_path, caplog):
     # Made-up responses: one cut off, one error object.
     docs = [(1, "a", "yesterday", at(3), '{"days": [{"datetime"'), (2, "b", "yesterday", at(3), '{"error": "quota"}'),
