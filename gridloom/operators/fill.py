@@ -70,6 +70,14 @@ def backward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], t: st
 def fill_forward_then_backward(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
                                t: str, days: int | None = None) -> DataFrame:
     """Observed value, else the last earlier one, else the first later one."""
+    if keys and days is None:
+        # An hour without an earlier value lies before the first one of its series, so both
+        # fills read the hours in the same order and need no second sort.
+        hours = Window.partitionBy(*keys).orderBy(F.col(t).asc())
+        so_far = hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = hours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return df.withColumns({c: F.coalesce(F.last(F.col(c), ignorenulls=True).over(so_far),
+                                             F.first(F.col(c), ignorenulls=True).over(whole)) for c in cols})
     filled = forward_fill(df, cols, keys, t, suffix="__ff", days=days)
     filled = backward_fill(filled, cols, keys, t, suffix="__bf", days=days)
     return filled.withColumns({

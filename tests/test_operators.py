@@ -219,3 +219,10 @@ def test_sequences_of_long_series_in_blocks_equal_whole_sequences(spark, monkeyp
         assert one.exceptAll(whole.where("k = 'a'").drop("k")).count() == 0 and one.count() == 530 - length + 1
     few = df.where("k = 'a'").limit(5)
     assert sliding_sequences(few, "x", [], "t").count() == 0
+
+
+def test_filling_both_ways_sorts_once(spark):
+    rows = [("a", 1, None), ("a", 2, 5.0), ("a", 3, None), ("a", 4, 7.0), ("b", 1, None), ("b", 2, None)]
+    out = fill_forward_then_backward(spark.createDataFrame(rows, "k string, t int, v double"), ["v"], ["k"], "t")
+    assert [r.v for r in out.orderBy("k", "t").collect()] == [5.0, 5.0, 5.0, 7.0, None, None]
+    assert out._jdf.queryExecution().toString().split("== Physical Plan ==")[1].split("== Initial Plan ==")[0].count("Sort [") == 1
