@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridloom.functions.time import floor_hour
 from gridloom.operators.dedup import keep_last, one_per_key
 from gridloom.operators.series import hourly_mean
-from gridloom.plans.stores import (merge_append, merge_replace, read_audit, read_store,
-                                   refresh_stores, store_paths, upsert_latest)
+from gridloom.plans.stores import (backfill_stores, merge_append, merge_replace, read_audit,
+                                   read_store, refresh_stores, store_paths, upsert_latest)
 from gridloom.schemas import LOAD_FORECAST, RENEW_ACTUALS, RT_PRICES, WEATHER_DOCS
 from gridloom.sources.feeds import nan_as_null
 from gridloom.sources.prices import realtime_market_rows, valid_realtime, with_interval_start
@@ -239,17 +239,28 @@ def refresh_trigger_stream(spark: SparkSession, tables: Tables, ticks: str, root
     """Run the store refresh once per ``as_of`` tick landing in ``ticks``
     (JSON lines with an ``as_of`` timestamp), in time order, each over the
     stores the previous one left. A restart resumes at the next tick. A merge
-    that has its audit row is done: a replayed tick does not repeat it."""
+    that has its audit row is done: a replayed tick does not repeat it.
+
+    Ticks that wait together share one pass over the feeds, so catching up costs
+    little more reading than a single refresh."""
     audit = store_paths(root)["audit"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        micros = [r[0] for r in batch.select(F.unix_micros("as_of")).orderBy(1).collect()]
-        for us in micros:
+        micros = {r[0] for r in batch.select(F.unix_micros("as_of")).collect()}
+        merged = read_audit(spark, audit).select(F.unix_micros("as_of").alias("us"), "store").where(F.col("us").isin(list(micros)))
+        done = {(r.us, r.store) for r in merged.collect()}
+        waiting = []
+        for us in sorted(micros):
             as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
-            done = {r.store for r in read_audit(spark, audit).where(F.unix_micros("as_of") == us).collect()}
-            steps = [step for step in ("past", "forecast") if step not in done]
-            if steps:
+            steps = [step for step in ("past", "forecast") if (us, step) not in done]
+            if len(steps) == 2:
+                waiting.append(as_of)
+            elif steps:  # Stopped between its merges, so it comes before those that wait.
                 refresh_stores(spark, tables, root, as_of, steps)
+        if len(waiting) == 1:
+            refresh_stores(spark, tables, root, waiting[0])
+        elif waiting:
+            backfill_stores(spark, tables, root, waiting)
 
-    stream = landed_stream(spark, ticks, "as_of timestamp", 1, fmt="json")
+    stream = landed_stream(spark, ticks, "as_of timestamp", None, fmt="json")
     return _foreach(stream, run, checkpoint)

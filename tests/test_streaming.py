@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from gridloom.schemas import RT_PRICES
-from gridloom.plans.stores import read_audit, store_paths
+from gridloom.plans.stores import read_audit, refresh_stores, store_paths
 from gridloom.session import new_run_dir
 from gridloom.sources.tables import Tables
 from gridloom.streaming.jobs import (hourly_price_stream, read_hourly_prices, read_parse_counts,
@@ -36,3 +38,18 @@ def test_replayed_refresh_trigger_repeats_no_audit_row(spark, small):
         refresh_trigger_stream(spark, Tables(spark, small), f"{run}/ticks", f"{run}/stores", f"{run}/{checkpoint}")
         audits.append(sorted(read_audit(spark, store_paths(f"{run}/stores")["audit"]).collect()))
     assert [r.store for r in audits[0]] == ["forecast", "past"] and audits[0] == audits[1]
+
+
+def test_waiting_refresh_triggers_share_one_pass_and_run_in_order(spark, small, monkeypatch):
+    run = new_run_dir(spark, "test-waiting-triggers")
+    for hour in (20, 18, 19):
+        spark.createDataFrame([(f'{{"as_of": "2024-11-12T{hour}:30:00Z"}}',)], "value string").write.mode("append").text(f"{run}/ticks")
+    one_by_one = f"{run}/one-by-one"
+    for hour in (18, 19, 20):
+        refresh_stores(spark, Tables(spark, small), one_by_one, dt.datetime(2024, 11, 12, hour, 30, tzinfo=dt.timezone.utc))
+    reads = []
+    monkeypatch.setattr(Tables, "rt_prices", lambda self: reads.append(1) or self.read("rt_prices"))
+    refresh_trigger_stream(spark, Tables(spark, small), f"{run}/ticks", f"{run}/stores", f"{run}/checkpoint")
+    assert len(reads) <= 2  # Once for each of the two tables, however many triggers wait.
+    audits = [sorted(read_audit(spark, store_paths(root)["audit"]).collect()) for root in (one_by_one, f"{run}/stores")]
+    assert len(audits[0]) == 6 and audits[0] == audits[1]
