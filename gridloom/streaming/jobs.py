@@ -5,7 +5,7 @@ folder and writes to a keyed Parquet store, so it can stop and restart at any
 micro-batch without losing or doubling rows:
 
 * stateful aggregation with Spark's checkpointed state (hourly prices), sunk
-  by a keyed upsert of the full aggregates, which a replayed batch repeats
+  by adding the changed groups' full aggregates, which a replayed batch repeats
   harmlessly;
 * keyed "newest publication wins" upserts (load vintages, renewables);
 * append-only file sinks with exactly-once commit logs (weather hours);
@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,12 +55,14 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
                         files_per_batch: int | None = 1) -> StreamingQuery:
     """Keep hourly real-time price sums and counts per location current.
 
-    The aggregation state lives in the checkpoint; each micro-batch upserts
-    the updated groups' full aggregates into ``store``, so late rows and
-    corrections of any age are folded in. Rows whose time does not parse are
-    counted by file in the same state. As no file spans two batches, each batch
-    finds its own count there and writes it (see :func:`read_parse_counts`), and
-    a replayed batch writes the same count again.
+    The aggregation state lives in the checkpoint; each micro-batch adds the
+    updated groups' full aggregates to ``store``, of which readers take the newest
+    (see :func:`read_hourly_prices`). So late rows and corrections of any age are
+    folded in, no stored hour is ever written again, and a replayed batch changes
+    nothing. Rows whose time does not parse are counted by file in the same state.
+    As no file spans two batches, each batch finds its own count there and writes
+    it (see :func:`read_parse_counts`), and a replayed batch writes the same count
+    again.
     """
     parsed = with_interval_start(landed_stream(spark, source, RT_PRICES, files_per_batch))
     bad = F.col("interval_start").isNull()
@@ -73,16 +74,12 @@ def hourly_price_stream(spark: SparkSession, source: str, store: str, checkpoint
                  F.count(F.lit(1)).alias("n_rows")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            hours = batch.where("bad_file is null").drop("bad_file")
-            upsert_latest(spark, store, hours.withColumn("batch_id", F.lit(batch_id)),
-                          PRICE_KEYS, ["batch_id"], "hour")
-            (batch.where("bad_file is not null")
-             .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("unparseable"))
-             .write.mode("overwrite").parquet(f"{store}_parse_counts/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        path = f"{store}/batch_id={batch_id}"
+        batch.write.mode("append").parquet(path)
+        by_file = (spark.read.schema(batch.schema).parquet(path).where("bad_file is not null")
+                   .groupBy("bad_file").agg(F.max("n_rows").alias("n_rows")))
+        (by_file.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("unparseable"))
+         .write.mode("overwrite").parquet(f"{store}_parse_counts/batch_id={batch_id}"))
 
     return _foreach(sums, merge, checkpoint, mode="update")
 
@@ -94,15 +91,13 @@ def read_parse_counts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_hourly_prices(spark: SparkSession, store: str) -> DataFrame:
-    """``location, hour, spp_mean, n_rows`` from the hourly price store."""
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("location", T.StringType()), T.StructField("hour", T.TimestampType()),
-        T.StructField("spp_sum", T.DoubleType()), T.StructField("spp_count", T.LongType()),
-        T.StructField("n_rows", T.LongType()), T.StructField("batch_id", T.LongType())])
-    df = read_store(spark, store, schema)
+    """``location, hour, spp_mean, n_rows`` from the hourly price store: of each hour
+    what the last batch that changed it wrote."""
+    updates = (spark.read.schema("location string, hour timestamp, bad_file string, spp_sum double, "
+                                 "spp_count bigint, n_rows bigint, batch_id bigint")
+               .parquet(store).where("bad_file is null").drop("bad_file"))
     mean = F.when(F.col("spp_count") > 0, F.col("spp_sum") / F.col("spp_count"))
-    return df.select("location", "hour", mean.alias("spp_mean"), "n_rows")
+    return keep_last(updates, PRICE_KEYS, ["batch_id"]).select("location", "hour", mean.alias("spp_mean"), "n_rows")
 
 
 # ---------------------------------------------------------------------------

@@ -30,6 +30,19 @@ def test_every_batch_keeps_its_count_of_unparseable_times(spark):
     assert [(r.location, r.spp_mean, r.n_rows) for r in read_hourly_prices(spark, f"{run}/store").collect()] == [("A", 1.5, 4)]
 
 
+def test_hourly_prices_write_changed_hours_only(spark):
+    run = new_run_dir(spark, "test-changed-hours")
+    # Made-up prices; the second file corrects one of two locations.
+    for prices in ({"A": 1.0, "B": 5.0}, {"A": 2.0}):
+        rows = [("2024-11-03T01:15:00-05:00", location, "Resource Node", "H", "REAL_TIME_15_MIN", spp) for location, spp in prices.items()]
+        spark.createDataFrame(rows, RT_PRICES).coalesce(1).write.mode("append").parquet(f"{run}/landed")
+        hourly_price_stream(spark, f"{run}/landed", f"{run}/store", f"{run}/checkpoint")
+    written = spark.read.parquet(f"{run}/store").select("batch_id", "location").collect()
+    assert sorted(map(tuple, written)) == [(0, "A"), (0, "B"), (1, "A")]
+    means = read_hourly_prices(spark, f"{run}/store").select("location", "spp_mean", "n_rows").collect()
+    assert sorted(map(tuple, means)) == [("A", 1.5, 2), ("B", 5.0, 1)]
+
+
 def test_replayed_refresh_trigger_repeats_no_audit_row(spark, small):
     run = new_run_dir(spark, "test-replayed-trigger")
     spark.createDataFrame([('{"as_of": "2024-11-12T20:30:00Z"}',)], "value string").write.text(f"{run}/ticks")
